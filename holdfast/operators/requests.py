@@ -1,0 +1,57 @@
+"""Answering requests about single customers, in a batch or a stream. No answer depends on another."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.functions.literals import sql_name, sql_text
+from holdfast.functions.risk import risk_level
+from holdfast.models.scorer import Scorer
+from holdfast.operators.attribution import factor_names, with_descriptions, with_factors
+from holdfast.operators.report import graded
+from holdfast.operators.retention import with_rule_plan
+from holdfast.settings import RiskLimits
+from holdfast.wording import Policies
+
+
+def rejected(requests: DataFrame, model: Scorer) -> DataFrame:
+    """The requests that lack a feature, with the names in `missing_features`."""
+    names = model.encoder.names
+    missing = ", ".join(f"if({sql_name(name)} IS NULL, {sql_text(name)}, NULL)" for name in names)
+    return requests.where(~_is_complete(names)).selectExpr("*", f"array_compact(array({missing})) AS missing_features")
+
+
+def scored(requests: DataFrame, model: Scorer, limits: RiskLimits = RiskLimits()) -> DataFrame:
+    """The complete requests with their unrounded `churn_proba` and `risk_level`."""
+    complete = requests.where(_is_complete(model.encoder.names))
+    return model.score(complete).withColumn("risk_level", risk_level(limits=limits))
+
+
+def answers(requests: DataFrame, model: Scorer, policies: Policies, limits: RiskLimits = RiskLimits()) -> DataFrame:
+    """The full answer to each complete request: level, main factors, strategies and a rule plan."""
+    explained = with_factors(scored(requests, model, limits), model.contributions())
+    described = graded(with_descriptions(explained, model.encoder, model.display_names), limits)
+    # A request has neither contact details nor staff notes; the analysis stands in for the latter.
+    unknown = F.lit(None).cast("string")
+    detailed = described.withColumns(
+        {"churn_reason": F.col("analysis_text"), "customer_name": unknown, "phone": unknown}
+    )
+    return with_rule_plan(detailed, policies).select(
+        "request_id",
+        "customer_id",
+        "churn_proba",
+        "risk_level",
+        policies.label().alias("risk_label"),
+        policies.strategies().alias("strategies"),
+        factor_names(model.encoder).alias("top_features"),
+        "descriptions",
+        "analysis_text",
+        "plan_text",
+    )
+
+
+def _is_complete(names: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{sql_name(name)} IS NOT NULL" for name in names))
