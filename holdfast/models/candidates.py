@@ -28,6 +28,9 @@ from holdfast.wording import DISPLAY_NAMES
 
 CHARTED_FEATURES = 15
 
+# Declaring both classes saves a forest one pass, and keeps it binary if only one class occurs.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -50,6 +53,8 @@ class Candidate:
         if isinstance(estimator, LogisticRegression):
             # Spark penalises the mean loss; a unit penalty on the summed loss is 1/n of that.
             estimator.setRegParam(1 / sum(row.n_customers for row in labels))
+        else:
+            examples = examples.withMetadata("label", _TWO_CLASSES)
         return TrainedModel(self.name, estimator.fit(examples), encoder)
 
 

@@ -22,9 +22,6 @@ from holdfast.settings import TrainingSettings
 _PARTITION_ROWS = (5_000, 1_000_000)
 _FEW_PARTITIONS = 64
 
-# Declaring both classes saves Spark a pass, and keeps a model binary if only one occurs.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 def split_feature_table(
     customers: DataFrame, settings: TrainingSettings = TrainingSettings(), names: Sequence[str] = FEATURES
@@ -52,7 +49,7 @@ def as_examples(feature_table: DataFrame, names: Sequence[str]) -> DataFrame:
     n_rows = feature_table.count()
     small, large = (math.ceil(n_rows / size) for size in _PARTITION_ROWS)
     features = array_to_vector(F.array(*map(sql_name, names)))
-    examples = feature_table.withColumn("features", features).drop(*names).withMetadata("label", _TWO_CLASSES)
+    examples = feature_table.withColumn("features", features).drop(*names)
     partitions = max(1, min(small, _FEW_PARTITIONS), large)
     return checkpoint(examples.repartition(partitions, "customer_id").sortWithinPartitions("customer_id"))
 

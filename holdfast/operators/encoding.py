@@ -52,10 +52,9 @@ class Feature:
         return self.kind == "category" and self.categories is None
 
     def filled_sql(self) -> str:
-        if self.fill is None:
-            return sql_name(self.name)
-        fill = sql_double(self.fill) if self.kind == "number" else sql_text(self.fill)
-        return f"coalesce({sql_name(self.name)}, {fill})"
+        data_type, literal = ("double", sql_double) if self.kind == "number" else ("string", sql_text)
+        value = f"{data_type}({sql_name(self.name)})"
+        return value if self.fill is None else f"coalesce({value}, {literal(self.fill)})"
 
     def encoded_sql(self) -> str:
         value = self.filled_sql()

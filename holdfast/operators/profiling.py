@@ -79,7 +79,8 @@ def number_facts(rows: DataFrame, names: Sequence[str]) -> dict[str, ColumnFacts
 
 
 def _bins_by_magnitude(value: str) -> str:
-    return f"floor(sign({value}) * log1p(abs({value})) * {_BINS_PER_MAGNITUDE})"
+    """Bins in the order of the values. No double has a logarithm below -745, and 0 has none."""
+    return f"floor(sign({value}) * coalesce(ln(abs({value})) + 745, 0) * {_BINS_PER_MAGNITUDE})"
 
 
 def _bins_between(value: str, least: float, greatest: float) -> str:

@@ -59,8 +59,8 @@ def with_running_totals(
         *(F.sum(name).over(group).alias(f"{name}_total") for name in totals),
     )
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {name: F.col(name) + F.sum(value).over(so_far) for name, value in totals.items()}
-    return sliced.join(slices, keys).withColumns(running).drop("_slice")
+    running = [(F.col(name) + F.sum(value).over(so_far)).alias(name) for name, value in totals.items()]
+    return sliced.join(slices, keys).select(*rows.columns, *running, *(f"{name}_total" for name in totals))
 
 
 def _sliced(rows: DataFrame, order: Order) -> DataFrame:

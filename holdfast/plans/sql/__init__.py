@@ -1,7 +1,8 @@
 """The jobs' results stated as plain DuckDB SQL over the same tables, one file per job.
 
 The statements say what a job returns without regard to scale, and the tests compare the two.
-`{{name}}` stands for another statement, or for a shared part in `parts`.
+`{{name}}` stands for another statement or for a shared one in `parts`; `{{name a b}}` also puts
+`a` and `b` in the place of its `$1` and `$2`.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ def names() -> list[str]:
     return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir() if entry.name.endswith(".sql"))
 
 
-def statement(name: str) -> str:
+def statement(name: str, *arguments: str) -> str:
     """The complete statement of a job."""
     path = _FOLDER / f"{name}.sql"
     text = (path if path.is_file() else _FOLDER / "parts" / path.name).read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda mention: f"(\n{statement(mention[1])})", text)
+    for number, argument in enumerate(arguments, 1):
+        text = text.replace(f"${number}", argument)
+    return re.sub(r"\{\{(.+?)\}\}", lambda mention: f"(\n{statement(*mention[1].split())})", text)
