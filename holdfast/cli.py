@@ -8,15 +8,17 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from functools import reduce
 from importlib import import_module
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import plans
 from holdfast.plans.exports import refresh_feeds
 from holdfast.plans.loading import load_customers
-from holdfast.plans.main_run import run_on_files
+from holdfast.plans.main_run import ChurnRun
 from holdfast.session import build_session
 from holdfast.settings import RunSettings, StreamSettings
 from holdfast.sources.deliveries import read_deliveries
@@ -31,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except (ValueError, FileExistsError, FileNotFoundError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         raise SystemExit(f"holdfast: {error}") from error
 
 
@@ -50,7 +52,13 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def _run(options: argparse.Namespace) -> None:
     settings, service, spark = _settings(options), _service(options), _session(options)
     policies = Policies.from_table(spark.read.parquet(options.policies)) if options.policies else DEFAULT_POLICIES
-    run_on_files(spark, options.input, options.output, settings, policies, service).orderBy("rank_no").show()
+    run = ChurnRun(Folder(spark, options.output), settings, policies, service)
+    if options.source == "csv":
+        ranked = run.on_paths(options.input)
+    else:
+        read = spark.read.parquet if options.source == "parquet" else spark.read.table
+        ranked = run.on_table(reduce(DataFrame.unionByName, map(read, options.input)))
+    ranked.orderBy("rank_no").show()
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -96,7 +104,7 @@ def _job(options: argparse.Namespace) -> None:
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
-    return build_session(options.master, dict(entry.split("=", 1) for entry in options.conf))
+    return build_session(options.master, dict(options.conf))
 
 
 def _settings(options: argparse.Namespace) -> RunSettings:
@@ -107,10 +115,17 @@ def _service(options: argparse.Namespace) -> TextService | None:
     return chat_service(*options.service, options.service_key_variable) if options.service else None
 
 
+def _key_and_value(entry: str) -> tuple[str, str]:
+    key, sign, value = entry.partition("=")
+    if not sign:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {entry!r}")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     spark = argparse.ArgumentParser(add_help=False)
     spark.add_argument("--master", help="Spark master; by default that of spark-submit")
-    spark.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    spark.add_argument("--conf", action="append", default=[], type=_key_and_value, help="a Spark setting, as KEY=VALUE")
 
     tuned = argparse.ArgumentParser(add_help=False, parents=[spark])
     tuned.add_argument("--settings", type=Path, metavar="FILE", help="JSON file with run settings")
@@ -127,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "do the main run, or resume it", tuned)
     run.add_argument("input", nargs="+", help="a folder of CSV files, or the files in order of precedence")
+    run.add_argument("--source", choices=["csv", "parquet", "table"], default="csv", help="what the input is")
     run.add_argument("--output", required=True)
     run.add_argument("--policies", metavar="TABLE", help="Parquet table of labels and strategies per risk level")
 

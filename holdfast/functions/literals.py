@@ -25,6 +25,10 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def sql_texts(values: Iterable[str]) -> str:
+    return f"array({', '.join(map(sql_text, values))})"
+
+
 def sql_double(value: float) -> str:
     return f"double('{float(value)!r}')"
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import fixed_text, plain_text
-from holdfast.functions.text import first_that_apply, has_text, joined, masked_phone
+from holdfast.functions.text import has_text, joined, masked_phone
 
 # Condition -> the reason a warning report gives, in order of precedence.
 WARNING_REASONS = {
@@ -38,8 +38,8 @@ LEAVER_TAGS = {
 NO_LEAVER_TAG = "其他原因"
 
 
-def worded(rules: dict[str, str]) -> list[Column]:
-    """Each rule's wording where its condition holds, else null.
+def worded(rules: dict[str, str]) -> Column:
+    """An array with the wording of each rule whose condition holds.
 
     A wording may quote the customer's {charges}, {months} of tenure and masked {phone}.
     """
@@ -52,7 +52,8 @@ def worded(rules: dict[str, str]) -> list[Column]:
     def filled(wording: str) -> Column:
         return joined(*(values.get(part, part) for part in re.split(r"(\{\w+\})", wording)))
 
-    return [F.when(F.expr(condition), filled(wording)) for condition, wording in rules.items()]
+    texts = (F.when(F.expr(condition), filled(wording)).otherwise("") for condition, wording in rules.items())
+    return F.array_remove(F.array(*texts), "")
 
 
 def warning_reason() -> Column:
@@ -60,11 +61,15 @@ def warning_reason() -> Column:
 
     `churn_proba` must already be rounded as the report shows it.
     """
-    by_rule = first_that_apply(worded(WARNING_REASONS), 4, "；", NO_WARNING_REASON)
+    by_rule = _first_that_apply(WARNING_REASONS, 4, "；", NO_WARNING_REASON)
     return F.when(has_text("churn_reason"), F.col("churn_reason")).otherwise(by_rule)
 
 
 def leaver_tags() -> Column:
     """Up to three likely reasons for a customer who has left; empty for the others."""
-    tags = first_that_apply(worded(LEAVER_TAGS), 3, "、", NO_LEAVER_TAG)
-    return F.when(F.col("churn") == "Yes", tags).otherwise("")
+    return F.when(F.col("churn") == "Yes", _first_that_apply(LEAVER_TAGS, 3, "、", NO_LEAVER_TAG)).otherwise("")
+
+
+def _first_that_apply(rules: dict[str, str], count: int, separator: str, default: str) -> Column:
+    none_applies = f"({' OR '.join(rules)}) IS NOT TRUE"
+    return F.array_join(F.slice(worded(rules | {none_applies: default}), 1, count), separator)

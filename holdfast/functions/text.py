@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The look-behind keeps a long run of inner white space from being rescanned at each position.
-_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+_SEPARATORS = "".join(char for char in map(chr, range(0x3001)) if unicodedata.category(char).startswith("Z"))
+_WHITE_SPACE = _SEPARATORS + "\t\n\v\f\r\x85"
 
 
 def trimmed(text: Column | str) -> Column:
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def has_text(text: Column | str) -> Column:
@@ -20,7 +22,8 @@ def has_text(text: Column | str) -> Column:
 
 def pieces(text: Column | str, separator: str) -> Column:
     """The trimmed, non-empty pieces between the matches of the `separator` pattern."""
-    return F.array_remove(F.transform(F.split(text, separator), trimmed), "")
+    # The look-behind keeps a long run of inner white space from being rescanned at each position.
+    return F.array_remove(F.split(trimmed(text), rf"(?U)(?:\s(?<!\s\s)\s*+)?{separator}\s*+"), "")
 
 
 def joined(*parts: Column | str) -> Column:
@@ -28,12 +31,6 @@ def joined(*parts: Column | str) -> Column:
     return F.concat(*(F.lit(part) for part in parts))
 
 
-def first_that_apply(candidates: list[Column], count: int, separator: str, default: str) -> Column:
-    """Join the first `count` candidates that aren't null; `default` if all are."""
-    chosen = F.array_join(F.slice(F.array_compact(F.array(*candidates)), 1, count), separator)
-    return F.regexp_replace(chosen, r"\A\z", default)
-
-
 def masked_phone(phone: Column) -> Column:
     """The first three and last four characters around "****"; null without a phone number."""
     return F.when(phone != "", joined(F.left(phone, F.lit(3)), "****", F.right(phone, F.lit(4))))

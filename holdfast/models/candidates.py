@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -17,7 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import constant, small_table
+from holdfast.functions.literals import small_table
 from holdfast.models.scorer import with_linear_proba
 from holdfast.operators import attribution
 from holdfast.operators.encoding import FeatureEncoder
@@ -28,38 +29,60 @@ from holdfast.wording import DISPLAY_NAMES
 
 CHARTED_FEATURES = 15
 
+# Training rows fill partitions of a model's least size until there are this many, then ones of the largest size.
+_FEW_PARTITIONS = 64
+_MOST_PARTITION_ROWS = 1_000_000
+
 # Declaring both classes saves a forest one pass, and keeps it binary if only one class occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
 class Candidate:
-    """A model to train. With `balanced`, both labels weigh the same in total."""
+    """A model to train.
+
+    With `balanced`, both labels weigh the same in total. `least_partition_rows` is the number of rows
+    that repay starting a task: few for a forest, which works on all its trees in each pass.
+    """
 
     name: str
     estimator: Callable[..., Estimator]
     balanced: bool
+    least_partition_rows: int = 15_000
 
     def fit(self, examples: DataFrame, encoder: FeatureEncoder, **overrides: object) -> TrainedModel:
         labels = label_balance(examples).collect()
         if not labels:
             raise ValueError(f"there are no customers to train {self.name!r} on")
-        estimator = self.estimator(**overrides)
-        if self.balanced:
-            weights = {row.label: row.class_weight for row in labels}
-            weight = F.get(constant([weights.get(0), weights.get(1)], "array<double>"), "label")
-            examples = examples.withColumn("weight", weight)
-            estimator.setWeightCol("weight")
+        n_rows = sum(row.n_customers for row in labels)
+        examples, estimator = self._laid_out(examples, n_rows), self.estimator(**overrides)
+        weights = {row.label: row.class_weight for row in labels}
         if isinstance(estimator, LogisticRegression):
             # Spark penalises the mean loss; a unit penalty on the summed loss is 1/n of that.
-            estimator.setRegParam(1 / sum(row.n_customers for row in labels))
+            estimator.setRegParam(1 / n_rows)
         else:
             examples = examples.withMetadata("label", _TWO_CLASSES)
+            # Short binary fractions add up exactly, so the order of summing can't decide between equal splits.
+            weights = {label: round(weight * 2**16) / 2**16 for label, weight in weights.items()}
+        if self.balanced:
+            weight = F.when(F.col("label") == 1, weights.get(1)).otherwise(weights.get(0))
+            examples = examples.withColumn("weight", weight)
+            estimator.setWeightCol("weight")
         return TrainedModel(self.name, estimator.fit(examples), encoder)
 
+    def _laid_out(self, examples: DataFrame, n_rows: int) -> DataFrame:
+        """The rows in partitions and an order that depend on the customers alone.
+
+        Trees draw their samples by partition and position. This way a rerun draws the same samples on
+        any cluster and from any file layout, and so does a task that is repeated.
+        """
+        few = min(math.ceil(n_rows / self.least_partition_rows), _FEW_PARTITIONS)
+        partitions = max(few, math.ceil(n_rows / _MOST_PARTITION_ROWS))
+        return examples.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
+
 
 def candidate(name: str, settings: TrainingSettings = TrainingSettings()) -> Candidate:
-    """The candidate of that name, sized by `settings`."""
+    """The candidate for one of `MODEL_NAMES`, sized by `settings`."""
     logistic = partial(LogisticRegression, maxIter=1000, standardization=False)
     forest = partial(
         RandomForestClassifier,
@@ -73,13 +96,11 @@ def candidate(name: str, settings: TrainingSettings = TrainingSettings()) -> Can
     )
     known = {
         "logistic": (logistic, True),
-        "forest": (forest, True),
+        "forest": (forest, True, 4_000),
         "boosting": (partial(boosting, maxDepth=settings.boosting_depth), False),
         "boosting_deep": (partial(boosting, maxDepth=settings.deep_boosting_depth), False),
         "boosting_deep_balanced": (partial(boosting, maxDepth=settings.deep_boosting_depth), True),
     }
-    if name not in known:
-        raise ValueError(f"unknown model {name!r}; there are {', '.join(known)}")
     return Candidate(name, *known[name])
 
 
@@ -94,7 +115,7 @@ class TrainedModel:
     @classmethod
     def load(cls, folder: Folder) -> TrainedModel:
         about = folder.read_json("model.json")
-        model = getattr(classification, about["class"]).load((folder / "model").path)
+        model = getattr(classification, about["class"]).load((folder / "model").pattern)
         return cls(about["name"], model, FeatureEncoder.load(folder))
 
     def save(self, folder: Folder) -> None:

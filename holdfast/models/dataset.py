@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,10 +16,7 @@ from holdfast.operators.splits import stratified_folds, stratified_split
 from holdfast.schema import FEATURES
 from holdfast.session import checkpoint, in_parallel
 from holdfast.settings import TrainingSettings
-
-# Partitions grow to the first size until there are _FEW_PARTITIONS of them, then to the second.
-_PARTITION_ROWS = (5_000, 1_000_000)
-_FEW_PARTITIONS = 64
+from holdfast.sources.tables import spread
 
 
 def split_feature_table(
@@ -41,17 +37,9 @@ def split_feature_table(
 
 
 def as_examples(feature_table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Gather the named columns into the vector `features`, and store the rows for many passes.
-
-    Trees draw their samples by partition and position. The layout therefore depends on the
-    customers alone, so that a rerun grows the same trees on any cluster and from any file layout.
-    """
-    n_rows = feature_table.count()
-    small, large = (math.ceil(n_rows / size) for size in _PARTITION_ROWS)
+    """Gather the named columns into the vector `features`, and store the rows for many fits."""
     features = array_to_vector(F.array(*map(sql_name, names)))
-    examples = feature_table.withColumn("features", features).drop(*names)
-    partitions = max(1, min(small, _FEW_PARTITIONS), large)
-    return checkpoint(examples.repartition(partitions, "customer_id").sortWithinPartitions("customer_id"))
+    return spread(checkpoint(feature_table.withColumn("features", features).drop(*names)), "customer_id")
 
 
 @dataclass(frozen=True)

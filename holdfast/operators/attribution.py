@@ -6,12 +6,13 @@ has the encoded columns of a `FeatureEncoder`; a contribution is a SQL expressio
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import constant, sql_double, sql_text
+from holdfast.functions.barrier import computed_once
+from holdfast.functions.literals import constant, sql_double, sql_text, sql_texts
 from holdfast.functions.numbers import percent_text, plain_text
 from holdfast.functions.text import joined
 from holdfast.operators.encoding import FeatureEncoder
@@ -37,22 +38,21 @@ def by_zeroing(encoder: FeatureEncoder, coefficients: Sequence[float]) -> list[s
         f"{sql_double(coefficient)} * {feature.encoded}"
         for feature, coefficient in zip(encoder.features, coefficients, strict=True)
     )
-    return [f"if({term} = 0, 0D, abs(churn_proba - 1 / (1 + exp({term} - margin))))" for term in terms]
+    return [f"abs(churn_proba - 1 / (1 + exp({term} - margin)))" for term in terms]
 
 
-def with_factors(rows: DataFrame, contributions: Sequence[str], count: int = MAIN_FACTORS) -> DataFrame:
-    """Add `factors`: the (contribution, feature_no) of the largest contributions, earlier features first on ties."""
-    entries = ", ".join(
-        f"struct({contribution} AS contribution, {-number} AS precedence, {number} AS feature_no)"
-        for number, contribution in enumerate(contributions)
-    )
-    return rows.withColumn("factors", F.expr(f"slice(sort_array(array({entries}), false), 1, {count})"))
+def with_factors(rows: DataFrame, contributions: Sequence[str]) -> DataFrame:
+    """Add `factors`: (contribution, feature_no) of the largest contributions. Earlier features win ties."""
+    last = len(contributions) - 1
+    entries = f"arrays_zip(array({', '.join(contributions)}), sequence({last}, 0), sequence(0, {last}))"
+    largest = F.expr(f"slice(sort_array({entries}, false), 1, {MAIN_FACTORS})")
+    factors = largest.cast("array<struct<contribution double, precedence int, feature_no int>>")
+    return computed_once(rows.withColumn("factors", factors), "factors")
 
 
-def factor_rows(with_main_factors: DataFrame, encoder: FeatureEncoder) -> DataFrame:
+def factor_rows(explained: DataFrame, encoder: FeatureEncoder) -> DataFrame:
     """One row per factor, with `reason_no`, `feature`, `encoded_value` and `contribution`."""
-    # The outer form keeps the optimizer from computing the factors a second time in a filter.
-    rows = with_main_factors.select("*", F.posexplode_outer("factors").alias("index", "factor"))
+    rows = explained.select("*", F.posexplode("factors").alias("index", "factor"))
     return rows.withColumns(
         {
             "reason_no": F.col("index") + 1,
@@ -65,24 +65,26 @@ def factor_rows(with_main_factors: DataFrame, encoder: FeatureEncoder) -> DataFr
 
 def factor_names(encoder: FeatureEncoder) -> Column:
     """The features of a row's `factors`."""
-    names = constant(encoder.names, "array<string>")
-    return F.transform("factors.feature_no", lambda number: names[number])
+    return _per_factor(encoder, lambda number: f"{sql_texts(encoder.names)}[{number}]")
 
 
-def with_descriptions(with_main_factors: DataFrame, encoder: FeatureEncoder, display_names: dict[str, str]) -> DataFrame:
+def with_descriptions(explained: DataFrame, encoder: FeatureEncoder, display_names: dict[str, str]) -> DataFrame:
     """Add `descriptions`, one for each of the row's `factors`, and the summary `analysis_text`."""
-    cases = []
-    for number, feature in enumerate(encoder.features):
-        remark = f"CASE WHEN {feature.encoded} > 0 THEN '（偏高）' WHEN {feature.encoded} < -0.5 THEN '（偏低）' ELSE '（正常）' END"
-        if feature.name in QUOTED_FEATURES:
-            remark = f"coalesce('：' || shown_{feature.name}, {remark})"
-        cases.append(f"WHEN {number} THEN {sql_text(display_names[feature.name])} || {remark}")
-    shown = {f"shown_{name}": shown_value(name) for name in encoder.names if name in QUOTED_FEATURES}
-    descriptions = F.expr(f"transform(factors.feature_no, number -> CASE number {' '.join(cases)} END)")
+    quoted = F.array(*(shown_value(name) if name in QUOTED_FEATURES else F.lit(None) for name in encoder.names))
+
+    def description(number: str) -> str:
+        return f"""{sql_texts(display_names[name] for name in encoder.names)}[{number}] || CASE
+            WHEN _quoted[{number}] IS NOT NULL THEN '：' || _quoted[{number}]
+            WHEN _encoded[{number}] > 0 THEN '（偏高）' WHEN _encoded[{number}] < -0.5 THEN '（偏低）' ELSE '（正常）' END"""
+
     first_three = F.array_join(F.slice("descriptions", 1, 3), "、")
     summary = joined("该客户流失概率为 ", percent_text("churn_proba"), "，主要风险因素为：", first_three, "。")
-    described = with_main_factors.withColumns(shown).withColumn("descriptions", descriptions)
-    return described.withColumn("analysis_text", summary).drop(*shown)
+    return (
+        explained.withColumns({"_quoted": quoted, "_encoded": encoder.as_array()})
+        .withColumn("descriptions", _per_factor(encoder, description))
+        .withColumn("analysis_text", summary)
+        .drop("_quoted", "_encoded")
+    )
 
 
 def shown_value(name: str) -> Column:
@@ -109,3 +111,9 @@ def leading_features_text(importances: dict[str, float], display_names: dict[str
     """The display names of a model's most important features, earlier features first on ties."""
     leading = sorted(importances, key=lambda name: -importances[name])[:MAIN_FACTORS]
     return " | ".join(display_names[name] for name in leading)
+
+
+def _per_factor(encoder: FeatureEncoder, value: Callable[[str], str]) -> Column:
+    """An array with a value for each factor's feature number. Spelt out, as `transform` isn't compiled."""
+    count = min(MAIN_FACTORS, len(encoder.features))
+    return F.expr(f"array({', '.join(value(f'factors[{index}].feature_no') for index in range(count))})")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import sql_double, sql_name, sql_text
+from holdfast.functions.barrier import computed_once
+from holdfast.functions.literals import sql_double, sql_name, sql_text, sql_texts
 from holdfast.functions.numbers import with_numbers
 from holdfast.operators.categories import fit_codes, with_code
 from holdfast.operators.cleaning import number_columns, typed
@@ -59,14 +61,12 @@ class Feature:
     def encoded_sql(self) -> str:
         value = self.filled_sql()
         if self.kind == "number":
-            code = f"({value} - {sql_double(self.center)}) / {sql_double(self.spread)}"
-        elif self.kind == "binary":
-            code = f"{value} IN ({', '.join(map(sql_text, BINARY_ONES))})"
-        elif self.needs_table:
-            code = sql_name(f"code_{self.name}")
-        else:
-            code = f"greatest(array_position(array({', '.join(map(sql_text, self.categories))}), {value}) - 1, 0)"
-        return f"coalesce(double({code}), 0D) AS {self.encoded}"
+            return f"coalesce(({value} - {sql_double(self.center)}) / {sql_double(self.spread)}, 0D)"
+        if self.needs_table:
+            return f"coalesce(double({sql_name(f'code_{self.name}')}), 0D)"
+        codes = dict.fromkeys(BINARY_ONES, 1) if self.kind == "binary" else dict(zip(self.categories, count()))
+        cases = " ".join(f"WHEN {sql_text(category)} THEN {code}D" for category, code in codes.items() if code)
+        return f"CASE {value} {cases} ELSE 0D END" if cases else "0D"
 
 
 @dataclass(frozen=True)
@@ -117,7 +117,9 @@ class FeatureEncoder:
             if feature.needs_table:
                 codes = self.codes.where(F.col("feature") == feature.name)
                 rows = with_code(rows, f"code_{feature.name}", F.expr(feature.filled_sql()), codes, row_key)
-        return rows.selectExpr(*map(sql_name, columns), *(feature.encoded_sql() for feature in self.features))
+        encoded = [f"{feature.encoded_sql()} AS {feature.encoded}" for feature in self.features]
+        rows = rows.selectExpr(*map(sql_name, columns), *encoded)
+        return computed_once(rows, *rows.columns[len(columns) :]) if encoded else rows
 
     def as_columns(self) -> list[Column]:
         """The encoded values under the features' own names."""
@@ -135,7 +137,7 @@ def unseen_values(requests: DataFrame, encoder: FeatureEncoder) -> DataFrame:
     for feature in texts:
         known = BINARY_ONES + BINARY_ZEROS if feature.kind == "binary" else feature.categories or ()
         value = sql_name(feature.name)
-        is_known = f"array_contains(array({', '.join(map(sql_text, known))}), {value})"
+        is_known = f"array_contains({sql_texts(known)}, {value})"
         cells.append(f"{sql_text(feature.name)}, if({is_known}, NULL, {value})")
     unseen = requests.selectExpr(
         "request_id", "requested_at", f"stack({len(cells)}, {', '.join(cells)}) AS (feature, category)"

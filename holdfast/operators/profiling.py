@@ -37,7 +37,8 @@ def profile(rows: DataFrame, names: Sequence[str]) -> dict[str, ColumnFacts]:
         lambda: text_facts(value_counts(rows, texts), texts) if texts else {},
         lambda: number_facts(rows, numbers),
     )
-    return {name: (of_texts | of_numbers)[name] for name in names}
+    facts = of_texts | of_numbers
+    return {name: facts[name] for name in names}
 
 
 def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from holdfast.functions.reasons import warning_reason
 from holdfast.functions.risk import reason_weight, risk_level, spend_weight
 from holdfast.operators.ranking import with_rank
 from holdfast.schema import OPTIONAL_HEADINGS, SCALED_FEATURES, SEGMENT_FEATURES
-from holdfast.settings import RiskLimits, checked_level
+from holdfast.settings import RiskLimits, checked_count, checked_level
 from holdfast.wording import Policies
 
 DETAILS = (*SCALED_FEATURES, *SEGMENT_FEATURES, *OPTIONAL_HEADINGS)
@@ -42,7 +42,7 @@ def ranked(scores: DataFrame, limits: RiskLimits = RiskLimits()) -> DataFrame:
 
 def riskiest(scores: DataFrame, count: int, limits: RiskLimits = RiskLimits()) -> DataFrame:
     """The first `count` rows of `ranked`, without sorting the others."""
-    top = graded(scores, limits).orderBy(*_riskiest_first()).limit(count)
+    top = graded(scores, limits).orderBy(*_riskiest_first()).limit(checked_count(count))
     return top.withColumn("rank_no", F.row_number().over(Window.orderBy(*_riskiest_first())).cast("long"))
 
 
@@ -54,7 +54,7 @@ def riskiest_of_levels(
     Only customers who share a shown probability with one of these are sorted; the others are just
     counted. Four decimals allow 10,001 probabilities, which bounds the window and the broadcast.
     """
-    levels = [checked_level(level) for level in levels]
+    levels, count = [checked_level(level) for level in levels], checked_count(count)
     rows = graded(scores, limits)
     downward = Window.orderBy(F.desc("churn_proba"))
     n_ahead_in_level = F.sum("count").over(downward.partitionBy("risk_level")) - F.col("count")

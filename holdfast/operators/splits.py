@@ -17,9 +17,6 @@ from holdfast.settings import TrainingSettings
 
 SPLIT_NAMES = ("test", "val", "train")
 
-# Lots are uniform, so their leading bits cut each label into buckets of about equal size.
-_BUCKET_BITS = 16
-
 
 def stratified_split(labelled: DataFrame, settings: TrainingSettings = TrainingSettings()) -> Column:
     """`split_name` for the customers in `labelled`, with exact shares within each label."""
@@ -74,8 +71,9 @@ def _stratified_part(labelled: DataFrame, limits: Sequence[Fraction], lot: str)
     Nobody is ranked. Counting the buckets shows in which of them a limit falls, and only those are
     sorted to find the first customer behind it. The part is then a comparison with these few.
     """
-    drawn = labelled.selectExpr("label", "customer_id", f"{lot} AS lot")
-    drawn = drawn.withColumn("bucket", F.shiftright("lot", 64 - _BUCKET_BITS))
+    # Lots are uniform, so their leading bits cut n customers into about √n buckets of √n each.
+    bits = labelled.count().bit_length() // 2 + 1
+    drawn = labelled.selectExpr("label", "customer_id", f"{lot} AS lot", f"shiftright({lot}, {64 - bits}) AS bucket")
     label = Window.partitionBy("label")
     buckets = drawn.groupBy("label", "bucket").count()
     buckets = buckets.select(

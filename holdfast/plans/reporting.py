@@ -8,17 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.risk import risk_level
 from holdfast.operators import estimates, report, summaries
-from holdfast.plans.scoring import stored_policies
+from holdfast.plans.inputs import graded_scores, stored_policies
 from holdfast.settings import RiskLimits
 from holdfast.sources.tables import read_table
 from holdfast.storage import Folder
 
 
-def graded_scores(spark: SparkSession, data_dir: str, limits: RiskLimits) -> DataFrame:
-    """The table `risk_scores`, graded."""
-    return report.graded(read_table(spark, data_dir, "risk_scores"), limits)
-
-
 def full_report(spark: SparkSession, data_dir: str, limits: RiskLimits, report_time: datetime) -> DataFrame:
     """The warning report with all its columns."""
     ranked = report.ranked(read_table(spark, data_dir, "risk_scores"), limits)
@@ -96,7 +91,9 @@ def reason_frequency(spark: SparkSession, data_dir: str, limits: RiskLimits = Ri
     return summaries.reason_frequency(graded_scores(spark, data_dir, limits), _customers(spark, data_dir))
 
 
-def city_call_lists(spark: SparkSession, data_dir: str, count: int = 10, limits: RiskLimits = RiskLimits()) -> DataFrame:
+def city_call_lists(
+    spark: SparkSession, data_dir: str, count: int = 10, limits: RiskLimits = RiskLimits()
+) -> DataFrame:
     """Give each city's team its riskiest reachable customers, with masked phone numbers."""
     return summaries.call_lists(graded_scores(spark, data_dir, limits), _customers(spark, data_dir), count)
 

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from holdfast.functions.cleanup import clean_reply, dashboard_line
 from holdfast.functions.risk import risk_level
 from holdfast.operators import report, retention
-from holdfast.plans.reporting import graded_scores
-from holdfast.plans.scoring import stored_policies, table_model
+from holdfast.plans.inputs import graded_scores, stored_policies, table_model
 from holdfast.session import checkpoint
 from holdfast.settings import RiskLimits
 from holdfast.sinks.spreadsheets import export_plans
 from holdfast.sources.tables import read_table, spread
 from holdfast.sources.text_service import TextService, with_service_answer
 from holdfast.storage import Folder
-from holdfast.wording import Policies
+from holdfast.wording import DEFAULT_POLICIES, Policies
 
 
 def rule_retention_plans(spark: SparkSession, data_dir: str, limits: RiskLimits = RiskLimits()) -> DataFrame:
@@ -30,7 +29,7 @@ def rule_retention_plans(spark: SparkSession, data_dir: str, limits: RiskLimits
 
 def retention_prompts(spark: SparkSession, data_dir: str, limits: RiskLimits = RiskLimits()) -> DataFrame:
     """Build the prompt that asks the text service for a plan, for every high-risk customer."""
-    return _prompted(spark, data_dir, stored_policies(spark, data_dir), limits).select("customer_id", "prompt")
+    return _prompted(spark, data_dir, DEFAULT_POLICIES, limits).select("customer_id", "prompt")
 
 
 def generate_plans_by_service(

@@ -8,33 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.risk import propensity, risk_level
-from holdfast.models.candidates import TrainedModel
 from holdfast.models.forest import with_forest_proba
-from holdfast.models.scorer import Scorer, TableModel
-from holdfast.operators import attribution, report, requests
+from holdfast.operators import answering, attribution, report
 from holdfast.operators.encoding import unseen_values
+from holdfast.plans.inputs import saved_model, stored_policies, table_model
 from holdfast.schema import RECORD_KEY
 from holdfast.session import checkpoint, in_parallel
 from holdfast.settings import RiskLimits
 from holdfast.sinks.versions import Versions
 from holdfast.sources.tables import read_table, spread
 from holdfast.storage import Folder
-from holdfast.wording import Policies
-
-
-def table_model(spark: SparkSession, data_dir: str) -> TableModel:
-    """The model stored in the table `model_features`."""
-    return TableModel.from_table(read_table(spark, data_dir, "model_features"))
-
-
-def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> Scorer:
-    """The model that a training job saved in `model_dir`, or without one the `table_model`."""
-    return table_model(spark, data_dir) if model_dir is None else TrainedModel.load(Folder(spark, model_dir))
-
-
-def stored_policies(spark: SparkSession, data_dir: str) -> Policies:
-    """The wording stored in the table `risk_policies`."""
-    return Policies.from_table(read_table(spark, data_dir, "risk_policies"))
 
 
 def rule_propensity(spark: SparkSession, data_dir: str, limits: RiskLimits = RiskLimits()) -> DataFrame:
@@ -60,15 +43,25 @@ def score_with_saved_logistic(spark: SparkSession, data_dir: str, limits: RiskLi
 
 
 def rescore_with_saved_forest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: RiskLimits = RiskLimits()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    limits: RiskLimits = RiskLimits(),
 ) -> DataFrame:
-    """Score and rank every stored customer with the saved forest. Publishes a new version of `scores`."""
-    model = table_model(spark, data_dir)
-    encoded = model.encoder.with_encoded(spread(read_table(spark, data_dir, "subscribers")))
-    features = encoded.select("customer_id", model.encoder.as_array().alias("features"))
+    """Score and rank every stored customer with the saved forest. Publishes a new version of `scores`.
+
+    The forest is the table `forest_nodes`, unless `model_dir` names a model from a training job.
+    """
+    model, customers = saved_model(spark, data_dir, model_dir), spread(read_table(spark, data_dir, "subscribers"))
+    if model_dir is None:
+        encoded = model.encoder.with_encoded(customers)
+        features = encoded.select("customer_id", model.encoder.as_array().alias("features"))
+        scored = with_forest_proba(features, read_table(spark, data_dir, "forest_nodes"))
+    else:
+        scored = model.score(customers)
     # Ranking samples its input before it sorts, which would walk the forest twice.
-    scores = checkpoint(with_forest_proba(features, read_table(spark, data_dir, "forest_nodes")).drop("features"))
-    result = report.ranked(scores, limits).select(
+    result = report.ranked(checkpoint(scored.select("customer_id", "churn_proba")), limits).select(
         "customer_id",
         "rank_no",
         F.col("exact_proba").alias("churn_proba"),
@@ -93,11 +86,11 @@ def customer_warning_on_request(
     asked = read_table(spark, data_dir, "score_requests").distinct()
 
     def write_answers() -> DataFrame:
-        answers = requests.answers(asked, model, stored_policies(spark, data_dir), limits)
+        answers = answering.answers(asked, model, stored_policies(spark, data_dir), limits)
         return (out / "answers").write_table(answers.select("*", report.report_time_column(datetime.now())))
 
     answers, _ = in_parallel(
-        spark, write_answers, lambda: (out / "rejected_requests").write_table(requests.rejected(asked, model))
+        spark, write_answers, lambda: (out / "rejected_requests").write_table(answering.rejected(asked, model))
     )
     return answers.drop("descriptions", "analysis_text", "plan_text", "report_time")
 

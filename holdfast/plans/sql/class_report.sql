@@ -1,6 +1,7 @@
 WITH counts AS (
     SELECT model_name, class, count(*) FILTER (label = class) AS support,
-        count(*) FILTER (predicted = class) AS n_predicted, count(*) FILTER (label = class AND predicted = class) AS n_right
+        count(*) FILTER (predicted = class) AS n_predicted,
+        count(*) FILTER (label = class AND predicted = class) AS n_right
     FROM (SELECT *, unnest([0, 1]) AS class FROM {{held_out}})
     GROUP BY ALL
 ), classes AS (

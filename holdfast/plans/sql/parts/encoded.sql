@@ -1,7 +1,10 @@
 -- The distinct rows of the table $1, once per feature of the saved model. $2 identifies a row.
 WITH cells AS (
     SELECT * EXCLUDE (fields), fields ->> feature AS stored
-    FROM (SELECT *, to_json(source) AS fields, unnest(json_keys(fields)) AS feature FROM (SELECT DISTINCT * FROM $1) AS source)
+    FROM (
+        SELECT *, to_json(source) AS fields, unnest(json_keys(fields)) AS feature
+        FROM (SELECT DISTINCT * FROM $1) AS source
+    )
     JOIN model_features USING (feature)
 ), encoded AS (
     SELECT *, coalesce(CASE feature_kind

@@ -1,6 +1,7 @@
 WITH calls AS (
     SELECT customer_id, count(*) AS n_calls, count(*) FILTER (
-        http_status = 200 AND json_type(if(json_valid(reply_body), reply_body, NULL), '$.choices[0].message.content') = 'VARCHAR'
+        http_status = 200
+        AND json_type(if(json_valid(reply_body), reply_body, NULL), '$.choices[0].message.content') = 'VARCHAR'
     ) AS n_usable
     FROM (SELECT DISTINCT * FROM plan_replies)
     GROUP BY customer_id

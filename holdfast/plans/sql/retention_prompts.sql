@@ -5,7 +5,8 @@ WITH lines AS (
             chr(10) ORDER BY place) FILTER (place <= 5) AS reasons
     FROM (
         SELECT *, list_position([
-            'tenure', 'monthly_charges', 'contract', 'internet_service', 'payment_method', 'online_security', 'tech_support'
+            'tenure', 'monthly_charges', 'contract', 'internet_service', 'payment_method',
+            'online_security', 'tech_support'
         ], feature) AS field_no
         FROM {{described}}
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.plans.scoring import saved_model, stored_policies
+from holdfast.plans.inputs import saved_model, stored_policies
 from holdfast.schema import RECORD_KEY
 from holdfast.settings import RiskLimits, StreamSettings
 from holdfast.sources.tables import table_path

@@ -18,7 +18,10 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        # Recording the Python call site of every column expression triples the time to build a plan.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # The JVM doesn't compile longer methods than this, so Spark shouldn't fuse steps into them.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+        # Recording the Python call site of every column expression makes plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("holdfast").config(map=defaults | (config or {}))

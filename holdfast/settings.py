@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 RISK_LEVELS = ("HIGH", "MEDIUM", "LOW")
+MODEL_NAMES = ("logistic", "forest", "boosting", "boosting_deep", "boosting_deep_balanced")
 
 
 def checked_level(level: str) -> str:
@@ -14,6 +15,13 @@ def checked_level(level: str) -> str:
     return level.upper()
 
 
+def checked_count(count: int) -> int:
+    """The length of a top list."""
+    if count < 1:
+        raise ValueError(f"a top list needs at least one customer, not {count}")
+    return count
+
+
 @dataclass(frozen=True)
 class RiskLimits:
     """The scores from which a customer counts as high and as medium risk."""
@@ -50,6 +58,8 @@ class TrainingSettings:
     select_on: str = "test"
 
     def __post_init__(self) -> None:
+        if not self.models or not set(self.models) <= set(MODEL_NAMES):
+            raise ValueError(f"models must be among {', '.join(MODEL_NAMES)}, not {self.models}")
         if min(self.test_share, self.val_share) < 0 or self.test_share + self.val_share >= 1:
             raise ValueError("the test and validation shares must leave customers to train on")
         if self.folds < 2:
@@ -64,7 +74,9 @@ class TrainingSettings:
 class RunSettings:
     """Settings of the main run.
 
-    `extra_numbers` and `extra_categories` name non-standard CSV headings that become features too.
+    `extra_numbers` and `extra_categories` name non-standard columns that become features too.
+    `default_ids` numbers the records of CSV files that have no customer id, instead of leaving them out.
+    `lenient_labels` also counts "yes", "1" and "true" in any case as churn.
     `export_top` adds a list of that many riskiest customers to the exports.
     """
 
@@ -72,21 +84,26 @@ class RunSettings:
     limits: RiskLimits = RiskLimits()
     extra_numbers: tuple[str, ...] = ()
     extra_categories: tuple[str, ...] = ()
+    default_ids: bool = False
+    lenient_labels: bool = False
     export_top: int | None = None
     plan_level: str = "HIGH"
     plan_customers: int = 10
 
     def __post_init__(self) -> None:
         checked_level(self.plan_level)
+        checked_count(self.plan_customers)
+        if self.export_top is not None:
+            checked_count(self.export_top)
 
     @classmethod
     def from_dict(cls, values: dict) -> RunSettings:
         """Settings from parsed JSON; absent keys keep their defaults."""
-        nested = {
-            "training": TrainingSettings(**values.get("training", {})),
-            "limits": RiskLimits(**values.get("limits", {})),
-        }
-        return cls(**(values | nested))
+        try:
+            training, limits = TrainingSettings(**values.get("training", {})), RiskLimits(**values.get("limits", {}))
+            return cls(**(values | {"training": training, "limits": limits}))
+        except TypeError as error:
+            raise ValueError(f"invalid settings: {error}") from error
 
 
 @dataclass(frozen=True)
@@ -95,8 +112,10 @@ class StreamSettings:
 
     Without an `interval` (such as "1 minute") it handles what has arrived and stops.
     `files_per_batch` bounds a micro-batch. A keyed table is compacted every `compact_every` batches.
+    To spot copies, a stream remembers every id for good, or just for `remember_ids` (such as "30 days").
     """
 
     interval: str | None = None
     files_per_batch: int = 10_000
     compact_every: int = 20
+    remember_ids: str | None = None

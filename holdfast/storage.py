@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from holdfast.session import shared_root
 
@@ -44,6 +45,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def pattern(self) -> str:
+        """The path as Spark's readers need it."""
+        return glob_for(self.path)
+
     def exists(self) -> bool:
         file_system, path = self._hadoop()
         return file_system.exists(path)
@@ -78,13 +84,13 @@ class Folder:
         """Like `create`, but leave an output alone that an earlier attempt has finished."""
         return self if self.exists() else self.create(write)
 
-    def read_table(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def read_table(self, schema: StructType | None = None) -> DataFrame:
+        return self.spark.read.load(self.pattern, "parquet", schema)
 
     def write_table(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write `rows` here as Parquet and return the written table."""
         self.create(lambda draft: rows.write.parquet(draft.path, partitionBy=partition_by))
-        return self.spark.read.schema(rows.schema).parquet(self.path)
+        return self.read_table(rows.schema)
 
     def ensure_table(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The table stored here, built and written first if it is absent."""

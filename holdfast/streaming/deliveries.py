@@ -25,7 +25,9 @@ _AUDIT_SCHEMA = "file_path string, status string, encoding string, n_records big
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def keep_first_records(records: DataFrame, folder: Folder, settings: StreamSettings = StreamSettings()) -> RunningStream:
+def keep_first_records(
+    records: DataFrame, folder: Folder, settings: StreamSettings = StreamSettings()
+) -> RunningStream:
     """Keep each customer's first record in delivery order, which a late delivery may replace."""
     return keep_current(first_per_customer(records), ["customer_id"], folder / "customers", settings)
 
@@ -42,7 +44,7 @@ def watch_folder(inbox: Folder, folder: Folder, settings: StreamSettings = Strea
     """
     root = inbox.qualified().rstrip("/") + "/"
     reader = inbox.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    arriving = reader.load(inbox.path, maxFilesPerTrigger=settings.files_per_batch, recursiveFileLookup=True)
+    arriving = reader.load(inbox.pattern, maxFilesPerTrigger=settings.files_per_batch, recursiveFileLookup=True)
 
     def deliveries(batch: DataFrame) -> Deliveries | None:
         paths = [row.path for row in fetch_small(batch, settings.files_per_batch, "files in a batch")]

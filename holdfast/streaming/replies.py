@@ -9,7 +9,7 @@ from holdfast.functions.cleanup import clean_reply
 from holdfast.operators.retention import newest_answer, with_answer
 from holdfast.settings import StreamSettings
 from holdfast.storage import Folder
-from holdfast.streaming.runner import RunningStream, keep_current, start
+from holdfast.streaming.runner import RunningStream, keep_current, start, without_copies
 from holdfast.streaming.tables import AppendTable
 
 REPLY_SCHEMA = "reply_id bigint, customer_id string, replied_at timestamp_ntz, http_status int, reply_body string"
@@ -20,7 +20,7 @@ def keep_newest_plans(replies: DataFrame, folder: Folder, settings: StreamSettin
     answered = with_answer(replies)
     plans = (
         answered.select("reply_id", "customer_id", "replied_at", "answer")
-        .dropDuplicates(["reply_id"])
+        .transform(without_copies, "reply_id", settings)
         .groupBy("customer_id")
         .agg(newest_answer().alias("newest"), F.count_if(F.isnull("answer")).alias("n_failed"))
         .select(
@@ -31,12 +31,13 @@ def keep_newest_plans(replies: DataFrame, folder: Folder, settings: StreamSettin
             "n_failed",
         )
     )
-    unusable = answered.where("answer IS NULL").drop("answer").dropDuplicates(["reply_id"])
+    unusable = without_copies(answered.where("answer IS NULL").drop("answer"), "reply_id", settings)
     quarantine = AppendTable(folder / "unusable_replies", unusable.schema)
 
     kept = keep_current(plans, ["customer_id"], folder / "plans", settings)
     try:
-        return RunningStream(kept.table, (*kept.queries, start(unusable, quarantine.write, quarantine.folder, settings)))
+        quarantining = start(unusable, quarantine.write, quarantine.folder, settings)
     except Exception:
         kept.stop()
         raise
+    return RunningStream(kept.table, (*kept.queries, quarantining))

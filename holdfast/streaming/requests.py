@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.models.scorer import Scorer
-from holdfast.operators import requests
+from holdfast.operators import answering
 from holdfast.schema import FEATURES
 from holdfast.settings import RiskLimits, StreamSettings
 from holdfast.storage import Folder
-from holdfast.streaming.runner import RunningStream, keep_current, start
+from holdfast.streaming.runner import RunningStream, keep_current, start, without_copies
 from holdfast.streaming.tables import AppendTable
 from holdfast.wording import Policies
 
@@ -42,18 +42,21 @@ class RequestStream:
         def warnings_for(batch: DataFrame) -> DataFrame:
             return self._scored(batch).withColumn("strategy", policies.strategy())
 
+        def rejected_from(batch: DataFrame) -> DataFrame:
+            return answering.rejected(batch, self.model)
+
         table = AppendTable(self.folder / "warnings", warnings_for(self.arriving).schema)
-        quarantine = AppendTable(self.folder / "rejected_requests", requests.rejected(self.arriving, self.model).schema)
+        quarantine = AppendTable(self.folder / "rejected_requests", rejected_from(self.arriving).schema)
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
             try:
                 table.write(warnings_for(batch), batch_id)
-                quarantine.write(requests.rejected(batch, self.model), batch_id)
+                quarantine.write(rejected_from(batch), batch_id)
             finally:
                 batch.unpersist()
 
-        distinct = self.arriving.dropDuplicates(["request_id"])
+        distinct = without_copies(self.arriving, "request_id", self.settings)
         return RunningStream(table, (start(distinct, write_batch, table.folder, self.settings),))
 
     def latest_risk(self) -> RunningStream:
@@ -70,7 +73,7 @@ class RequestStream:
         days = (
             self._scored(self.arriving)
             .drop("customer_id")
-            .dropDuplicates(["request_id"])
+            .transform(without_copies, "request_id", self.settings)
             .groupBy(F.to_date("requested_at").alias("request_date"), "risk_level")
             .agg(F.count("*").alias("n_requests"), F.avg("churn_proba").alias("avg_proba"))
         )
@@ -81,7 +84,7 @@ class RequestStream:
         alerts = (
             self._scored(self.arriving.dropna(subset="customer_id"))
             .where("risk_level = 'HIGH'")
-            .dropDuplicates(["request_id"])
+            .transform(without_copies, "request_id", self.settings)
             .groupBy("customer_id")
             .agg(
                 F.min(F.struct("requested_at", "request_id"))["request_id"].alias("first_request_id"),
@@ -94,5 +97,5 @@ class RequestStream:
         return keep_current(alerts, ["customer_id"], self.folder / "high_risk_alerts", self.settings)
 
     def _scored(self, rows: DataFrame) -> DataFrame:
-        scored = requests.scored(rows, self.model, self.limits)
+        scored = answering.scored(rows, self.model, self.limits)
         return scored.select("request_id", "customer_id", "requested_at", "churn_proba", "risk_level")

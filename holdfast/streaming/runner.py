@@ -1,7 +1,7 @@
 """Starting streams. Each keeps its checkpoint beside its tables, and resumes from it when started again.
 
-No stream has a watermark: a row counts however late it is. State therefore grows with the keys,
-and is kept in RocksDB rather than on the executors' heaps.
+A row counts however late it is. State therefore grows with the keys, and is kept in RocksDB
+rather than on the executors' heaps.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.settings import StreamSettings
@@ -52,6 +53,15 @@ def read_stream(spark: SparkSession, path: str, schema: str, settings: StreamSet
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", settings.files_per_batch).parquet(source)
 
 
+def without_copies(rows: DataFrame, key: str, settings: StreamSettings) -> DataFrame:
+    """The first row of each `key` in a stream."""
+    if settings.remember_ids is None:
+        return rows.dropDuplicates([key])
+    # The watermark follows the time of reading, so it expires ids without ever dropping a late row.
+    timed = rows.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", settings.remember_ids)
+    return timed.dropDuplicatesWithinWatermark([key]).drop("_read_at")
+
+
 def start(
     rows: DataFrame,
     write_batch: Callable[[DataFrame, int], None],

@@ -36,10 +36,10 @@ class AppendTable:
     def read(self) -> DataFrame:
         if not self.batch_ids():
             return small_table(self.folder.spark, [], self.schema)
-        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path).drop("batch_id")
+        return self.folder.read_table(self.schema).drop("batch_id")
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(self._batch_folder(batch_id).path)
+        return self._batch_folder(batch_id).read_table(self.schema)
 
     def batch_ids(self) -> list[int]:
         return sorted(int(name.removeprefix("batch_id=")) for name in self.folder.names())

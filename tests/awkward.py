@@ -119,7 +119,8 @@ def write_awkward_tables(source: str, target: Path) -> str:
     rows["plan_replies"] = [reply | {"reply_id": number} for number, reply in enumerate(rows["plan_replies"] * 30)]
     for reply in rows["plan_replies"]:
         reply["reply_body"] = json.dumps({"choices": [{"message": {"content": garbled_text(chance)}}]})
-    scatter("plan_replies", 0.1, reply_body=_ODD_BODIES, customer_id=[row["customer_id"] for row in rows["risk_scores"]])
+    scored = [row["customer_id"] for row in rows["risk_scores"]]
+    scatter("plan_replies", 0.1, reply_body=_ODD_BODIES, customer_id=scored)
     with_copies("plan_replies", "reply_id")
 
     rows["plan_exports"] = [plan | {"rank_no": number} for number, plan in enumerate(rows["plan_exports"] * 50)]
@@ -135,7 +136,8 @@ def write_awkward_tables(source: str, target: Path) -> str:
     proba_texts = ["83.445%", "83.435%", "%5%0", " 7 % ", "0.12345", "1e-1%", "inf", "", None]
     scatter("warning_exports", 0.05, file_name=list_names)
     scatter("warning_exports", 0.3, customer_id=[stayer, None], proba_text=proba_texts, churn_reason=REASONS)
-    scatter("warning_exports", 0.3, risk_label=["HIGH", "high", "中高", "MEDIUM", None], monthly_charges=[2.675, 2.665, None])
+    scatter("warning_exports", 0.3, risk_label=["HIGH", "high", "中高", "MEDIUM", None])
+    scatter("warning_exports", 0.3, monthly_charges=[2.675, 2.665, None])
 
     arrival = rows["customer_files"][0]["received_at"]
     rows["customer_files"] += [

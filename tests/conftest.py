@@ -68,4 +68,4 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def out(spark, tmp_path) -> Folder:
-    return Folder(spark, str(tmp_path / "out"))
+    return Folder(spark, str(tmp_path / "out [1]"))

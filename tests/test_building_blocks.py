@@ -100,7 +100,8 @@ def test_a_saved_encoder_reproduces_the_feature_table(spark, awkward_data, out):
 
 def test_extra_columns_of_any_name_and_type(spark):
     schema = "customer_id string, `a.b c` string, flag boolean, amount float"
-    rows = small_table(spark, [("1", "D2", True, 1.0), ("2", "D10", None, float("nan")), ("3", None, False, 2.0)], schema)
+    values = [("1", "D2", True, 1.0), ("2", "D10", None, float("nan")), ("3", None, False, 2.0)]
+    rows = small_table(spark, values, schema)
     encoder = FeatureEncoder.fit(rows, rows.columns[1:])
     encoded = encoder.with_encoded(rows).select("customer_id", *encoder.as_columns())
     assert_same_rows(encoded.collect(), [("1", 1.0, 1.0, 1.0), ("2", 0.0, 0.0, 1.5), ("3", 0.0, 0.0, 2.0)])

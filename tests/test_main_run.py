@@ -84,7 +84,7 @@ def test_a_run_cannot_be_resumed_with_other_settings(spark, medium_data, finishe
         main_run.churn_run_end_to_end(spark, medium_data, str(finished[0]), replace(SMALL, plan_customers=3))
 
 
-def test_a_run_with_extra_features_and_a_text_service(spark, medium_data, tmp_path, out):
+def test_a_run_with_extra_features_and_a_text_service(medium_data, tmp_path, out):
     settings = RunSettings(
         TrainingSettings(models=("logistic",), folds=2),
         extra_numbers=("Batch-No",),
@@ -95,20 +95,39 @@ def test_a_run_with_extra_features_and_a_text_service(spark, medium_data, tmp_pa
     )
     inbox = write_files(tmp_path / "inbox", delivered_files(medium_data))
     # The service is made up: it repeats the prompt's first line.
-    main_run.run_on_files(spark, inbox, out.path, settings, service=lambda prompt: prompt.splitlines()[0])
+    main_run.ChurnRun(out, settings, service=lambda prompt: prompt.splitlines()[0]).on_paths(inbox)
     assert TrainedModel.load(out / "training" / "models" / "logistic").encoder.names[-2:] == ["Batch-No", "desk"]
     assert len(read_sheets(next(Path(out.path).glob("exports/warning_list_all_top5_*")))) == 5
     plans = (out / "plans").read_table().collect()
-    assert [(plan.risk_level, plan.plan_text) for plan in plans] == [("MEDIUM", f"客户ID: {p.customer_id}") for p in plans]
-    assert len(plans) == 3
+    assert [plan.risk_level for plan in plans] == ["MEDIUM"] * 3
+    assert all(plan.plan_text == f"客户ID: {plan.customer_id}" for plan in plans)
+
+
+def test_a_run_on_a_file_without_ids_and_with_numeric_labels(tmp_path, out):
+    lines = ["tenure,Churn", *(f"{number},{int(number < 30)}" for number in range(100))]
+    inbox = write_files(tmp_path / "inbox", {"a.csv": "\n".join(lines).encode()})
+    settings = RunSettings(TrainingSettings(models=("logistic",), folds=2), default_ids=True, lenient_labels=True)
+    rows = main_run.ChurnRun(out, settings).on_paths([f"{inbox}/a.csv"]).collect()
+    assert len(rows) == 20 and pairwise_auc(rows) == 1
+    assert all(row.label == (row.customer_id < "CUST-TEST-00030") for row in rows)
+
+
+@pytest.mark.parametrize(
+    "values",
+    [{"training": {"models": ["tree"]}}, {"training": {"fold": 3}}, {"limits": {"high": 0.1}}, {"plan_customers": 0}],
+)
+def test_wrong_settings_are_refused_before_any_work(values):
+    with pytest.raises(ValueError):
+        RunSettings.from_dict(values)
 
 
 def test_the_commands(spark, small_data, tmp_path, capsys):
     inbox, run = write_files(tmp_path / "inbox", delivered_files(small_data)), tmp_path / "run"
-    settings = tmp_path / "settings.json"
+    stored, settings = f"{small_data}/subscribers.parquet", tmp_path / "settings.json"
     settings.write_text(json.dumps({"training": {"models": ["logistic"], "folds": 2}, "limits": {"high": 0.9}}))
     commands = {
         "logistic": ["run", inbox, "--output", run, "--settings", settings],
+        "rank_no": ["run", stored, "--source", "parquet", "--output", tmp_path / "rerun", "--settings", settings],
         "": ["feeds", run / "exports", "--output", tmp_path / "feeds"],
         "records loaded\n": ["load", inbox, "--output", tmp_path / "loaded"],
         "records loaded so far": ["watch", inbox, "--output", tmp_path / "watched"],

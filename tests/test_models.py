@@ -13,7 +13,7 @@ from holdfast.functions.literals import small_table
 from holdfast.models.candidates import TrainedModel, candidate
 from holdfast.models.dataset import Dataset
 from holdfast.models.forest import Pruning, node_table, with_forest_proba
-from holdfast.plans import scoring, sql, streams, training
+from holdfast.plans import inputs, scoring, sql, streams, training
 from holdfast.schema import FEATURES
 from holdfast.settings import TrainingSettings
 from holdfast.sources.tables import read_table
@@ -45,7 +45,7 @@ def test_a_model_predicts_held_out_churn_and_scores_alike_when_loaded(spark, med
     rows = getattr(training, f"train_{name}")(spark, medium_data, out.path, SMALL).collect()
     assert pairwise_auc(of_test_part(rows)) > 0.72
     assert all(0 <= row.churn_proba <= 1 and row.predicted == (row.churn_proba > 0.5) for row in rows)
-    rescored = TrainedModel.load(out / name).score(read_table(spark, medium_data, "subscribers"))
+    rescored = scoring.rescore_with_saved_forest(spark, medium_data, model_dir=(out / name).path)
     expected = [(row.customer_id, row.churn_proba) for row in rows]
     assert_same_rows(rescored.select("customer_id", "churn_proba").collect(), expected)
 
@@ -92,13 +92,14 @@ def test_nobody_is_at_risk_if_nobody_ever_left(data, name):
 
 
 def test_selection_measures_all_candidates_on_the_same_customers(spark, medium_data, out):
-    metrics = {row.model_name: row for row in training.train_and_select_model(spark, medium_data, out.path, SMALL).collect()}
+    rows = training.train_and_select_model(spark, medium_data, out.path, SMALL).collect()
+    metrics, n_customers = {row.model_name: row for row in rows}, len(stored_rows(medium_data, "subscribers"))
     assert sorted(metrics) == (out / "models").names() == sorted(SMALL.models)
     for name, row in metrics.items():
         scores = of_test_part((out / "models" / name / "held_out_scores").read_table().collect())
         assert row.auc == pytest.approx(pairwise_auc(scores)) and row.auc > 0.72
         assert row.tp == sum(score.label == 1 and score.churn_proba > 0.5 for score in scores)
-        assert row.tp + row.fp + row.fn + row.tn == pytest.approx(0.2 * len(stored_rows(medium_data, "subscribers")), abs=1)
+        assert row.tp + row.fp + row.fn + row.tn == pytest.approx(0.2 * n_customers, abs=1)
     best = max(SMALL.models, key=lambda name: metrics[name].auc)
     assert [name for name, row in metrics.items() if row.is_best] == [best]
     assert [row["model_name"] for row in read_sheets(Path(out.path, "feature_importance.csv"))] == [best] * 19
@@ -113,7 +114,7 @@ def test_the_choice_can_rest_on_the_validation_part(spark, small_data, out):
 
 
 def test_each_training_customer_is_held_out_in_one_fold(spark, medium_data, data, out):
-    results = sorted(training.cross_validate_models(spark, medium_data, out.path, SMALL).collect(), key=lambda row: row.rank_no)
+    results = training.cross_validate_models(spark, medium_data, out.path, SMALL).orderBy("rank_no").collect()
     assert [row.cv_auc_mean for row in results] == sorted((row.cv_auc_mean for row in results), reverse=True)
     train = sorted(row.customer_id for row in data.part("train").collect())
     for row in results:
@@ -212,4 +213,4 @@ def test_a_trained_model_answers_requests_in_batch_and_stream(spark, awkward_dat
 
 def test_scoring_fails_if_the_table_lacks_a_feature(spark, small_data):
     with pytest.raises(ValueError, match="lacks feature columns of the model: contract"):
-        scoring.table_model(spark, small_data).score(read_table(spark, small_data, "subscribers").drop("contract"))
+        inputs.table_model(spark, small_data).score(read_table(spark, small_data, "subscribers").drop("contract"))

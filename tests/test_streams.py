@@ -26,11 +26,13 @@ SOURCES = {
 }
 
 
-@pytest.mark.parametrize("job", SOURCES, ids=lambda job: job.__name__)
-def test_late_rows_and_a_crash_change_nothing(spark, awkward_data, tmp_path, out, monkeypatch, job):
-    data_dir = write_files(
-        tmp_path / "data", {f"{name}.parquet": Path(awkward_data, f"{name}.parquet").read_bytes() for name in FIXED_TABLES}
-    )
+@pytest.mark.parametrize(
+    ("job", "remember_ids"), [*((job, None) for job in SOURCES), (streams.stream_daily_risk_summary, "1 hour")]
+)
+def test_late_rows_and_a_crash_change_nothing(spark, awkward_data, tmp_path, out, monkeypatch, job, remember_ids):
+    fixed = [Path(awkward_data, f"{name}.parquet") for name in FIXED_TABLES]
+    data_dir = write_files(tmp_path / "data", {path.name: path.read_bytes() for path in fixed})
+    settings = StreamSettings(files_per_batch=1, compact_every=3, remember_ids=remember_ids)
     table, inbox = pq.read_table(f"{awkward_data}/{SOURCES[job]}.parquet"), Path(data_dir, f"{SOURCES[job]}.parquet")
     order = random.Random(3).sample(range(len(table)), len(table))
     inbox.mkdir()
@@ -38,7 +40,7 @@ def test_late_rows_and_a_crash_change_nothing(spark, awkward_data, tmp_path, out
     def run_after_arrival(*numbers):
         for number in numbers:
             pq.write_table(table.take(order[number::5]), inbox / f"{number}.parquet")
-        return job(spark, data_dir, out.path, stream=StreamSettings(files_per_batch=1, compact_every=3))
+        return job(spark, data_dir, out.path, stream=settings)
 
     def write_then_crash(self, rows, batch_id, write=AppendTable.write):
         write(self, rows, batch_id)
