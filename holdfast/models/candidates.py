@@ -29,9 +29,7 @@ from holdfast.wording import DISPLAY_NAMES
 
 CHARTED_FEATURES = 15
 
-# Training rows fill partitions of a model's least size until there are this many, then ones of the largest size.
-_FEW_PARTITIONS = 64
-_MOST_PARTITION_ROWS = 1_000_000
+_MOST_PARTITION_ROWS = 2_000_000
 
 # Declaring both classes saves a forest one pass, and keeps it binary if only one class occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -41,14 +39,14 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 class Candidate:
     """A model to train.
 
-    With `balanced`, both labels weigh the same in total. `least_partition_rows` is the number of rows
-    that repay starting a task: few for a forest, which works on all its trees in each pass.
+    With `balanced`, both labels weigh the same in total. `rows_for_one_task` is the number of rows
+    up to which a second task doesn't pay: few for a forest, which works on all its trees in each pass.
     """
 
     name: str
     estimator: Callable[..., Estimator]
     balanced: bool
-    least_partition_rows: int = 15_000
+    rows_for_one_task: int = 7_000
 
     def fit(self, examples: DataFrame, encoder: FeatureEncoder, **overrides: object) -> TrainedModel:
         labels = label_balance(examples).collect()
@@ -76,8 +74,8 @@ class Candidate:
         Trees draw their samples by partition and position. This way a rerun draws the same samples on
         any cluster and from any file layout, and so does a task that is repeated.
         """
-        few = min(math.ceil(n_rows / self.least_partition_rows), _FEW_PARTITIONS)
-        partitions = max(few, math.ceil(n_rows / _MOST_PARTITION_ROWS))
+        # Every pass costs a fixed amount per partition, so their number and their size grow together.
+        partitions = math.ceil(max(math.sqrt(n_rows / self.rows_for_one_task), n_rows / _MOST_PARTITION_ROWS))
         return examples.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
 
 
@@ -96,7 +94,7 @@ def candidate(name: str, settings: TrainingSettings = TrainingSettings()) -> Can
     )
     known = {
         "logistic": (logistic, True),
-        "forest": (forest, True, 4_000),
+        "forest": (forest, True, 1_100),
         "boosting": (partial(boosting, maxDepth=settings.boosting_depth), False),
         "boosting_deep": (partial(boosting, maxDepth=settings.deep_boosting_depth), False),
         "boosting_deep_balanced": (partial(boosting, maxDepth=settings.deep_boosting_depth), True),

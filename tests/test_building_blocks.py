@@ -38,6 +38,14 @@ def test_rank_equals_a_window_and_spreads_ties(skewed):
     assert largest_partition(ranked) < 1500
 
 
+def test_ranks_outlive_the_loss_of_all_shuffle_files(spark, skewed):
+    ranked = with_rank(skewed.withColumn("draw", F.expr("reflect('java.lang.Math', 'random')")), ["draw", "id"])
+    before = ranked.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(ranked.select("*").collect(), before)
+
+
 def test_group_rank_equals_a_window(skewed):
     expected = skewed.withColumn("n", F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("id")))).collect()
     for largest_group in (None, 3000):
