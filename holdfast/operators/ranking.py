@@ -7,7 +7,6 @@ slices of similar size, each slice counts for itself, and only the slices' total
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,11 +23,12 @@ Order = Sequence[Column | str]
 def with_rank(rows: DataFrame, order: Order, name: str = "rank_no") -> DataFrame:
     """Number all rows from 1 without gaps. `order` must tell any two rows apart."""
     sliced = _sliced(rows, order)
-    spans = sliced.groupBy("_slice").agg(F.count("*"), F.min("_serial")).collect()
-    spans.sort()
-    shifts = [0] * (spans[-1][0] + 1 if spans else 0)
-    for (number, _, first_serial), first_rank in zip(spans, accumulate((span[1] for span in spans), initial=1)):
-        shifts[number] = first_rank - first_serial
+    spans = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min("_serial")).collect())
+    # Per slice, what turns a serial into a rank. Empty slices have no span.
+    shifts, next_rank = [], 1
+    for number, n_rows, first_serial in spans:
+        shifts += [None] * (number - len(shifts)) + [next_rank - first_serial]
+        next_rank += n_rows
     rank = F.col("_serial") + F.get(constant(shifts, "array<bigint>"), "_slice")
     return sliced.withColumn(name, rank).drop("_slice", "_serial")
 

@@ -76,7 +76,9 @@ def riskiest_of_levels(
 
 def with_details(graded_scores: DataFrame, customers: DataFrame) -> DataFrame:
     """Attach each customer's `DETAILS`, with a reason by rule where staff recorded none."""
-    return with_reason(graded_scores.join(customers.select("customer_id", *DETAILS), "customer_id", "left"))
+    absent = {name: F.lit(None).cast("string") for name in OPTIONAL_HEADINGS if name not in customers.columns}
+    details = customers.withColumns(absent).select("customer_id", *DETAILS)
+    return with_reason(graded_scores.join(details, "customer_id", "left"))
 
 
 def with_reason(detailed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import small_table, sql_text
@@ -68,9 +68,18 @@ def _split_name(part: Column) -> Column:
 def _stratified_part(labelled: DataFrame, limits: Sequence[Fraction], lot: str) -> Column:
     """The number of `limits` a customer lies behind, when each label is lined up by lot.
 
-    Nobody is ranked. Counting the buckets shows in which of them a limit falls, and only those are
-    sorted to find the first customer behind it. The part is then a comparison with these few.
+    Nobody is ranked: each customer is compared with the first one behind each limit.
     """
+    behind = [
+        f"""int(label = {first.label} AND ({lot} > {first.lot}L
+                OR {lot} = {first.lot}L AND customer_id >= {sql_text(first.customer_id)}))"""
+        for first in _first_behind(labelled, limits, lot)
+    ]
+    return F.expr(" + ".join(["0", *behind]))
+
+
+def _first_behind(labelled: DataFrame, limits: Sequence[Fraction], lot: str) -> list[Row]:
+    """Per label and limit, the first customer behind it. Only the buckets in which limits fall are sorted."""
     # Lots are uniform, so their leading bits cut n customers into about √n buckets of √n each.
     bits = labelled.count().bit_length() // 2 + 1
     drawn = labelled.selectExpr("label", "customer_id", f"{lot} AS lot", f"shiftright({lot}, {64 - bits}) AS bucket")
@@ -87,18 +96,12 @@ def _stratified_part(labelled: DataFrame, limits: Sequence[Fraction], lot: str)
     wanted = cuts.collect()
 
     in_bucket = Window.partitionBy("label", "bucket").orderBy("lot", "customer_id")
-    firsts = (
+    return (
         drawn.where(F.col("bucket").isin([cut.bucket for cut in wanted]))
         .withColumn("place", F.row_number().over(in_bucket))
         .join(small_table(labelled.sparkSession, wanted, cuts.schema), cuts.columns)
         .collect()
     )
-    behind = [
-        f"""int(label = {first.label} AND ({lot} > {first.lot}L
-                OR {lot} = {first.lot}L AND customer_id >= {sql_text(first.customer_id)}))"""
-        for first in firsts
-    ]
-    return F.expr(" + ".join(["0", *behind]))
 
 
 def _rounded_share(total: str, share: Fraction) -> str:

@@ -10,13 +10,13 @@ from holdfast.functions.risk import risk_level
 from holdfast.operators import estimates, report, summaries
 from holdfast.plans.inputs import graded_scores, stored_policies
 from holdfast.settings import RiskLimits
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import read_table, spread
 from holdfast.storage import Folder
 
 
 def full_report(spark: SparkSession, data_dir: str, limits: RiskLimits, report_time: datetime) -> DataFrame:
     """The warning report with all its columns."""
-    ranked = report.ranked(read_table(spark, data_dir, "risk_scores"), limits)
+    ranked = spread(report.ranked(read_table(spark, data_dir, "risk_scores"), limits), "customer_id")
     return report.warning_report(ranked, _customers(spark, data_dir), stored_policies(spark, data_dir), report_time)
 
 
@@ -63,7 +63,8 @@ def composite_risk(spark: SparkSession, data_dir: str, limits: RiskLimits = Risk
 
 def composite_level_shift(spark: SparkSession, data_dir: str, limits: RiskLimits = RiskLimits()) -> DataFrame:
     """Show how many customers would change level if the report were graded by composite score."""
-    return summaries.composite_shift(graded_scores(spark, data_dir, limits), _customers(spark, data_dir), limits)
+    graded = spread(graded_scores(spark, data_dir, limits), "customer_id")
+    return summaries.composite_shift(graded, _customers(spark, data_dir), limits)
 
 
 def risk_summary(spark: SparkSession, data_dir: str, limits: RiskLimits = RiskLimits()) -> DataFrame:
@@ -88,7 +89,8 @@ def revenue_at_risk_by_region(spark: SparkSession, data_dir: str, limits: RiskLi
 
 def reason_frequency(spark: SparkSession, data_dir: str, limits: RiskLimits = RiskLimits()) -> DataFrame:
     """Count which of the report's reasons occur most in each risk level."""
-    return summaries.reason_frequency(graded_scores(spark, data_dir, limits), _customers(spark, data_dir))
+    graded = spread(graded_scores(spark, data_dir, limits), "customer_id")
+    return summaries.reason_frequency(graded, _customers(spark, data_dir))
 
 
 def city_call_lists(

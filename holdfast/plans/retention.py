@@ -22,7 +22,8 @@ from holdfast.wording import DEFAULT_POLICIES, Policies
 
 def rule_retention_plans(spark: SparkSession, data_dir: str, limits: RiskLimits = RiskLimits()) -> DataFrame:
     """Write a personal retention plan by rule for every scored customer."""
-    detailed = report.with_details(graded_scores(spark, data_dir, limits), read_table(spark, data_dir, "subscribers"))
+    graded = spread(graded_scores(spark, data_dir, limits), "customer_id")
+    detailed = report.with_details(graded, read_table(spark, data_dir, "subscribers"))
     plans = retention.with_rule_plan(detailed, stored_policies(spark, data_dir))
     return plans.select("customer_id", "risk_level", "reasons", "masked_phone", "measures", "strategies", "plan_text")
 
@@ -45,6 +46,7 @@ def generate_plans_by_service(
     same `out_dir` after a stop doesn't pay for them again.
     """
     policies, out = stored_policies(spark, data_dir), Folder.output(spark, out_dir, "service-plans")
+    out.start_or_resume(limits)
 
     def ask() -> DataFrame:
         prompted = _prompted(spark, data_dir, policies, limits)
@@ -70,7 +72,7 @@ def retention_plan_batch(
 ) -> DataFrame:
     """Export a plan for the riskiest customers of a level: the service's newest answer, or else the rule plan."""
     policies, now = stored_policies(spark, data_dir), datetime.now()
-    targets = report.riskiest_of_levels(read_table(spark, data_dir, "risk_scores"), [level], count, limits)
+    targets = checkpoint(report.riskiest_of_levels(read_table(spark, data_dir, "risk_scores"), [level], count, limits))
 
     def of_targets(name: str) -> DataFrame:
         """Narrowing a large table first lets Spark broadcast the few targets, which an outer join can't."""
@@ -109,6 +111,6 @@ def _prompted(spark: SparkSession, data_dir: str, policies: Policies, limits: Ri
     """The high-risk subscribers, each with their prompt."""
     model = table_model(spark, data_dir)
     scores = read_table(spark, data_dir, "risk_scores").where(F.col("churn_proba") >= limits.high)
-    customers = read_table(spark, data_dir, "subscribers").join(scores, "customer_id")
+    customers = spread(read_table(spark, data_dir, "subscribers"), "customer_id").join(scores, "customer_id")
     described = model.describe(customers.withColumn("risk_level", risk_level(limits=limits)))
     return retention.with_prompt(described, model.display_names, policies)

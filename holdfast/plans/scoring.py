@@ -119,7 +119,8 @@ def attribution_by_zeroing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each scored customer's main risk factors in words, with a summary sentence."""
-    scored = read_table(spark, data_dir, "subscribers").join(read_table(spark, data_dir, "risk_scores"), "customer_id")
+    customers = spread(read_table(spark, data_dir, "subscribers"), "customer_id")
+    scored = customers.join(read_table(spark, data_dir, "risk_scores"), "customer_id")
     return table_model(spark, data_dir).describe(scored).select("customer_id", "descriptions", "analysis_text")
 
 

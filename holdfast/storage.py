@@ -11,7 +11,8 @@ import os
 import re
 from collections.abc import Callable
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +85,18 @@ class Folder:
         """Like `create`, but leave an output alone that an earlier attempt has finished."""
         return self if self.exists() else self.create(write)
 
+    def start_or_resume(self, settings: object) -> datetime:
+        """Record when a job started here and with which settings, and return that time.
+
+        A job that resumes keeps the time, and is refused if its settings have changed.
+        """
+        current = json.loads(json.dumps(asdict(settings)))
+        record = {"started_at": datetime.now().isoformat(timespec="seconds"), "settings": current}
+        recorded = (self / "about").ensure(lambda draft: draft.write_json("run.json", record)).read_json("run.json")
+        if recorded["settings"] != current:
+            raise ValueError(f"{self.path} holds a run with other settings; choose another output folder")
+        return datetime.fromisoformat(recorded["started_at"])
+
     def read_table(self, schema: StructType | None = None) -> DataFrame:
         return self.spark.read.load(self.pattern, "parquet", schema)
 

@@ -5,11 +5,13 @@ from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from holdfast import cli
 from holdfast.models.candidates import Candidate, TrainedModel
 from holdfast.plans import main_run
+from holdfast.schema import STANDARD_HEADINGS
 from holdfast.settings import RunSettings, TrainingSettings
 from tests.brute_force import CsvFile, half_even, level_of, pairwise_auc
 from tests.support import assert_same_rows, read_sheets, stored_rows, write_files
@@ -123,7 +125,8 @@ def test_wrong_settings_are_refused_before_any_work(values):
 
 def test_the_commands(spark, small_data, tmp_path, capsys):
     inbox, run = write_files(tmp_path / "inbox", delivered_files(small_data)), tmp_path / "run"
-    stored, settings = f"{small_data}/subscribers.parquet", tmp_path / "settings.json"
+    stored, settings = tmp_path / "without_contacts.parquet", tmp_path / "settings.json"
+    pq.write_table(pq.read_table(f"{small_data}/subscribers.parquet", columns=list(STANDARD_HEADINGS)), stored)
     settings.write_text(json.dumps({"training": {"models": ["logistic"], "folds": 2}, "limits": {"high": 0.9}}))
     commands = {
         "logistic": ["run", inbox, "--output", run, "--settings", settings],

@@ -111,6 +111,8 @@ def test_the_choice_can_rest_on_the_validation_part(spark, small_data, out):
     chosen = training.train_and_select_model(spark, small_data, out.path, settings).where("is_best").first()
     on_val = (out / "metrics").read_table().where("split_name = 'val'").orderBy(F.desc("auc")).first()
     assert chosen.model_name == on_val.model_name
+    with pytest.raises(ValueError, match="other settings"):
+        training.train_and_select_model(spark, small_data, out.path, SMALL)
 
 
 def test_each_training_customer_is_held_out_in_one_fold(spark, medium_data, data, out):

@@ -11,6 +11,7 @@ from holdfast.plans import streams
 from holdfast.settings import StreamSettings
 from holdfast.storage import Folder
 from holdfast.streaming.deliveries import watch_folder
+from holdfast.streaming.runner import RunningStream, read_stream, start, without_copies
 from holdfast.streaming.tables import AppendTable
 from tests.awkward import FIXED_TABLES
 from tests.support import assert_same_rows, stored_rows, write_files
@@ -54,6 +55,16 @@ def test_late_rows_and_a_crash_change_nothing(spark, awkward_data, tmp_path, out
     assert spark.streams.active == []
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, out):
+    inbox = out / "inbox"
+    inbox.write_table(spark.range(0, 9000, 1, 3).selectExpr("if(id % 3 = 0, -1, id) AS id"))
+    rows = without_copies(read_stream(spark, inbox.path, "id bigint", StreamSettings()), "id", StreamSettings())
+    table = AppendTable(out / "table", rows.schema)
+    query = start(rows, table.write, table.folder, StreamSettings())
+    assert RunningStream(table, (query,)).result().count() == 6001
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 3
+
+
 def test_incomplete_requests_are_quarantined_once(spark, awkward_data, out):
     streams.stream_customer_warnings(spark, awkward_data, out.path)
     missing = {
@@ -71,7 +82,7 @@ def test_a_watched_folder_loads_each_file_once(spark, tmp_path, out):
         {},
     ]
     for files in arrivals:
-        records = watch_folder(Folder(spark, write_files(tmp_path / "inbox", files)), out).result()
+        records = watch_folder(Folder(spark, write_files(tmp_path / "inbox [1]", files)), out).result()
     expected = [("b 1%", 1, "A"), ("b 1%", 2, "B"), ("a", 1, "云")]
     assert_same_rows(records.select("source_name", "record_no", "customer_id").collect(), expected)
     skipped = (out / "files").read_table().where("status != 'loaded'").select("file_path", "status")
