@@ -54,7 +54,9 @@ def mark_contamination(
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == number)
         # Stored between passes, so that no task holds the tables of more than one.
         rows = _search(checkpoint(rows) if number else rows, _Windows(share.toArrow(), window_words))
-    rows = rows.withColumns({"item_ids": F.array_sort(F.array_distinct("item_ids")), "contaminated": F.col("n_hit") > 0})
+    rows = rows.withColumns(
+        {"item_ids": F.array_sort(F.array_distinct("item_ids")), "contaminated": F.col("n_hit") > 0}
+    )
     return restore(rows, docs, [*findings, "contaminated"])
 
 

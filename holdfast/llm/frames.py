@@ -109,5 +109,7 @@ def join_group_totals(
         F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts"), *(total.alias(name) for name, total in totals.items())
     )
     present = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.getbit("_salts", salt) == 1)
-    groups = (groups if having is None else groups.where(having)).select(*keys, F.explode(present).alias("_salt"), *totals)
+    if having is not None:
+        groups = groups.where(having)
+    groups = groups.select(*keys, F.explode(present).alias("_salt"), *totals)
     return salted.join(groups, [*keys, "_salt"], how).drop("_salt")

@@ -57,7 +57,8 @@ def document_token_counts(spark: SparkSession, data_dir: str, model_path: str |
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = packing.cut_documents(read_table(spark, data_dir, "documents"), tokenizer_path)
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the pages as ZIP-packaged WARC files, and list what reading the archives back finds."""
-    packages = web_archives.write_packages(read_table(spark, data_dir, "pages"), Folder.output(spark, out_dir, "archives"))
+    folder = Folder.output(spark, out_dir, "archives")
+    packages = web_archives.write_packages(read_table(spark, data_dir, "pages"), folder)
     records = web_archives.read_records(web_archives.read_index(packages))
     damaged = F.raise_error(F.concat_ws(": ", "package", "error"))
     record_type = F.when(F.col("error").isNull(), F.col("record_type")).otherwise(damaged).alias("record_type")

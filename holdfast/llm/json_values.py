@@ -85,7 +85,9 @@ def _broken_keywords(value: object, schema: dict) -> Iterator[str]:
     if "anyOf" in schema and all(any(violations(value, option)) for option in schema["anyOf"]):
         yield "anyOf"
     if is_number:
-        yield from (keyword for keyword, holds in _BOUNDS.items() if keyword in schema and not holds(value, schema[keyword]))
+        yield from (
+            keyword for keyword, holds in _BOUNDS.items() if keyword in schema and not holds(value, schema[keyword])
+        )
     for keyword, holds in zip(_SIZES.get(kind, ()), (operator.ge, operator.le)):
         if keyword in schema and not holds(len(value), schema[keyword]):
             yield keyword

@@ -144,4 +144,5 @@ def _popcounts(bits: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many of the `bits` are set between each two offsets."""
     packed = np.append(np.packbits(bits, bitorder="little"), np.uint8(0))
     whole, rest = np.divmod(offsets, 8)
-    return np.diff(arrays.offsets_of(np.bitwise_count(packed))[whole] + np.bitwise_count(packed[whole] & ((1 << rest) - 1)))
+    in_whole_bytes = arrays.offsets_of(np.bitwise_count(packed))[whole]
+    return np.diff(in_whole_bytes + np.bitwise_count(packed[whole] & ((1 << rest) - 1)))

@@ -36,7 +36,12 @@ _GRANTED = "(?:licen[cs]ed|released|distributed|published|available|provided)"
 # Per label: priority, keyword, pattern.
 _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
     None: [
-        (DENIAL, "under", f"(?:not|never|no longer) {_GRANTED} under (?:the |an? )?(?:gnu )?(?:[al]?gpl(?: ?v?[23])?|mit|bsd)(?: {_LICENSE})?"),
+        (
+            DENIAL,
+            "under",
+            f"(?:not|never|no longer) {_GRANTED} under (?:the |an? )?"
+            f"(?:gnu )?(?:[al]?gpl(?: ?v?[23])?|mit|bsd)(?: {_LICENSE})?",
+        ),
         (DENIAL, "domain", "not (?:yet )?in the public domain"),
         (DENIAL, "domain", "public domain name(?:s| system)?"),
         (DENIAL, "compatible", "[al]?gpl(?: ?v?[23])? compatible|compatible with the (?:gnu )?[al]?gpl"),
@@ -45,7 +50,11 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
     # Permissive software licenses
     "mit": [
         (TAG, "spdx", f"{_SPDX} mit"),
-        (WORDING, "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+        (
+            WORDING,
+            "hereby",
+            "permission is hereby granted free of charge to any person obtaining a copy of this software",
+        ),
         (WORDING, "portions", "this permission notice shall be included in all copies or substantial portions"),
         (NAME, "under", f"under (?:the terms of )?(?:the |an? )?mit (?:style )?{_LICENSE}"),
         (NAME, "expat", f"(?:mit )?expat {_LICENSE}"),
@@ -76,7 +85,12 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
     ],
     "bsd-3-clause": [
         (TAG, "spdx", f"{_SPDX} bsd 3 clause"),
-        (WORDING, "endorse", r"(?:redistribution and use in source and binary forms (?:\S+ ){1,120}?)?neither the name of (?:\S+ ){1,20}?may be used to endorse or promote"),
+        (
+            WORDING,
+            "endorse",
+            r"(?:redistribution and use in source and binary forms (?:\S+ ){1,120}?)?"
+            r"neither the name of (?:\S+ ){1,20}?may be used to endorse or promote",
+        ),
         (NAME, "bsd", f"(?:bsd (?:3|three) clause|(?:3|three) clause bsd)(?: {_LICENSE})?"),
         (NAME, "bsd", f"(?:new|modified|revised) bsd {_LICENSE}"),
     ],
@@ -92,7 +106,11 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
     ],
     "isc": [
         (TAG, "spdx", f"{_SPDX} isc"),
-        (WORDING, "fee", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee"),
+        (
+            WORDING,
+            "fee",
+            "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+        ),
         (NAME, "isc", f"isc {_LICENSE}"),
     ],
     "zlib": [
@@ -104,7 +122,10 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
     "php-3": [(NAME, "php", f"php {_LICENSE} {_V}3|version 3 01? of the php {_LICENSE}")],
     "ruby": [(NAME, "ruby", f"ruby (?:s )?{_LICENSE}|under the same terms as ruby")],
     "postgresql": [(NAME, "postgresql", f"postgresql {_LICENSE}")],
-    "openssl": [(NAME, "openssl", f"openssl {_LICENSE}"), (WORDING, "openssl", "software developed by the openssl project")],
+    "openssl": [
+        (NAME, "openssl", f"openssl {_LICENSE}"),
+        (WORDING, "openssl", "software developed by the openssl project"),
+    ],
     "curl": [(NAME, "curl", f"curl {_LICENSE}")],
     "ncsa": [(NAME, "ncsa", f"ncsa open source {_LICENSE}")],
     "upl-1": [(NAME, "permissive", f"universal permissive {_LICENSE}")],
@@ -117,7 +138,10 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
     "zpl-2.1": [(NAME, "zope", f"zope public {_LICENSE}")],
     "ms-pl": [(NAME, "microsoft", f"microsoft public {_LICENSE}")],
     "artistic-2": [(NAME, "artistic", f"artistic {_LICENSE} {_V}2(?: 0)?")],
-    "artistic": [(FAMILY, "artistic", f"(?:under the|perl) artistic {_LICENSE}"), (SHORT, "perl", "under the same terms as perl")],
+    "artistic": [
+        (FAMILY, "artistic", f"(?:under the|perl) artistic {_LICENSE}"),
+        (SHORT, "perl", "under the same terms as perl"),
+    ],
     "beerware": [(NAME, "beerware", f"beerware {_LICENSE}"), (WORDING, "beer", "you can buy me a beer in return")],
     "wtfpl": [(SHORT, "wtfpl", "wtfpl")],
     "json": [(WORDING, "evil", "the software shall be used for good not evil")],
@@ -177,11 +201,17 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
     "mpl-1.1": [(NAME, "mozilla", f"mozilla public {_LICENSE} {_V}1 1"), (SHORT, "mpl", f"mpl {_V}1 1")],
     "mpl": [(FAMILY, "mozilla", f"mozilla public {_LICENSE}")],
     "epl-2": [(NAME, "eclipse", f"eclipse public {_LICENSE} {_V}2(?: 0)?"), (SHORT, "epl", f"epl {_V}2 0")],
-    "epl-1": [(NAME, "eclipse", f"eclipse public {_LICENSE} {_V}1(?: 0)?"), (LINK, "eclipse", "eclipse org legal epl v10")],
+    "epl-1": [
+        (NAME, "eclipse", f"eclipse public {_LICENSE} {_V}1(?: 0)?"),
+        (LINK, "eclipse", "eclipse org legal epl v10"),
+    ],
     "epl": [(FAMILY, "eclipse", f"eclipse public {_LICENSE}")],
     "cpl-1": [(NAME, "common", f"common public {_LICENSE}")],
     "cpal-1": [(NAME, "attribution", f"common public attribution {_LICENSE}")],
-    "cddl": [(NAME, "distribution", f"common development and distribution {_LICENSE}"), (SHORT, "cddl", f"cddl {_V}1 [01]")],
+    "cddl": [
+        (NAME, "distribution", f"common development and distribution {_LICENSE}"),
+        (SHORT, "cddl", f"cddl {_V}1 [01]"),
+    ],
     "eupl": [(NAME, "european", f"european union public {_LICENSE}"), (SHORT, "eupl", f"eupl(?: {_V}1 [012])?")],
     "cecill": [(SHORT, "cecill", f"(?:licence )?cecill(?: [bc]| {_V}2(?: 1)?)?")],
     "osl-3": [(NAME, "software", f"open software {_LICENSE}"), (SHORT, "osl", f"osl {_V}3 0")],
@@ -198,7 +228,10 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
     "commons-clause": [(NAME, "commons", f"commons clause(?: {_LICENSE} condition)?")],
     "polyform": [(NAME, "polyform", "polyform (?:noncommercial|small business|shield|strict|perimeter|free trial)")],
     "hippocratic": [(NAME, "hippocratic", f"hippocratic {_LICENSE}")],
-    "openrail": [(NAME, "openrail", "(?:creativeml |bigscience |bigcode )?openrail(?: m)?"), (NAME, "responsible", f"responsible ai {_LICENSE}")],
+    "openrail": [
+        (NAME, "openrail", "(?:creativeml |bigscience |bigcode )?openrail(?: m)?"),
+        (NAME, "responsible", f"responsible ai {_LICENSE}"),
+    ],
     # Creative Commons
     "cc-by": [
         (NAME, "commons", _CC),
@@ -256,7 +289,10 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
     "fal": [(NAME, "art", f"free art {_LICENSE}|licence art libre")],
     "odbl-1": [(NAME, "database", f"open database {_LICENSE}"), (SHORT, "odbl", "odbl")],
     "odc-by-1": [(NAME, "commons", f"open data commons attribution {_LICENSE}"), (SHORT, "odc", "odc by")],
-    "pddl-1": [(NAME, "dedication", f"public domain dedication (?:and )?{_LICENSE}"), (LINK, "pddl", "opendatacommons org licenses pddl")],
+    "pddl-1": [
+        (NAME, "dedication", f"public domain dedication (?:and )?{_LICENSE}"),
+        (LINK, "pddl", "opendatacommons org licenses pddl"),
+    ],
     "cdla-permissive": [(NAME, "permissive", f"(?:cdla|community data {_LICENSE} agreement) permissive")],
     "cdla-sharing": [(NAME, "sharing", f"(?:cdla|community data {_LICENSE} agreement) sharing")],
     "ogl": [(NAME, "government", f"open government {_LICENSE}")],
@@ -288,17 +324,30 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
     ],
     "proprietary": [
         (WORDING, "reproduced", r"no part of this (?:\S+ ){1,3}may be reproduced"),
-        (WORDING, "prohibited", r"unauthori[sz]ed (?:copying|reproduction|use|distribution) (?:\S+ ){0,10}?is (?:strictly )?prohibited"),
+        (
+            WORDING,
+            "prohibited",
+            r"unauthori[sz]ed (?:copying|reproduction|use|distribution) (?:\S+ ){0,10}?is (?:strictly )?prohibited",
+        ),
         (WORDING, "rewritten", "may not be published broadcast rewritten or redistributed"),
         (SHORT, "confidential", "proprietary and confidential|confidential and proprietary"),
         (FAMILY, "agreement", f"end user {_LICENSE} agreement"),
     ],
     "non-commercial": [
-        (FAMILY, "commercial", "for (?:personal (?:and )?)?non commercial (?:use|purposes) only|not for commercial use"),
+        (
+            FAMILY,
+            "commercial",
+            "for (?:personal (?:and )?)?non commercial (?:use|purposes) only|not for commercial use",
+        ),
         (FAMILY, "research", "for (?:academic )?research (?:use|purposes) only"),
     ],
     "no-training": [
-        (WORDING, "train", r"(?:may|must|shall) not be used to train (?:\S+ ){0,3}?(?:ai|artificial intelligence|machine learning|language models?)"),
+        (
+            WORDING,
+            "train",
+            r"(?:may|must|shall) not be used to train (?:\S+ ){0,3}?"
+            r"(?:ai|artificial intelligence|machine learning|language models?)",
+        ),
         (WORDING, "mining", r"text and data mining (?:\S+ ){0,6}?(?:reserved|prohibited)"),
     ],
     "copyright": [

@@ -33,7 +33,9 @@ _REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 512
 
 
-def cut_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 4096, end_id: int = 2) -> DataFrame:
+def cut_documents(
+    docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 4096, end_id: int = 2
+) -> DataFrame:
     """Each document's token ids, followed by `end_id`, in pieces of at most `capacity`.
 
     Returns `doc_id`, `start`, `length`, `doc_tokens` and `ids` (little-endian unsigned 32-bit integers);

@@ -108,7 +108,8 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 4000
     verdicts = verdicts.where(F.col("quality").isin(0, 1)).orderBy(F.xxhash64("doc_id")).limit(max_documents)
     sample = docs.select("doc_id", "text").join(F.broadcast(verdicts), "doc_id")
     sample = annotate(sample, describe, "features array<double>, hashes array<long>").drop("text")
-    table = sample.where(F.size("hashes").between(1, max_lines)).orderBy("doc_id", "hashes").limit(max_documents).toArrow()
+    sample = sample.where(F.size("hashes").between(1, max_lines))
+    table = sample.orderBy("doc_id", "hashes").limit(max_documents).toArrow()
     if len(table["quality"].unique()) < 2:
         return PRIOR_MODEL
 
@@ -139,7 +140,8 @@ class _Lines:
         first_words = np.searchsorted(words.starts, lines.starts)
         has_word = np.diff(first_words, append=len(words)) > 0
         lines = texts.spans(lines.starts[has_word], lines.ends[has_word])
-        word_offsets, byte_offsets = np.append(first_words[has_word], len(words)), np.append(lines.starts, len(texts.raw))
+        word_offsets = np.append(first_words[has_word], len(words))
+        byte_offsets = np.append(lines.starts, len(texts.raw))
 
         def per_line(table: bytes) -> np.ndarray:
             return arrays.sums(texts.mask(table), byte_offsets)

@@ -96,7 +96,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 def _into_shards(pieces: DataFrame, width: int) -> DataFrame:
     """The pieces partitioned by route. `piece` is null where all windows are already known to be repeats."""
     hot, piece = (F.col("route") == _HOT) & F.col("piece").isNotNull(), F.col("piece")
-    pieces = pieces.withColumn("skip", F.explode(F.sequence(F.lit(0), F.when(hot, F.col("n_windows") - 1).otherwise(0))))
+    pieces = pieces.withColumn(
+        "skip", F.explode(F.sequence(F.lit(0), F.when(hot, F.col("n_windows") - 1).otherwise(0)))
+    )
     window = F.substring(piece, F.col("skip").cast("int") + 1, width)
     pieces = pieces.withColumns(
         {
@@ -178,7 +180,9 @@ class _Job:
         starts, _, anchors = self._anchor_runs(block)
         holders = block.texts.row_at(starts)
         # A place only labels a route, so it does no harm if two of them get the same number.
-        places = ((block.doc_ids[holders] << 16) + (starts - block.texts.offsets[holders]) // _PIECE_WINDOWS) % (1 << 62)
+        places = (
+            ((block.doc_ids[holders] << 16) + (starts - block.texts.offsets[holders]) // _PIECE_WINDOWS) % (1 << 62)
+        )
         order = np.argsort(anchors, kind="stable")
         anchors = anchors[order]
         firsts = np.flatnonzero(arrays.run_starts(anchors))
@@ -195,7 +199,9 @@ class _Job:
         checks = sightings["check"][order]
         offsets = np.append(np.flatnonzero(arrays.run_starts(checks)), len(order))
         n_docs = arrays.sums(sightings["n_docs"][order], offsets)
-        route = np.where(n_docs >= self.hot_documents, _HOT, np.minimum.reduceat(sightings["place"][order], offsets[:-1]))
+        route = np.where(
+            n_docs >= self.hot_documents, _HOT, np.minimum.reduceat(sightings["place"][order], offsets[:-1])
+        )
         anchor_of = arrays.owners_of(np.diff(offsets))
         shared = np.flatnonzero(n_docs[anchor_of] > 1)
         routes = np.empty(len(shared), _ROUTE)
@@ -216,7 +222,9 @@ class _Job:
         parts = [*self._plain_pieces(block, starts[~hot], ends[~hot], route[~hot])]
         return pa.concat_tables([*parts, *self._hot_pieces(block, starts[hot], ends[hot])])
 
-    def _plain_pieces(self, block: _Block, starts: np.ndarray, ends: np.ndarray, route: np.ndarray) -> Iterator[pa.Table]:
+    def _plain_pieces(
+        self, block: _Block, starts: np.ndarray, ends: np.ndarray, route: np.ndarray
+    ) -> Iterator[pa.Table]:
         n_parts = -(-(ends - starts) // _PIECE_WINDOWS)
         run = arrays.owners_of(n_parts)
         starts = starts[run] + arrays.ranges(0, n_parts) * _PIECE_WINDOWS
@@ -230,7 +238,9 @@ class _Job:
         for low in range(0, len(positions), 4 * _STEP):
             part = positions[low : low + 4 * _STEP]
             windows = pa.py_buffer(np.ascontiguousarray(sliding_window_view(block.texts.data, self.width)[part]))
-            later = block.has_earlier_copy(part, pa.Array.from_buffers(pa.binary(self.width), len(part), [None, windows]))
+            later = block.has_earlier_copy(
+                part, pa.Array.from_buffers(pa.binary(self.width), len(part), [None, windows])
+            )
             earliest = part[~later]
             first = arrays.run_starts(earliest - np.arange(len(earliest)), earliest // self.width)
             yield self._pieces(block, earliest[first], earliest[np.roll(first, -1)] + 1, np.full(first.sum(), _HOT))

@@ -26,7 +26,9 @@ from holdfast.session import checkpoint
 
 ROLES = ("system", "user", "assistant", "tool")
 
-_PARSED = "parsed struct<json: string, problems: array<string>, calls: array<struct<call_id: string, name: string>>, needs: array<string>>"
+_PARSED = """parsed struct<
+    json: string, problems: array<string>, calls: array<struct<call_id: string, name: string>>, needs: array<string>
+>"""
 
 
 def link_tool_calls(turns: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
@@ -67,7 +69,9 @@ def link_tool_calls(turns: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
     needs = rows.select("conv_id", "place", F.explode("parsed.needs").alias("call_id")).join(links, key, "left")
     unmet = needs.where(F.col("first_call").isNull() | (F.col("first_call.place") > F.col("place")))
     unmet = unmet.select("conv_id", "place", _problem("unknown_reference").alias("problem"))
-    faults = faulty_calls.union(unmet).dropna().groupBy("conv_id", "place").agg(F.collect_set("problem").alias("faults"))
+    faults = (
+        faulty_calls.union(unmet).dropna().groupBy("conv_id", "place").agg(F.collect_set("problem").alias("faults"))
+    )
 
     is_result = F.col("role").eqNullSafe("tool")
     answers = rows.where(is_result).withColumn("call_id", F.col("tool_call_id")).join(links, key, "left")
@@ -96,9 +100,11 @@ def order_calls(ids: list[str | None], needs: list[set[str]]) -> tuple[list[int]
 def _parse(turns: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
     """The distinct turns with their `place` in the log and their calls, checked and ordered."""
     ship_code(turns.sparkSession)
-    optional = (F.col(name) if name in turns.columns else F.lit(None) for name in ("tool_calls", "tool_call_id"))
-    rows = turns.select("conv_id", F.col("turn").cast("long"), "role", "text", *(column.cast("string") for column in optional))
-    rows = rows.toDF("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id").distinct()
+    optional = (
+        (F.col(name) if name in turns.columns else F.lit(None)).cast("string").alias(name)
+        for name in ("tool_calls", "tool_call_id")
+    )
+    rows = turns.select("conv_id", F.col("turn").cast("long"), "role", "text", *optional).distinct()
     content = F.xxhash64(F.to_json(F.struct("role", "text", "tool_calls", "tool_call_id")))
     rows = rows.withColumn("place", F.struct(F.coalesce("turn", F.lit(2**63 - 1)).alias("turn"), content.alias("tie")))
     added, schemas = StructType.fromDDL(_PARSED), dict(schemas)
@@ -135,7 +141,9 @@ def _parse_calls(text: str, schemas: Mapping[str, dict]) -> dict:
 def _flatten(call: object) -> dict | None:
     """A call as id, name and arguments, these parsed if they came as a JSON text; None if it is no call."""
     function = call.get("function", call) if isinstance(call, dict) else None
-    if not isinstance(function, dict) or not isinstance(call.get("id"), str) or not isinstance(function.get("name"), str):
+    if not isinstance(function, dict) or not isinstance(call.get("id"), str) or not isinstance(
+        function.get("name"), str
+    ):
         return None
     arguments = function.get("arguments", {})
     if isinstance(arguments, str):
@@ -194,8 +202,7 @@ def _messages(rows: DataFrame) -> DataFrame:
 def _quoted(text: Column) -> Column:
     """A string as `json_values.canonical` writes it, or null. Spark spells control characters in upper case."""
     listed = F.to_json(F.array(text))
-    quoted = F.substring(listed, 2, F.length(listed) - 2)
+    quoted = plain = F.substring(listed, 2, F.length(listed) - 2)
     for digit in "ABCDEF":
         quoted = F.regexp_replace(quoted, rf"(?<!\\)((?:\\\\)*+\\u00[01]){digit}", f"$1{digit.lower()}")
-    plain = F.substring(listed, 2, F.length(listed) - 2)
     return F.when(text.rlike(r"[\x0B\x0E\x0F\x1A-\x1F]"), quoted).when(text.isNotNull(), plain)

@@ -83,5 +83,6 @@ def _same_words(left: Spans, at_left: np.ndarray, right: Spans, at_right: np.nda
     lengths = left.ends[at_left] - left.starts[at_left]
     same_length = lengths == right.ends[at_right] - right.starts[at_right]
     lengths = lengths * same_length
-    differs = left.data[arrays.ranges(left.starts[at_left], lengths)] != right.data[arrays.ranges(right.starts[at_right], lengths)]
-    return same_length & (arrays.sums(differs, arrays.offsets_of(lengths)) == 0)
+    left_bytes = left.data[arrays.ranges(left.starts[at_left], lengths)]
+    right_bytes = right.data[arrays.ranges(right.starts[at_right], lengths)]
+    return same_length & (arrays.sums(left_bytes != right_bytes, arrays.offsets_of(lengths)) == 0)
