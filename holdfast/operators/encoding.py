@@ -155,11 +155,14 @@ def _fit_numbers(customers: DataFrame, names: Sequence[str]) -> list[Feature]:
     """Medians to fill with, and for the scaled features the mean and deviation after filling."""
     fills = {name: facts.fill or 0.0 for name, facts in number_facts(customers, names).items()}
     filled = {name: F.coalesce(name, F.lit(fills[name])) for name in names if name in SCALED_FEATURES}
-    moments = [F.struct(F.avg(value), F.stddev_pop(value)) for value in filled.values()]
+    moments = [F.struct(F.avg(value), F.stddev_pop(value), F.min(value), F.max(value)) for value in filled.values()]
     scales = dict(zip(filled, customers.agg(*moments).first())) if moments else {}
     features = []
     for name in names:
-        mean, deviation = scales.get(name, (None, None))
+        mean, deviation, least, greatest = scales.get(name, (None,) * 4)
+        if least == greatest:
+            # Summing leaves a constant column a rounding residue for a deviation, which scaling would blow up.
+            mean, deviation = least, None
         features.append(Feature(name, "number", fills[name], center=mean or 0.0, spread=deviation or 1.0))
     return features
 
