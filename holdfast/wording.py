@@ -47,41 +47,41 @@ DEFAULT_POLICIES = Policies(
     labels={"HIGH": "[高风险]", "MEDIUM": "[中风险]", "LOW": "[低风险]"},
     strategy_lists={
         "HIGH": [
-            "① 立即分配专属客服进行一对一回访",
-            "② 提供个性化优惠套餐（折扣率 20%-30%）",
-            "③ 优先升级服务（免费提速 / 免费附加服务 3 个月）",
-            "④ 赠送积分或消费奖励",
-            "⑤ 安排高管关怀电话，倾听诉求",
+            "一个工作日内致电，问清想离网的具体缘由",
+            "核对近三期账单，把用不上的项目退订或降档",
+            "查看未结的故障与投诉工单，约定办结日期",
+            "按剩余客户价值申请续约减免，并书面确认",
+            "两周后再次评分，仍为高风险的转交主管",
         ],
         "MEDIUM": [
-            "① 发送定向营销短信或邮件，推送优惠活动",
-            "② 提供年度合同转换奖励（折扣 10%-15%）",
-            "③ 定期推送使用报告，增加用户黏性",
-            "④ 邀请参与忠诚度积分计划",
+            "在下期账单中附上更省钱的资费对比",
+            "合约到期前六十天提醒，并给出续约报价",
+            "引导开通自动扣费，避免欠费停机",
+            "对最近报过障的线路做一次远程体检",
         ],
-        "LOW": ["① 保持常规运营通知与关怀", "② 定期满意度调研，收集反馈", "③ 推送新产品 / 功能介绍"],
+        "LOW": ["不额外打扰，随每月评分继续观察", "入网周年时致谢，顺便核对联系方式", "用量持续超出套餐时再建议调整"],
     },
 )
 
 # The display names of the features, for models that don't bring their own.
 DISPLAY_NAMES = {
-    "gender": "性别",
-    "senior_citizen": "是否老年用户",
-    "partner": "是否有伴侣",
-    "dependents": "是否有家属",
-    "tenure": "在网时长(月)",
-    "phone_service": "电话服务",
-    "multiple_lines": "多线服务",
-    "internet_service": "网络服务类型",
-    "online_security": "在线安全服务",
-    "online_backup": "在线备份服务",
-    "device_protection": "设备保护服务",
-    "tech_support": "技术支持服务",
-    "streaming_tv": "流媒体电视",
-    "streaming_movies": "流媒体电影",
-    "contract": "合同类型",
-    "paperless_billing": "电子账单",
-    "payment_method": "支付方式",
-    "monthly_charges": "月消费金额",
-    "total_charges": "累计消费金额",
+    "gender": "机主性别",
+    "senior_citizen": "长者客户",
+    "partner": "配偶情况",
+    "dependents": "受抚养人",
+    "tenure": "入网月数",
+    "phone_service": "语音业务",
+    "multiple_lines": "副号线路",
+    "internet_service": "宽带接入方式",
+    "online_security": "上网防护包",
+    "online_backup": "云端备份包",
+    "device_protection": "终端保修包",
+    "tech_support": "专人排障包",
+    "streaming_tv": "电视直播包",
+    "streaming_movies": "影片点播包",
+    "contract": "合约期限",
+    "paperless_billing": "免纸质账单",
+    "payment_method": "缴费渠道",
+    "monthly_charges": "每月资费",
+    "total_charges": "入网以来总资费",
 }
