@@ -6,22 +6,27 @@ slices of similar size, each slice counts for itself, and only the slices' total
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import constant
+from holdfast.functions.literals import constant, small_table
 from holdfast.session import checkpoint
 
 # A group known to have no more rows than this is ranked by a plain window.
 WINDOW_ROWS = 200_000
 
+# Offsets are broadcast for up to this many pairs of a group and a slice, and joined beyond that.
+BROADCAST_OFFSETS = 200_000
+
 Order = Sequence[Column | str]
 
 
 def with_rank(rows: DataFrame, order: Order, name: str = "rank_no") -> DataFrame:
-    """Number all rows from 1 without gaps. `order` must tell any two rows apart."""
+    """Number all rows from 1 without gaps, and return them in that order. `order` must tell any two rows apart."""
     sliced = _sliced(rows, order)
     spans = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min("_serial")).collect())
     # Per slice, what turns a serial into a rank. Empty slices have no span.
@@ -39,35 +44,61 @@ def with_group_rank(
     """Number the rows of each group from 1. A caller that has counted passes `largest_group`."""
     if largest_group is not None and largest_group <= WINDOW_ROWS:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long"))
-    return with_running_totals(rows, by, order, {name: F.lit(1)}).drop(f"{name}_total")
+    counted = _sliced(rows, [*by, *order]).withColumn(name, F.col("_serial"))
+    return _across_slices(counted, by, {name: F.lit(1)}).select(*rows.columns, name)
 
 
 def with_running_totals(
     rows: DataFrame, by: Sequence[str], order: Order, totals: dict[str, Column | str]
 ) -> DataFrame:
-    """For each entry of `totals`, add its sum up to the row and, as `<name>_total`, over the group.
+    """For each entry of `totals`, a whole number, add its sum up to the row and, as `<name>_total`, over the group.
 
     The `by` columns must not be null, and `order` must tell any two rows of a group apart.
     """
-    sliced = _sliced(rows, [*by, *order]).drop("_serial")
-    keys = [*by, "_slice"]
-    group = Window.partitionBy(*by)
-    slices = sliced.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-    slices = slices.select(
+    summed = _across_slices(_sliced(rows, [*by, *order], totals), by, totals)
+    return summed.select(*rows.columns, *totals, *(f"{name}_total" for name in totals))
+
+
+def _across_slices(sliced: DataFrame, by: Sequence[str], totals: dict[str, Column | str]) -> DataFrame:
+    """Turn sums that run through a slice into sums that run through a group. The rows stay where they are."""
+    keys, group = [*by, "_slice"], Window.partitionBy(*by)
+    parts = sliced.groupBy(*keys).agg(
+        *(F.sum(value).alias(f"{name}_part") for name, value in totals.items()),
+        *(F.max_by(name, "_serial").alias(name) for name in totals),
+    )
+    so_far = group.orderBy("_slice")
+    offsets = parts.select(
         *keys,
-        *((F.sum(name).over(group.orderBy("_slice")) - F.col(name)).alias(name) for name in totals),
-        *(F.sum(name).over(group).alias(f"{name}_total") for name in totals),
+        *((F.sum(f"{name}_part").over(so_far) - F.col(name)).alias(f"{name}_offset") for name in totals),
+        *(F.sum(f"{name}_part").over(group).alias(f"{name}_total") for name in totals),
     )
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = [(F.col(name) + F.sum(value).over(so_far)).alias(name) for name, value in totals.items()]
-    return sliced.join(slices, keys).select(*rows.columns, *running, *(f"{name}_total" for name in totals))
+    if len(fetched := offsets.limit(BROADCAST_OFFSETS + 1).collect()) <= BROADCAST_OFFSETS:
+        offsets = F.broadcast(small_table(sliced.sparkSession, fetched, offsets.schema))
+    return sliced.join(offsets, keys).withColumns({name: F.col(name) + F.col(f"{name}_offset") for name in totals})
 
 
-def _sliced(rows: DataFrame, order: Order) -> DataFrame:
-    """Sorted rows with their `_slice` and a `_serial` that counts up within it.
+def _sliced(rows: DataFrame, order: Order, sums: dict[str, Column | str] | None = None) -> DataFrame:
+    """Sorted rows with their `_slice`, a `_serial` that counts up within it, and `sums` that run through it.
 
     The slices' bounds come from a sample and would differ between evaluations, hence the checkpoint.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    if sums:
+        ordered = ordered.withColumn("_sums", _sums_in_partition(sums)).select("*", "_sums.*").drop("_sums")
     places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     return checkpoint(ordered.withColumns(places))
+
+
+def _sums_in_partition(sums: dict[str, Column | str]) -> Column:
+    """A struct of running sums. A window would shuffle and sort the partition's rows again."""
+    names = list(sums)
+
+    @F.arrow_udf(", ".join(f"{name} long" for name in names))
+    def accumulate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        carried = np.zeros((len(names), 1), np.int64)
+        for batch in batches:
+            values = np.stack([column.fill_null(0).to_numpy() for column in batch.flatten()])
+            yield pa.StructArray.from_arrays(list(carried + values.cumsum(axis=1)), names)
+            carried += values.sum(axis=1, keepdims=True)
+
+    return accumulate.asNondeterministic()(F.struct(*sums.values()))
