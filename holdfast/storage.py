@@ -13,11 +13,14 @@ from collections.abc import Callable
 from contextlib import closing
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.functions.literals import sql_name
 from holdfast.session import shared_root
 
 
@@ -26,6 +29,13 @@ def glob_for(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes if any of the rows does, but not with their order or their files."""
+    values = (F.to_json(sql_name(name)) if "map<" in kind else sql_name(name) for name, kind in rows.dtypes)
+    n_rows, digest = rows.agg(F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(28,0)"))).first()
+    return f"{n_rows} rows, digest {digest}"
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path on any file system that Spark can write to."""
@@ -85,16 +95,19 @@ class Folder:
         """Like `create`, but leave an output alone that an earlier attempt has finished."""
         return self if self.exists() else self.create(write)
 
-    def start_or_resume(self, settings: object) -> datetime:
-        """Record when a job started here and with which settings, and return that time.
+    def start_or_resume(self, settings: object, **inputs: DataFrame | str | None) -> datetime:
+        """Record when a job started here, with which settings and on which inputs, and return that time.
 
-        A job that resumes keeps the time, and is refused if its settings have changed.
+        A job that resumes keeps the time, and is refused if its settings or any of its inputs have changed.
         """
+        marks = {name: fingerprint(value) if isinstance(value, DataFrame) else value for name, value in inputs.items()}
         current = json.loads(json.dumps(asdict(settings)))
-        record = {"started_at": datetime.now().isoformat(timespec="seconds"), "settings": current}
+        record = {"started_at": datetime.now().isoformat(timespec="seconds"), "settings": current, "inputs": marks}
         recorded = (self / "about").ensure(lambda draft: draft.write_json("run.json", record)).read_json("run.json")
         if recorded["settings"] != current:
             raise ValueError(f"{self.path} holds a run with other settings; choose another output folder")
+        if changed := [name for name, mark in marks.items() if recorded.get("inputs", {}).get(name) != mark]:
+            raise ValueError(f"{self.path} holds a run with other inputs ({', '.join(changed)}); choose another folder")
         return datetime.fromisoformat(recorded["started_at"])
 
     def read_table(self, schema: StructType | None = None) -> DataFrame:
@@ -115,10 +128,22 @@ class Folder:
             return json.loads(stream.readAllBytes())
 
     def write_json(self, name: str, value: object) -> None:
-        """Write a small JSON file into this folder."""
-        file_system, path = (self / name)._hadoop()
-        with closing(file_system.create(path)) as stream:
-            stream.write(json.dumps(value, ensure_ascii=False, indent=2).encode())
+        """Write a small JSON file into this folder. A reader meets the former file or the new one, both whole."""
+        (file_system, path), (_, draft) = (self / name)._hadoop(), (self / f"_draft-{uuid4().hex}")._hadoop()
+        content = json.dumps(value, ensure_ascii=False, indent=2).encode()
+        if path.toUri().getScheme() == "file":
+            # Hadoop replaces a local file in two steps, between which there is none.
+            aside = Path(draft.toUri().getPath())
+            aside.parent.mkdir(parents=True, exist_ok=True)
+            aside.write_bytes(content)
+            aside.replace(path.toUri().getPath())
+            return
+        with closing(file_system.create(draft)) as stream:
+            stream.write(content)
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(path.toUri(), file_system.getConf()).rename(draft, path, overwrite)
 
     def _hadoop(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
