@@ -8,41 +8,76 @@ from __future__ import annotations
 
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.literals import sql_name
 from holdfast.functions.numbers import with_numbers
 from holdfast.schema import RECORD_COLUMNS, RECORD_KEY
 
 # The stored table keeps total charges as text until cleaning.
 _STORED_AS_NUMBERS = ("senior_citizen", "tenure", "monthly_charges")
+_ORIGIN = ("change", *RECORD_KEY)
 
 
 class Precedence(Enum):
     """Which of a customer's records wins. A record that predates all deliveries has no source name."""
 
-    FIRST = "min_by(record, struct(record.source_name, record.line_no))"
-    NEWEST = "max_by(record, struct(record.source_name, ~record.line_no))"
+    FIRST = "first"
+    NEWEST = "newest"
 
+    def best(self, record: str) -> Column:
+        """Aggregate: the winner among the records in the named struct column."""
+        return (F.min_by if self is Precedence.FIRST else F.max_by)(record, self._order(record))
 
-def merge_records(stored: DataFrame, records: DataFrame, precedence: Precedence) -> DataFrame:
-    """The customer table after the merge, one whole record per customer. Records need an id to take part.
+    def beats(self, record: str, other: str) -> Column:
+        own, others = self._order(record), self._order(other)
+        return own < others if self is Precedence.FIRST else own > others
+
+    def _order(self, record: str) -> Column:
+        line_no = F.col(record)["line_no"]
+        within = line_no if self is Precedence.FIRST else F.bitwise_not(line_no)
+        return F.struct(F.col(record)["source_name"].alias("delivery"), within.alias("line"))
+
+
+def mergeable(stored: DataFrame) -> DataFrame:
+    """The stored table in the form that merges keep: with each row's `change` and the delivery it came from.
 
     `change` compares with the table before any delivery: "kept", "updated" or "inserted".
     """
-    if "change" not in stored.columns:
-        stored = stored.withColumn("change", F.lit("kept"))
-    delivered = records.where(F.col("customer_id").isNotNull()).select(*RECORD_KEY, *RECORD_COLUMNS)
-    delivered = with_numbers(delivered, _STORED_AS_NUMBERS).withColumn("change", F.lit("inserted"))
-    candidates = with_numbers(stored, _STORED_AS_NUMBERS).unionByName(delivered, allowMissingColumns=True)
-
-    fields = [name for name in candidates.columns if name not in ("customer_id", "change")]
-    winners = (
-        candidates.select("customer_id", "change", F.struct(*fields).alias("record"))
-        .groupBy("customer_id")
-        .agg(F.expr(precedence.value).alias("record"), F.bool_and(F.col("change") == "inserted").alias("is_new"))
-    )
-    change = (
-        F.when(F.col("is_new"), "inserted").when(F.isnull("record.source_name"), "kept").otherwise("updated")
+    defaults = dict.fromkeys((*RECORD_COLUMNS, "source_name"), F.lit(None).cast("string"))
+    defaults |= {"change": F.lit("kept"), "line_no": F.lit(None).cast("long")}
+    columns = stored.columns
+    stored = stored.withColumns({name: value for name, value in defaults.items() if name not in columns})
+    ordered = [*RECORD_COLUMNS, *_ORIGIN, *_carried(columns)]
+    return with_numbers(stored, _STORED_AS_NUMBERS).select(*map(sql_name, ordered))
+
+
+def compared_columns(columns: list[str]) -> list[str]:
+    """What `changed_rows` needs of the table: the ids, where rows came from, and the columns that no feed carries."""
+    return ["customer_id", *_ORIGIN, *_carried(columns)]
+
+
+def changed_rows(current: DataFrame, records: DataFrame, precedence: Precedence) -> DataFrame:
+    """The rows that `records` add to a `mergeable` table or replace in it. Records need an id to take part.
+
+    A winning record replaces the customer record whole. Columns outside that record keep their values.
+    """
+    delivered = records.dropna(subset="customer_id")
+    delivered = delivered.select("customer_id", F.struct(*RECORD_KEY, *RECORD_COLUMNS[1:]).alias("record"))
+    winners = delivered.groupBy("customer_id").agg(precedence.best("record").alias("record"))
+    carried = _carried(current.columns)
+    known = current.select("customer_id", F.struct(*_ORIGIN, *map(sql_name, carried)).alias("known"))
+    rows = winners.join(known, "customer_id", "left").where(F.isnull("known") | precedence.beats("record", "known"))
+    changed = rows.select(
+        "customer_id",
+        *(f"record.{name}" for name in RECORD_COLUMNS[1:]),
+        F.when(F.col("known.change") != "inserted", "updated").otherwise("inserted").alias("change"),
+        *(f"record.{name}" for name in RECORD_KEY),
+        *(f"known.{sql_name(name)}" for name in carried),
     )
-    return winners.select("customer_id", change.alias("change"), "record.*")
+    return with_numbers(changed, _STORED_AS_NUMBERS)
+
+
+def _carried(columns: list[str]) -> list[str]:
+    return [name for name in columns if name not in (*RECORD_COLUMNS, *_ORIGIN)]

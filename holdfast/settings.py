@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 RISK_LEVELS = ("HIGH", "MEDIUM", "LOW")
+GRADINGS = ("probability", "composite")
 MODEL_NAMES = ("logistic", "forest", "boosting", "boosting_deep", "boosting_deep_balanced")
 
 
@@ -15,6 +16,13 @@ def checked_level(level: str) -> str:
     return level.upper()
 
 
+def checked_grading(grading: str) -> str:
+    """What risk levels follow: the plain "probability", or its "composite" with monthly spend and churn reasons."""
+    if grading not in GRADINGS:
+        raise ValueError(f"unknown grading {grading!r}; choose one of {', '.join(GRADINGS)}")
+    return grading
+
+
 def checked_count(count: int) -> int:
     """The length of a top list."""
     if count < 1:
@@ -41,6 +49,7 @@ class TrainingSettings:
     `fit_on` names the customers that fill values, codes and scales are fitted on: "all", or
     "train" to keep held-out customers from influencing them. `select_on` names the part whose
     AUC chooses the model: "test", or "val" to keep the test part untouched by the choice.
+    A tree may split a feature at up to `tree_bins` - 1 points; more bins cost time and memory.
     """
 
     models: tuple[str, ...] = ("logistic", "forest", "boosting")
@@ -54,6 +63,7 @@ class TrainingSettings:
     boosting_rate: float = 0.05
     boosting_depth: int = 4
     deep_boosting_depth: int = 5
+    tree_bins: int = 32
     fit_on: str = "all"
     select_on: str = "test"
 
@@ -75,6 +85,8 @@ class RunSettings:
     """Settings of the main run.
 
     `extra_numbers` and `extra_categories` name non-standard columns that become features too.
+    `discover_extras` instead makes features of all such columns in the CSV files, typed by their values.
+    `grading` decides the risk levels of the report, the exports and the plans (see `checked_grading`).
     `default_ids` numbers the records of CSV files that have no customer id, instead of leaving them out.
     `lenient_labels` also counts "yes", "1" and "true" in any case as churn.
     `export_top` adds a list of that many riskiest customers to the exports.
@@ -84,6 +96,8 @@ class RunSettings:
     limits: RiskLimits = RiskLimits()
     extra_numbers: tuple[str, ...] = ()
     extra_categories: tuple[str, ...] = ()
+    discover_extras: bool = False
+    grading: str = "probability"
     default_ids: bool = False
     lenient_labels: bool = False
     export_top: int | None = None
@@ -91,6 +105,9 @@ class RunSettings:
     plan_customers: int = 10
 
     def __post_init__(self) -> None:
+        if self.discover_extras and (self.extra_numbers or self.extra_categories):
+            raise ValueError("either name the extra columns or let them be discovered, not both")
+        checked_grading(self.grading)
         checked_level(self.plan_level)
         checked_count(self.plan_customers)
         if self.export_top is not None:
@@ -112,10 +129,8 @@ class StreamSettings:
 
     Without an `interval` (such as "1 minute") it handles what has arrived and stops.
     `files_per_batch` bounds a micro-batch. A keyed table is compacted every `compact_every` batches.
-    To spot copies, a stream remembers every id for good, or just for `remember_ids` (such as "30 days").
     """
 
     interval: str | None = None
     files_per_batch: int = 10_000
     compact_every: int = 20
-    remember_ids: str | None = None

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.operators.records import first_per_customer
 from holdfast.schema import RECORD_COLUMNS
+from holdfast.session import checkpoint
 from holdfast.settings import StreamSettings
-from holdfast.sources.deliveries import Deliveries
-from holdfast.sources.tables import fetch_small
+from holdfast.sources.deliveries import Deliveries, list_folder
+from holdfast.sources.files import LISTING
 from holdfast.storage import Folder
 from holdfast.streaming.runner import RunningStream, keep_current, start
 from holdfast.streaming.tables import AppendTable
@@ -22,7 +24,6 @@ FILE_SCHEMA = "file_path string, received_at timestamp_ntz, file_bytes binary"
 
 _RAW_SCHEMA = f"file_path string, source_name string, record_no bigint, {_RECORD}, extra_fields map<string,string>"
 _AUDIT_SCHEMA = "file_path string, status string, encoding string, n_records bigint, n_columns int"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def keep_first_records(
@@ -34,38 +35,50 @@ def keep_first_records(
 
 def load_arriving_files(files: DataFrame, folder: Folder, settings: StreamSettings = StreamSettings()) -> RunningStream:
     """Append the records of a stream of (file_path, file_bytes) rows to the raw table."""
-    return _load(files, Deliveries.from_table, folder, settings)
+    raw = _RawTables(folder)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        raw.append(Deliveries.from_table(batch), batch_id)
+
+    return RunningStream(raw.records, (start(files, write_batch, raw.records.folder, settings),))
 
 
 def watch_folder(inbox: Folder, folder: Folder, settings: StreamSettings = StreamSettings()) -> RunningStream:
     """Append the records of the CSV files that appear in `inbox` to the raw table.
 
-    Senders must move a file in when it is complete. Files without any bytes go unnoticed.
+    Senders must move a file in when it is complete. Every file gets a status, whatever its name, size or
+    age. Spark's file source can't promise that, so the stream is only a clock. On each tick the files that
+    the table `claims` lacks are entered there, in batches, and each batch is loaded under its number.
     """
-    root = inbox.qualified().rstrip("/") + "/"
-    reader = inbox.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    arriving = reader.load(inbox.pattern, maxFilesPerTrigger=settings.files_per_batch, recursiveFileLookup=True)
+    if not inbox.exists():
+        raise FileNotFoundError(f"there is no folder {inbox.path}")
+    raw, claims = _RawTables(folder), AppendTable(folder / "claims", StructType.fromDDL(LISTING))
 
-    def deliveries(batch: DataFrame) -> Deliveries | None:
-        paths = [row.path for row in fetch_small(batch, settings.files_per_batch, "files in a batch")]
-        return Deliveries.from_files(inbox.spark, paths, root) if paths else None
+    def load_claimed() -> None:
+        for batch_id in range(raw.audit.n_batches(), claims.n_batches()):
+            raw.append(Deliveries.from_listing(claims.read_batch(batch_id)), batch_id)
 
-    return _load(arriving.select("path"), deliveries, folder, settings)
+    def on_tick(*_: object) -> None:
+        load_claimed()
+        arrived = list_folder(inbox).join(claims.read(), "file_path", "left_anti")
+        if n_batches := math.ceil(arrived.count() / settings.files_per_batch):
+            arrived = checkpoint(arrived)
+            for number in range(n_batches):
+                claims.append(arrived.where(F.pmod(F.xxhash64("file_path"), F.lit(n_batches)) == number))
+                load_claimed()
 
+    clock = inbox.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return RunningStream(raw.records, (start(clock, on_tick, Folder.fresh(inbox.spark, "clock"), settings),))
 
-def _load(
-    arriving: DataFrame,
-    deliveries: Callable[[DataFrame], Deliveries | None],
-    folder: Folder,
-    settings: StreamSettings,
-) -> RunningStream:
+
+class _RawTables:
     """Records go to `records`, and each file's status, such as why it was skipped, to `files`."""
-    records = AppendTable(folder / "records", StructType.fromDDL(_RAW_SCHEMA))
-    audit = AppendTable(folder / "files", StructType.fromDDL(_AUDIT_SCHEMA))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if files := deliveries(batch):
-            records.write(files.records().select(records.schema.names), batch_id)
-            audit.write(files.audit(), batch_id)
+    def __init__(self, folder: Folder) -> None:
+        self.records = AppendTable(folder / "records", StructType.fromDDL(_RAW_SCHEMA))
+        self.audit = AppendTable(folder / "files", StructType.fromDDL(_AUDIT_SCHEMA))
 
-    return RunningStream(records, (start(arriving, write_batch, records.folder, settings),))
+    def append(self, deliveries: Deliveries, batch_id: int) -> None:
+        files = deliveries.parse()
+        self.records.write(files.records().select(self.records.schema.names), batch_id)
+        self.audit.write(files.audit(), batch_id)

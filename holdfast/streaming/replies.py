@@ -20,7 +20,7 @@ def keep_newest_plans(replies: DataFrame, folder: Folder, settings: StreamSettin
     answered = with_answer(replies)
     plans = (
         answered.select("reply_id", "customer_id", "replied_at", "answer")
-        .transform(without_copies, "reply_id", settings)
+        .transform(without_copies, "reply_id")
         .groupBy("customer_id")
         .agg(newest_answer().alias("newest"), F.count_if(F.isnull("answer")).alias("n_failed"))
         .select(
@@ -31,7 +31,7 @@ def keep_newest_plans(replies: DataFrame, folder: Folder, settings: StreamSettin
             "n_failed",
         )
     )
-    unusable = without_copies(answered.where("answer IS NULL").drop("answer"), "reply_id", settings)
+    unusable = without_copies(answered.where("answer IS NULL").drop("answer"), "reply_id")
     quarantine = AppendTable(folder / "unusable_replies", unusable.schema)
 
     kept = keep_current(plans, ["customer_id"], folder / "plans", settings)

@@ -56,7 +56,7 @@ class RequestStream:
             finally:
                 batch.unpersist()
 
-        distinct = without_copies(self.arriving, "request_id", self.settings)
+        distinct = without_copies(self.arriving, "request_id")
         return RunningStream(table, (start(distinct, write_batch, table.folder, self.settings),))
 
     def latest_risk(self) -> RunningStream:
@@ -73,7 +73,7 @@ class RequestStream:
         days = (
             self._scored(self.arriving)
             .drop("customer_id")
-            .transform(without_copies, "request_id", self.settings)
+            .transform(without_copies, "request_id")
             .groupBy(F.to_date("requested_at").alias("request_date"), "risk_level")
             .agg(F.count("*").alias("n_requests"), F.avg("churn_proba").alias("avg_proba"))
         )
@@ -84,7 +84,7 @@ class RequestStream:
         alerts = (
             self._scored(self.arriving.dropna(subset="customer_id"))
             .where("risk_level = 'HIGH'")
-            .transform(without_copies, "request_id", self.settings)
+            .transform(without_copies, "request_id")
             .groupBy("customer_id")
             .agg(
                 F.min(F.struct("requested_at", "request_id"))["request_id"].alias("first_request_id"),

@@ -24,6 +24,9 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default Spark ignores a file that is a week older than the newest one, and a moved file keeps its age.
+_ANY_FILE_AGE = "365000d"
+
 
 @dataclass(frozen=True)
 class RunningStream:
@@ -50,21 +53,16 @@ def read_stream(spark: SparkSession, path: str, schema: str, settings: StreamSet
     """The Parquet files that arrive in the folder `path`, or the one file at `path`."""
     # The file source takes a single file only as a pattern.
     source = f"{glob_for(path[:-1])}[{path[-1]}]" if Folder(spark, path).is_file() else glob_for(path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", settings.files_per_batch)
+    reader = spark.readStream.options(maxFilesPerTrigger=settings.files_per_batch, maxFileAge=_ANY_FILE_AGE)
     # Under a pattern with escaped brackets, Spark reads each file several times unless the lookup is recursive.
-    return reader.parquet(source, recursiveFileLookup=source != path)
+    return reader.schema(schema).parquet(source, recursiveFileLookup=source != path)
 
 
-def without_copies(rows: DataFrame, key: str, settings: StreamSettings) -> DataFrame:
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
     """One row for each `key` of a stream, in which rows with the same key are copies."""
     # In a stream, Spark sends all copies of a row to one task. Each reading task thins them out first.
     is_repeat = F.pandas_udf(lambda keys: keys.duplicated(), "boolean").asNondeterministic()
-    rows = rows.where(~is_repeat(key))
-    if settings.remember_ids is None:
-        return rows.dropDuplicates([key])
-    # The watermark follows the time of reading, so it expires ids without ever dropping a late row.
-    timed = rows.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", settings.remember_ids)
-    return timed.dropDuplicatesWithinWatermark([key]).drop("_read_at")
+    return rows.where(~is_repeat(key)).dropDuplicates([key])
 
 
 def start(

@@ -1,11 +1,12 @@
-"""Parquet tables that a stream writes exactly once.
+"""Parquet tables that a stream, or a job that is run again and again, writes exactly once.
 
-Each micro-batch becomes one folder, which appears whole or not at all. After a stop Spark repeats
-the last batch under the same number, and a folder that exists already is left as it is.
+Each batch becomes one folder, numbered from 0, which appears whole or not at all. After a stop Spark
+repeats the last batch under the same number, and a folder that exists already is left as it is.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.functions.literals import small_table
+from holdfast.functions.literals import small_table, sql_name
 from holdfast.storage import Folder
 
 
@@ -33,16 +34,27 @@ class AppendTable:
         else:
             target.create(lambda draft: rows.write.parquet(draft.path))
 
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Write a new batch, by default the next. Of two jobs that race for a number, one fails."""
+        self._batch_folder(self.n_batches() if batch_id is None else batch_id).write_table(rows)
+
     def read(self) -> DataFrame:
-        if not self.batch_ids():
+        if not self.has_batch(0):
             return small_table(self.folder.spark, [], self.schema)
         return self.folder.read_table(self.schema).drop("batch_id")
 
     def read_batch(self, batch_id: int) -> DataFrame:
         return self._batch_folder(batch_id).read_table(self.schema)
 
-    def batch_ids(self) -> list[int]:
-        return sorted(int(name.removeprefix("batch_id=")) for name in self.folder.names())
+    def has_batch(self, batch_id: int) -> bool:
+        return self._batch_folder(batch_id).exists()
+
+    def n_batches(self) -> int:
+        """Found by doubling and bisection, which stays cheap where a listing would grow with the table's age."""
+        limit = 1
+        while self.has_batch(limit - 1):
+            limit *= 2
+        return bisect_left(range(limit - 1), True, limit // 2, key=lambda batch_id: not self.has_batch(batch_id))
 
     def _batch_folder(self, batch_id: int) -> Folder:
         return self.folder / f"batch_id={batch_id}"
@@ -63,15 +75,35 @@ class KeyedTable:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert `rows`, which have each key at most once."""
         self.changes.write(rows, batch_id)
-        if (batch_id + 1) % self.compact_every == 0 and batch_id not in self.snapshots.batch_ids():
+        self._compact(batch_id)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Like `write`, but fail if the batch exists."""
+        self.changes.append(rows, batch_id)
+        self._compact(batch_id)
+
+    def read(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The current rows, with all columns or with the given ones, which must include the keys."""
+        columns = list(columns or self.changes.schema.names)
+        base, *layers = (layer.select(*map(sql_name, columns)) for layer in self._layers() or [self.changes.read()])
+        if not layers:
+            return base
+        changed = reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(age)) for age, rows in enumerate(layers)))
+        if len(layers) > 1:
+            newest = F.max_by(F.struct(*map(sql_name, columns)), "_layer").alias("_newest")
+            layers = [changed.groupBy(*self.keys).agg(newest).select("_newest.*")]
+        # The large base only meets the changed keys, which Spark broadcasts while they are few.
+        replaced = changed.select(F.struct(*self.keys).alias("_key"))
+        return base.join(replaced, F.struct(*self.keys) == F.col("_key"), "left_anti").union(layers[0])
+
+    def _layers(self) -> list[DataFrame]:
+        """The newest snapshot, if there is one, and the changes after it."""
+        n_batches = self.changes.n_batches()
+        due = reversed(range(self.compact_every - 1, n_batches, self.compact_every))
+        compacted = next(filter(self.snapshots.has_batch, due), -1)
+        snapshot = [self.snapshots.read_batch(compacted)] if compacted >= 0 else []
+        return [*snapshot, *map(self.changes.read_batch, range(compacted + 1, n_batches))]
+
+    def _compact(self, batch_id: int) -> None:
+        if (batch_id + 1) % self.compact_every == 0 and not self.snapshots.has_batch(batch_id):
             self.snapshots.write(self.read(), batch_id)
-
-    def read(self) -> DataFrame:
-        compacted = self.snapshots.batch_ids()[-1:]
-        later = [batch_id for batch_id in self.changes.batch_ids() if batch_id > max(compacted, default=-1)]
-        layers = [*map(self.snapshots.read_batch, compacted), *map(self.changes.read_batch, later)]
-        if len(layers) < 2:
-            return layers[0] if layers else self.changes.read()
-        rows = reduce(DataFrame.union, (rows.withColumn("layer", F.lit(age)) for age, rows in enumerate(layers)))
-        newest = F.max_by(F.struct(*self.changes.schema.names), "layer").alias("newest")
-        return rows.groupBy(*self.keys).agg(newest).select("newest.*")

@@ -5,6 +5,7 @@ All values here, the corrupted texts and files too, are made up for the tests.
 
 from __future__ import annotations
 
+import codecs
 import json
 import random
 from pathlib import Path
@@ -48,6 +49,9 @@ _ODD_BODIES = [
     ' {"choices": [{"message": {"content": ""}}]}\n',
     "{'choices': [{'message': {'content': 'x'}}]}",
     '[{"choices": [{"message": {"content": "x"}}]}]',
+    '{"id": 1, "id": 2, "choices": [{"message": {"content": "first", "content": "last"}}]}',
+    '{"choices": [{"message": {"content": "x"}}]},"end of body"',
+    '{"choices": [{"message": {"content": "x"}}]},"end of body"] [',
     "",
     None,
 ]
@@ -57,6 +61,12 @@ ODD_FILES = {
     "a.csv": b'\n\r\n CHURN ,customerid,Churn,,Monthly Charges,note,note\nNo,A,Yes,x,1,n,m\n\n,\n""\n \nNo,a\rb\n',
     "a-1.csv": b"Churn,customerID\nYes,A\nYes,",
     "bom.csv": '"customerID",Churn\r\nB,"line\r\n\r\nbreak, ""quoted"""\r\n'.encode("utf-8-sig"),
+    "_under.csv": b"customerID,Churn\nQ,No\n",
+    ".dot.csv": b"customerID,Churn\nR,No\n",
+    "_notes/.hidden": b"",
+    "bom_gbk.csv": codecs.BOM_UTF8 + ("customerID,Churn,city\n" + "S,No,云杉市\n" * 9).encode("gbk"),
+    "bom_latin1.csv": codecs.BOM_UTF8 + ('"note,Churn,customerID\n' + 'x,No,"Zoé"\n' * 9).encode("latin1"),
+    "bom_inside.csv": "customerID,Churn\n\N{ZERO WIDTH NO-BREAK SPACE}T,No\n".encode("utf-8-sig"),
     "bom_only.csv": "".encode("utf-8-sig"),
     "blank.csv": b"\n\r\n\n",
     "empty.csv": b"",

@@ -30,6 +30,16 @@ def write_files(folder: Path, files: dict[str, bytes]) -> str:
     return str(folder)
 
 
+def write_tables(source: str, target: Path, tables: dict[str, list[dict]]) -> str:
+    """The given rows, each table in four files with the schema it has in `source`, and that folder's policies."""
+    for name, rows in tables.items():
+        schema = pq.read_schema(f"{source}/{name}.parquet")
+        (target / f"{name}.parquet").mkdir()
+        for part in range(4):
+            pq.write_table(pa.Table.from_pylist(rows[part::4], schema), target / f"{name}.parquet" / f"{part}.parquet")
+    return write_files(target, {"risk_policies.parquet": Path(source, "risk_policies.parquet").read_bytes()})
+
+
 def read_sheets(export: Path) -> list[dict]:
     """The rows of an export in file order. Every part must start with a byte order mark."""
     rows = []

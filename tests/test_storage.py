@@ -1,16 +1,20 @@
 """Outputs appear whole or not at all, and jobs that replace a table can be repeated safely."""
 
+import json
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.functions.literals import small_table
 from holdfast.operators.merging import Precedence
 from holdfast.plans import loading, scoring
 from holdfast.session import shared_root
 from holdfast.sinks.versions import Versions
 from holdfast.sources.tables import fetch_small, read_table
-from holdfast.storage import Folder
+from holdfast.storage import Folder, fingerprint
 from tests.support import assert_same_rows
 
 
@@ -49,12 +53,40 @@ def test_merging_in_any_batches_or_twice_gives_the_same_table(spark, awkward_dat
     at_once = loading.apply_deliveries(stored, delivered, out / "at_once", precedence)
     for number in (2, 0, 1, 0):
         batch = delivered.where(F.pmod(F.hash("source_name"), F.lit(3)) == number)
-        in_batches = loading.apply_deliveries(stored, batch, out / "in_batches", precedence)
+        in_batches = loading.apply_deliveries(stored, batch, out / "in_batches", precedence, compact_every=3)
     assert_same_rows(in_batches.select(at_once.columns).collect(), at_once.collect())
-    quarantined = Versions(out / "in_batches" / "records_without_id").current().read_table()
+    quarantined = (out / "in_batches" / "records_without_id").read_table().drop("batch_id")
     assert_same_rows(quarantined.collect(), delivered.where("customer_id IS NULL").distinct().collect())
 
 
+def test_a_batch_writes_only_what_it_changes_and_extra_columns_survive(spark, small_data, out):
+    stored, feed = (read_table(spark, small_data, name) for name in ("subscribers", "feed_rows"))
+    ten = feed.join(stored, "customer_id", "left_semi").dropDuplicates(["customer_id"]).orderBy("customer_id").limit(10)
+    newer = small_table(spark, ten.withColumn("source_name", F.lit("9999")).select(feed.columns).collect(), feed.schema)
+    for batch in (feed, newer, newer):
+        table = loading.apply_deliveries(stored, batch, out, Precedence.NEWEST)
+    written = (out / "customers" / "changes").read_table()
+    assert [written.where(f"batch_id = {batch_id}").count() for batch_id in (2, 3)] == [10, 0]
+    assert table.where("source_name = '9999' AND change = 'updated'").count() == 10
+    extras = ["customer_id", "dealer_code", "support_calls"]
+    assert_same_rows(table.where("change != 'inserted'").select(extras).collect(), stored.select(extras).collect())
+
+
+def test_a_reader_never_meets_a_half_written_json_file(out):
+    file, contents = Path(out.path, "manifest.json"), [["old"] * 20_000, ["new"] * 30_000]
+    out.write_json(file.name, contents[0])
+    with ThreadPoolExecutor(1) as pool:
+        writing = pool.submit(lambda: [out.write_json(file.name, content) for content in contents * 10])
+        while not writing.done():
+            assert json.loads(file.read_bytes()) in contents
+    assert writing.result() and out.read_json(file.name) == contents[1] and out.names() == [file.name]
+
+
+def test_a_fingerprint_follows_the_rows_but_not_their_order(spark):
+    rows = spark.range(50).selectExpr("id", "map('key', id) AS extra")
+    assert fingerprint(rows) == fingerprint(rows.repartition(7)) != fingerprint(rows.replace(3, 4, "id"))
+
+
 def test_rescoring_again_leaves_each_customer_once(spark, small_data, out):
     first = scoring.rescore_with_saved_forest(spark, small_data, out.path).collect()
     scoring.rescore_with_saved_forest(spark, small_data, out.path)

@@ -1,6 +1,8 @@
 """Streams give the batch result, in whatever batches rows arrive and wherever they are stopped."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +15,7 @@ from holdfast.storage import Folder
 from holdfast.streaming.deliveries import watch_folder
 from holdfast.streaming.runner import RunningStream, read_stream, start, without_copies
 from holdfast.streaming.tables import AppendTable
-from tests.awkward import FIXED_TABLES
+from tests.awkward import FIXED_TABLES, ODD_FILES
 from tests.support import assert_same_rows, stored_rows, write_files
 
 SOURCES = {
@@ -27,13 +29,15 @@ SOURCES = {
 }
 
 
-@pytest.mark.parametrize(
-    ("job", "remember_ids"), [*((job, None) for job in SOURCES), (streams.stream_daily_risk_summary, "1 hour")]
-)
-def test_late_rows_and_a_crash_change_nothing(spark, awkward_data, tmp_path, out, monkeypatch, job, remember_ids):
+def back_date(path, days):
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
+@pytest.mark.parametrize("job", SOURCES)
+def test_late_rows_old_files_and_a_crash_change_nothing(spark, awkward_data, tmp_path, out, monkeypatch, job):
     fixed = [Path(awkward_data, f"{name}.parquet") for name in FIXED_TABLES]
     data_dir = write_files(tmp_path / "data", {path.name: path.read_bytes() for path in fixed})
-    settings = StreamSettings(files_per_batch=1, compact_every=3, remember_ids=remember_ids)
+    settings = StreamSettings(files_per_batch=1, compact_every=3)
     table, inbox = pq.read_table(f"{awkward_data}/{SOURCES[job]}.parquet"), Path(data_dir, f"{SOURCES[job]}.parquet")
     order = random.Random(3).sample(range(len(table)), len(table))
     inbox.mkdir()
@@ -41,6 +45,7 @@ def test_late_rows_and_a_crash_change_nothing(spark, awkward_data, tmp_path, out
     def run_after_arrival(*numbers):
         for number in numbers:
             pq.write_table(table.take(order[number::5]), inbox / f"{number}.parquet")
+            back_date(inbox / f"{number}.parquet", {3: 30, 4: 4000}.get(number, 0))
         return job(spark, data_dir, out.path, stream=settings)
 
     def write_then_crash(self, rows, batch_id, write=AppendTable.write):
@@ -58,7 +63,7 @@ def test_late_rows_and_a_crash_change_nothing(spark, awkward_data, tmp_path, out
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, out):
     inbox = out / "inbox"
     inbox.write_table(spark.range(0, 9000, 1, 3).selectExpr("if(id % 3 = 0, -1, id) AS id"))
-    rows = without_copies(read_stream(spark, inbox.path, "id bigint", StreamSettings()), "id", StreamSettings())
+    rows = without_copies(read_stream(spark, inbox.path, "id bigint", StreamSettings()), "id")
     table = AppendTable(out / "table", rows.schema)
     query = start(rows, table.write, table.folder, StreamSettings())
     assert RunningStream(table, (query,)).result().count() == 6001
@@ -75,18 +80,29 @@ def test_incomplete_requests_are_quarantined_once(spark, awkward_data, out):
     assert_same_rows(rejected.collect(), [entry for entry in missing.items() if entry[1]])
 
 
-def test_a_watched_folder_loads_each_file_once(spark, tmp_path, out):
-    arrivals = [
-        {"b 1%.csv": b"customerID,Churn\nA,No\nB,Yes\n", "bad.csv": b'Churn\n"No', "old/c.csv": b"Churn\nNo"},
-        {"a.csv": "customerID,Churn\n云,No\n".encode("gbk")},
-        {},
-    ]
-    for files in arrivals:
-        records = watch_folder(Folder(spark, write_files(tmp_path / "inbox [1]", files)), out).result()
-    expected = [("b 1%", 1, "A"), ("b 1%", 2, "B"), ("a", 1, "云")]
+def test_a_watched_folder_loads_each_file_once_whatever_its_name_size_or_age(spark, tmp_path, out, monkeypatch):
+    def run_after_arrival(files, days_old=0):
+        inbox = write_files(tmp_path / "inbox [1]", files)
+        for name in files:
+            back_date(Path(inbox, name), days_old)
+        return watch_folder(Folder(spark, inbox), out, StreamSettings(files_per_batch=3)).result()
+
+    def write_then_crash(self, rows, batch_id, write=AppendTable.write):
+        write(self, rows, batch_id)
+        raise InterruptedError
+
+    first = {"b 1%.csv": b"customerID,Churn\nA,No\nB,Yes\n", "bad.csv": b'Churn\n"No', "old/c.csv": b"Churn\nNo"}
+    later = {name: ODD_FILES[name] for name in ("_under.csv", ".dot.csv", "empty.csv")}
+    run_after_arrival(first)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(AppendTable, "write", write_then_crash)
+        run_after_arrival(later | {"a.csv": "customerID,Churn\n云,No\n".encode("gbk")}, days_old=30)
+    run_after_arrival({})
+    records = run_after_arrival({})
+    expected = [("b 1%", 1, "A"), ("b 1%", 2, "B"), ("a", 1, "云"), ("_under", 1, "Q"), (".dot", 1, "R")]
     assert_same_rows(records.select("source_name", "record_no", "customer_id").collect(), expected)
     skipped = (out / "files").read_table().where("status != 'loaded'").select("file_path", "status")
-    assert_same_rows(skipped.collect(), [("bad.csv", "malformed"), ("old/c.csv", "ignored")])
+    assert_same_rows(skipped.collect(), [("bad.csv", "malformed"), ("old/c.csv", "ignored"), ("empty.csv", "empty")])
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, out):
@@ -95,8 +111,9 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, out):
     try:
         write_files(tmp_path, {"a.csv": b"Churn\nNo\n"})
         (tmp_path / "a.csv").rename(tmp_path / "inbox" / "a.csv")
-        for _ in range(2):
-            stream.queries[0].processAllAvailable()
+        deadline = time.monotonic() + 120
+        while not (out / "files").names() and time.monotonic() < deadline:
+            stream.queries[0].awaitTermination(1)
         assert stream.table.read().count() == 1 and stream.queries[0].isActive
     finally:
         stream.stop()
