@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -18,11 +18,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import small_table
+from holdfast.functions.literals import constant, small_table
 from holdfast.models.scorer import with_linear_proba
 from holdfast.operators import attribution
 from holdfast.operators.encoding import FeatureEncoder
-from holdfast.operators.splits import label_balance
 from holdfast.settings import TrainingSettings
 from holdfast.storage import Folder
 from holdfast.wording import DISPLAY_NAMES
@@ -48,13 +47,16 @@ class Candidate:
     balanced: bool
     rows_for_one_task: int = 7_000
 
-    def fit(self, examples: DataFrame, encoder: FeatureEncoder, **overrides: object) -> TrainedModel:
-        labels = label_balance(examples).collect()
-        if not labels:
+    def fit(
+        self, examples: DataFrame, encoder: FeatureEncoder, labels: Mapping[int, int] | None = None, **overrides: object
+    ) -> TrainedModel:
+        """Fit on `examples`. A caller whose rows are already `laid_out` passes the count of each label."""
+        is_prepared = labels is not None
+        labels = labels if is_prepared else dict(examples.groupBy("label").count().collect())
+        if not (n_rows := sum(labels.values())):
             raise ValueError(f"there are no customers to train {self.name!r} on")
-        n_rows = sum(row.n_customers for row in labels)
-        examples, estimator = self._laid_out(examples, n_rows), self.estimator(**overrides)
-        weights = {row.label: row.class_weight for row in labels}
+        examples, estimator = examples if is_prepared else self.laid_out(examples, n_rows), self.estimator(**overrides)
+        weights = {label: n_rows / (len(labels) * count) for label, count in labels.items()}
         if isinstance(estimator, LogisticRegression):
             # Spark penalises the mean loss; a unit penalty on the summed loss is 1/n of that.
             estimator.setRegParam(1 / n_rows)
@@ -68,15 +70,17 @@ class Candidate:
             estimator.setWeightCol("weight")
         return TrainedModel(self.name, estimator.fit(examples), encoder)
 
-    def _laid_out(self, examples: DataFrame, n_rows: int) -> DataFrame:
+    def n_partitions(self, n_rows: int) -> int:
+        """Every pass costs a fixed amount per partition, so their number and their size grow together."""
+        return math.ceil(max(1, math.sqrt(n_rows / self.rows_for_one_task), n_rows / _MOST_PARTITION_ROWS))
+
+    def laid_out(self, examples: DataFrame, n_rows: int) -> DataFrame:
         """The rows in partitions and an order that depend on the customers alone.
 
         Trees draw their samples by partition and position. This way a rerun draws the same samples on
         any cluster and from any file layout, and so does a task that is repeated.
         """
-        # Every pass costs a fixed amount per partition, so their number and their size grow together.
-        partitions = math.ceil(max(math.sqrt(n_rows / self.rows_for_one_task), n_rows / _MOST_PARTITION_ROWS))
-        return examples.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
+        return examples.repartition(self.n_partitions(n_rows), "customer_id").sortWithinPartitions("customer_id")
 
 
 def candidate(name: str, settings: TrainingSettings = TrainingSettings()) -> Candidate:
@@ -86,11 +90,16 @@ def candidate(name: str, settings: TrainingSettings = TrainingSettings()) -> Can
         RandomForestClassifier,
         numTrees=settings.forest_trees,
         maxDepth=settings.forest_depth,
+        maxBins=settings.tree_bins,
         cacheNodeIds=True,
         seed=settings.seed,
     )
     boosting = partial(
-        GBTClassifier, maxIter=settings.boosting_rounds, stepSize=settings.boosting_rate, seed=settings.seed
+        GBTClassifier,
+        maxIter=settings.boosting_rounds,
+        stepSize=settings.boosting_rate,
+        maxBins=settings.tree_bins,
+        seed=settings.seed,
     )
     known = {
         "logistic": (logistic, True),
@@ -152,6 +161,25 @@ class TrainedModel:
             return attribution.by_zeroing(self.encoder, self.model.coefficients.toArray())
         return attribution.by_importance(self.encoder, list(self.importances.values()))
 
+    def factor_table(self, customers: DataFrame, *kept: str) -> DataFrame:
+        """Each customer's main risk factors, a row each, with the `kept` columns of `customers`.
+
+        `model_weight` is a feature's importance, or in a linear model its signed coefficient.
+        """
+        weights = self.model.coefficients.toArray().tolist() if self.is_linear else list(self.importances.values())
+        explained = attribution.with_factors(self.score(customers), self.contributions())
+        return attribution.factor_rows(explained, self.encoder).select(
+            "customer_id",
+            "reason_no",
+            *kept,
+            F.lit(self.name).alias("model_name"),
+            "churn_proba",
+            "feature",
+            "encoded_value",
+            F.get(constant(weights, "array<double>"), "factor.feature_no").alias("model_weight"),
+            "contribution",
+        )
+
 
 def importance_table(spark: SparkSession, models: Iterable[TrainedModel]) -> DataFrame:
     """The features of each model in order of importance."""

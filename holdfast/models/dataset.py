@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.labels import churn_label
 from holdfast.functions.literals import sql_name
+from holdfast.models.candidates import Candidate, TrainedModel
 from holdfast.operators.encoding import FeatureEncoder
 from holdfast.operators.splits import stratified_folds, stratified_split
 from holdfast.schema import FEATURES
@@ -44,24 +47,53 @@ def as_examples(feature_table: DataFrame, names: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
-    """Examples (customer_id, label, split_name, features), with the encoder and settings behind them."""
+    """Examples (customer_id, label, split_name, features), with the encoder, settings and table behind them."""
 
     examples: DataFrame
     encoder: FeatureEncoder
     settings: TrainingSettings
+    source: DataFrame
 
     @classmethod
     def build(
         cls, customers: DataFrame, settings: TrainingSettings = TrainingSettings(), names: Sequence[str] = FEATURES
     ) -> Dataset:
         encoder, table = split_feature_table(customers, settings, names)
-        return cls(as_examples(table, names), encoder, settings)
+        source = customers.select("customer_id", "churn", *map(sql_name, names))
+        return cls(as_examples(table, names), encoder, settings, source)
 
     def part(self, *split_names: str) -> DataFrame:
         return self.examples.where(F.col("split_name").isin(*split_names))
 
-    def folds(self, count: int) -> list[tuple[DataFrame, DataFrame]]:
-        """The training part cut into stratified folds: per fold, the rows to fit on and the rows held out."""
-        train = self.part("train")
-        train = train.withColumn("fold_no", stratified_folds(train, count, self.settings.seed))
-        return [(train.where(f"fold_no != {fold}"), train.where(f"fold_no = {fold}")) for fold in range(count)]
+
+class Folds:
+    """The training part of a dataset in stratified folds, prepared for many fits that run side by side.
+
+    The labels are counted once. The rows are shuffled, sorted and stored once for each layout that a
+    model wants, so that a fit only has to filter them.
+    """
+
+    def __init__(self, data: Dataset, count: int) -> None:
+        self.count, self._encoder, train = count, data.encoder, data.part("train")
+        self._rows = train.withColumn("fold_no", stratified_folds(train, count, data.settings.seed))
+        self._sizes = self._rows.groupBy("fold_no", "label").count().collect()
+        self._layouts: dict[int, DataFrame] = {}
+        self._lock = Lock()
+
+    def held_out(self, fold_no: int) -> DataFrame:
+        return self._rows.where(F.col("fold_no") == fold_no)
+
+    def fit(self, model: Candidate, without: int | None = None, **overrides: object) -> TrainedModel:
+        """Fit on the whole training part, or on all folds but one."""
+        labels: Counter[int] = Counter()
+        for fold_no, label, size in self._sizes:
+            labels[label] += size * (fold_no != without)
+        rows = self._laid_out(model).where(~F.col("fold_no").eqNullSafe(without))
+        return model.fit(rows, self._encoder, +labels, **overrides)
+
+    def _laid_out(self, model: Candidate) -> DataFrame:
+        n_rows = sum(size for _, _, size in self._sizes)
+        with self._lock:
+            if (n_partitions := model.n_partitions(n_rows)) not in self._layouts:
+                self._layouts[n_partitions] = checkpoint(model.laid_out(self._rows, n_rows))
+            return self._layouts[n_partitions]

@@ -1,81 +1,40 @@
 """Scoring with a forest that is stored as a table of nodes.
 
-The table has (tree_no, node_no, is_leaf, feature_no, threshold, left_no, right_no, churn_share),
-and for pruning also n_rows. Its size depends on the trees' number and depth, not on the data, so
-it is broadcast and each task walks its customers down the trees, a batch at a time.
+The table has (tree_no, node_no, is_leaf, feature_no, threshold, left_no, right_no, churn_share).
+Its size depends on the trees' number and depth, not on the data, so it is broadcast and each
+task walks its customers down the trees, a batch at a time.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.session import checkpoint
 from holdfast.sources.tables import fetch_small
-from holdfast.storage import Folder
 
 BROADCAST_NODES = 1_000_000
 _MOST_TREES = 100_000
 
 
-@dataclass(frozen=True)
-class Pruning:
-    """A smaller forest inside a forest: its first trees, cut at a depth and at nodes with few rows."""
-
-    n_trees: float = math.inf
-    max_depth: float = math.inf
-    min_split: int = 0
-
-
-def node_table(model: RandomForestClassificationModel, scratch: Folder) -> DataFrame:
-    """The nodes of a trained forest, read from Spark's saved form of it."""
-    model.save(scratch.path)
-    nodes = (scratch / "data").read_table().select("treeID", "nodeData.*")
-    return nodes.selectExpr(
-        "bigint(treeID) AS tree_no",
-        "bigint(id) AS node_no",
-        "leftChild < 0 AS is_leaf",
-        "bigint(split.featureIndex) AS feature_no",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-        "bigint(leftChild) AS left_no",
-        "bigint(rightChild) AS right_no",
-        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D) AS churn_share",
-        "rawCount AS n_rows",
-    )
-
-
-def with_forest_proba(
-    rows: DataFrame,
-    nodes: DataFrame,
-    prunings: dict[str, Pruning] | None = None,
-    broadcast_nodes: int = BROADCAST_NODES,
-) -> DataFrame:
-    """Add the trees' mean answer for the array `features`: as `churn_proba`, or one column per pruning.
+def with_forest_proba(rows: DataFrame, nodes: DataFrame, broadcast_nodes: int = BROADCAST_NODES) -> DataFrame:
+    """Add `churn_proba`, the trees' mean answer for the array `features`.
 
     A forest with more than `broadcast_nodes` nodes is applied in several passes over `rows`.
     """
-    prunings = prunings or {"churn_proba": Pruning()}
     sizes = dict(sorted(fetch_small(nodes.groupBy("tree_no").count(), _MOST_TREES, "trees")))
     if not sizes:
         raise ValueError("the forest has no trees")
     for pass_no, (first, last) in enumerate(_tree_ranges(sizes, broadcast_nodes)):
-        sums = _answer_sums(nodes.where(F.col("tree_no").between(first, last)), list(prunings.values()))
+        answer_sum = _answer_sum(nodes.where(F.col("tree_no").between(first, last)))
         if pass_no:
-            rows = checkpoint(rows).withColumn("more_sums", sums)
-            sums = F.zip_with("answer_sums", "more_sums", lambda earlier, more: earlier + more)
-        rows = rows.withColumn("answer_sums", sums).drop("more_sums")
-    means = {
-        name: F.col("answer_sums")[number] / sum(tree_no < pruning.n_trees for tree_no in sizes)
-        for number, (name, pruning) in enumerate(prunings.items())
-    }
-    return rows.withColumns(means).drop("answer_sums")
+            rows, answer_sum = checkpoint(rows), F.col("answer_sum") + answer_sum
+        rows = rows.withColumn("answer_sum", answer_sum)
+    return rows.withColumn("churn_proba", F.col("answer_sum") / len(sizes)).drop("answer_sum")
 
 
 def _tree_ranges(sizes: dict[int, int], most_nodes: int) -> Iterator[tuple[int, int]]:
@@ -90,26 +49,26 @@ def _tree_ranges(sizes: dict[int, int], most_nodes: int) -> Iterator[tuple[int,
     yield trees[0], trees[-1]
 
 
-def _answer_sums(nodes: DataFrame, prunings: Sequence[Pruning]) -> Column:
-    """Per pruning, the sum of the trees' answers for a row's `features`."""
-    shared = nodes.sparkSession.sparkContext.broadcast(_as_arrays(nodes.toArrow(), prunings))
+def _answer_sum(nodes: DataFrame) -> Column:
+    """The sum of the trees' answers for a row's `features`."""
+    shared = nodes.sparkSession.sparkContext.broadcast(_as_arrays(nodes.toArrow()))
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("double")
     def walk(features: pa.Array) -> pa.Array:
         roots, depth, feature_no, threshold, children, answers = shared.value
         values, row_start = features.values.to_numpy(), features.offsets.to_numpy()[:-1].astype(np.intp)
-        sums = np.zeros((len(features), answers.shape[1]))
+        sums = np.zeros(len(features))
         for root in roots:
             node = np.full(len(features), root)
             for _ in range(depth):
                 node = children[2 * node + (values[row_start + feature_no[node]] > threshold[node])]
             sums += answers[node]
-        return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * answers.shape[1], sums.ravel())
+        return pa.array(sums)
 
     return walk("features")
 
 
-def _as_arrays(table: pa.Table, prunings: Sequence[Pruning]) -> tuple:
+def _as_arrays(table: pa.Table) -> tuple:
     """Nodes as arrays indexed by position. A leaf is its own child, so all walks take equally many steps."""
     table = table.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
     nodes = {name: table[name].to_numpy() for name in table.column_names}
@@ -121,20 +80,11 @@ def _as_arrays(table: pa.Table, prunings: Sequence[Pruning]) -> tuple:
     )
     roots = positions[nodes["node_no"] == 0]
 
-    # Below a cut, every node answers as the node at the cut does. One walk then serves all prunings.
-    n_trees, max_depth, min_split = np.array([(p.n_trees, p.max_depth, p.min_split) for p in prunings]).T
-    n_rows = nodes["n_rows"] if min_split.any() else np.zeros(len(table))
-    answers = nodes["churn_share"][:, None] * (nodes["tree_no"][:, None] < n_trees)
-    is_cut = n_rows[:, None] < min_split
     level, depth = roots, 0
     while len(level := level[~is_leaf[level]]):
         if depth > len(table):
             raise ValueError("the forest's nodes form a cycle")
-        is_cut[level] |= depth >= max_depth
-        for child in (left[level], right[level]):
-            answers[child] = np.where(is_cut[level], answers[level], answers[child])
-            is_cut[child] |= is_cut[level]
         level, depth = np.union1d(left[level], right[level]), depth + 1
 
     children = np.column_stack([left, right]).ravel()
-    return roots, depth, np.maximum(nodes["feature_no"], 0), nodes["threshold"], children, answers
+    return roots, depth, np.maximum(nodes["feature_no"], 0), nodes["threshold"], children, nodes["churn_share"]

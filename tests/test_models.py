@@ -1,4 +1,4 @@
-"""Training, by held-out accuracy and by checks in NumPy. The ensembles are small to keep the tests short."""
+"""Training, by held-out accuracy and by checks in NumPy. Most ensembles are small to keep the tests short."""
 
 import math
 from dataclasses import replace
@@ -7,12 +7,13 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import small_table
 from holdfast.models.candidates import TrainedModel, candidate
-from holdfast.models.dataset import Dataset
-from holdfast.models.forest import Pruning, node_table, with_forest_proba
+from holdfast.models.dataset import Dataset, Folds
+from holdfast.models.forest import with_forest_proba
 from holdfast.plans import inputs, scoring, sql, streams, training
 from holdfast.schema import FEATURES
 from holdfast.settings import TrainingSettings
@@ -27,6 +28,21 @@ def of_test_part(rows):
     return [row for row in rows if row.split_name == "test"]
 
 
+def node_table(model, folder):
+    """The nodes of a trained forest in the form of the table `forest_nodes`."""
+    model.save(folder.path)
+    return (folder / "data").read_table().select("treeID", "nodeData.*").selectExpr(
+        "bigint(treeID) AS tree_no",
+        "bigint(id) AS node_no",
+        "leftChild < 0 AS is_leaf",
+        "bigint(split.featureIndex) AS feature_no",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+        "bigint(leftChild) AS left_no",
+        "bigint(rightChild) AS right_no",
+        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D) AS churn_share",
+    )
+
+
 @pytest.fixture(scope="module")
 def data(spark, medium_data):
     return Dataset.build(read_table(spark, medium_data, "subscribers"), SMALL)
@@ -135,6 +151,55 @@ def test_the_grid_search_refits_its_best_setting(spark, small_data, out):
     assert [row for row in rows if row.is_best] == [best] and best.cv_auc > 0.7
     refitted = TrainedModel.load(out / "forest").model
     assert (refitted.getNumTrees, refitted.getMaxDepth()) == (best.n_trees, best.max_depth)
+    assert len((out / "fold_scores").names()) == 36
+
+    folds = Folds(Dataset.build(read_table(spark, small_data, "subscribers")), 3)
+    direct = folds.fit(candidate("forest"), 1, numTrees=100, maxDepth=10, minInstancesPerNode=2)
+    reported = next(row for row in rows if row[:3] == (100, 10, 5)).fold_aucs[1]
+    assert reported == pytest.approx(pairwise_auc(direct.predict(folds.held_out(1)).collect()))
+
+
+def test_prepared_rows_give_the_same_forest_as_plain_ones(data):
+    forest = candidate("forest", SMALL)
+    assert Folds(data, 3).fit(forest).importances == forest.fit(data.part("train"), data.encoder).importances
+
+
+def test_deep_boosting_at_full_size_reaches_its_floor(spark, medium_data):
+    rows = of_test_part(training.train_boosting_deep_variants(spark, medium_data).collect())
+    for name in ("boosting_deep", "boosting_deep_balanced"):
+        assert pairwise_auc([row for row in rows if row.model_name == name]) >= 0.72
+
+
+def test_the_validation_loss_falls_below_a_half(spark, data_root):
+    curve = training.boosting_loss_by_round(spark, str(data_root / "sf0.1"), TrainingSettings(boosting_rounds=20))
+    assert curve.where("is_best").first().val_loss < 0.5
+
+
+@pytest.mark.parametrize("name", ["logistic", "forest"])
+def test_factors_under_the_chosen_model_equal_those_worked_out_in_numpy(spark, small_data, out, name):
+    settings = replace(SMALL, models=(name,))
+    found = training.attribution_by_trained_model(spark, small_data, out.path, training=settings)
+    saved = out / "training" / "models" / name
+    model, table = TrainedModel.load(saved).model, run_sql(small_data, sql.statement("build_feature_table"))
+    values = np.column_stack([table[feature].to_numpy() for feature in FEATURES]).astype(float)
+    probas = np.array([model.predictProbability(Vectors.dense(row))[1] for row in values])
+    if name == "logistic":
+        weights = model.coefficients.toArray()
+        without = (values @ weights + model.intercept)[:, None] - values * weights
+        contributions = abs(probas[:, None] - 1 / (1 + np.exp(-without)))
+    else:
+        weights = model.featureImportances.toArray()
+        contributions = weights * (1 + abs(values))
+    expected = [
+        (customer_id, reason_no, label, name, float(proba), FEATURES[at], *map(float, (row[at], weights[at], own[at])))
+        for customer_id, label, proba, row, own in zip(
+            table["customer_id"].to_pylist(), table["label"].to_pylist(), probas, values, contributions
+        )
+        for reason_no, at in enumerate(np.argsort(-own, kind="stable")[:5], 1)
+    ]
+    assert_same_rows(found.drop("split_name").collect(), expected)
+    named = training.attribution_by_trained_model(spark, small_data, model_dir=saved.path)
+    assert_same_rows(named.collect(), found.collect())
 
 
 def test_a_node_table_scores_like_the_forest_it_came_from(data, out):
@@ -146,29 +211,22 @@ def test_a_node_table_scores_like_the_forest_it_came_from(data, out):
         assert_same_rows(scored.select("customer_id", "churn_proba").collect(), expected)
 
 
-def test_prunings(spark):
+def test_a_value_at_the_threshold_goes_left(spark):
     schema = (
         "tree_no long, node_no long, is_leaf boolean, feature_no long, threshold double,"
-        " left_no long, right_no long, churn_share double, n_rows long"
+        " left_no long, right_no long, churn_share double"
     )
     nodes = [
-        (0, 0, False, 0, 1.0, 7, 3, 0.5, 10),
-        (0, 7, False, 1, 0.0, 8, 9, 0.25, 4),
-        (0, 3, True, -1, 0.0, -1, -1, 0.75, 6),
-        (0, 8, True, -1, 0.0, -1, -1, 0.0, 3),
-        (0, 9, True, -1, 0.0, -1, -1, 1.0, 1),
-        (1, 0, True, -1, 0.0, -1, -1, 0.5, 10),
+        (0, 0, False, 0, 1.0, 7, 3, 0.5),
+        (0, 7, False, 1, 0.0, 8, 9, 0.25),
+        (0, 3, True, -1, 0.0, -1, -1, 0.75),
+        (0, 8, True, -1, 0.0, -1, -1, 0.0),
+        (0, 9, True, -1, 0.0, -1, -1, 1.0),
+        (1, 0, True, -1, 0.0, -1, -1, 0.5),
     ]
-    prunings = {
-        "whole": Pruning(),
-        "first_tree": Pruning(n_trees=1),
-        "one_split": Pruning(1, max_depth=1),
-        "four_rows": Pruning(1, min_split=4),
-        "five_rows": Pruning(1, min_split=5),
-    }
     rows = small_table(spark, [("left", [1.0, 0.1]), ("right", [1.1, 0.0])], "id string, features array<double>")
-    scored = with_forest_proba(rows, small_table(spark, nodes, schema), prunings).drop("features")
-    assert_same_rows(scored.collect(), [("left", 0.75, 1.0, 0.25, 1.0, 0.25), ("right", 0.625, 0.75, 0.75, 0.75, 0.75)])
+    scored = with_forest_proba(rows, small_table(spark, nodes, schema)).drop("features")
+    assert_same_rows(scored.collect(), [("left", 0.75), ("right", 0.625)])
 
 
 def test_the_loss_curve_ends_at_the_log_loss_of_the_whole_model(spark, medium_data):
