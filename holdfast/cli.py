@@ -19,6 +19,7 @@ from holdfast import plans
 from holdfast.plans.exports import refresh_feeds
 from holdfast.plans.loading import load_customers
 from holdfast.plans.main_run import ChurnRun
+from holdfast.plans.retention import plan_for_request
 from holdfast.session import build_session
 from holdfast.settings import RunSettings, StreamSettings
 from holdfast.sources.deliveries import read_deliveries
@@ -78,6 +79,12 @@ def _feeds(options: argparse.Namespace) -> None:
     refresh_feeds(Folder(spark, options.exports), Folder(spark, options.output))
 
 
+def _ask(options: argparse.Namespace) -> None:
+    request, limits = json.loads(options.request.read_bytes()), _settings(options).limits
+    answer = plan_for_request(_session(options), options.data, request, _service(options), options.model, limits)
+    print(json.dumps(answer.asDict(), ensure_ascii=False, indent=2))
+
+
 def _list(options: argparse.Namespace) -> None:
     for name, job in sorted(jobs().items()):
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
@@ -98,7 +105,7 @@ def _job(options: argparse.Namespace) -> None:
     given = {name: value for name, value in flags.items() if value is not None}
     if unused := [name for name in given if name not in accepted]:
         raise ValueError(f"{options.name} takes no {', '.join(unused)}")
-    shared = {"settings": settings, "training": settings.training, "limits": settings.limits}
+    shared = {"settings": settings} | {name: getattr(settings, name) for name in ("training", "limits", "grading")}
     given |= {name: value for name, value in shared.items() if name in accepted}
     job(_session(options), options.data, **given).show()
 
@@ -160,6 +167,11 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument("exports")
     feeds.add_argument("--output", required=True)
 
+    ask = command("ask", _ask, "analyse one customer and write their plan", tuned)
+    ask.add_argument("request", type=Path, help="JSON file with the customer's features")
+    ask.add_argument("data")
+    ask.add_argument("--model", metavar="FOLDER", help="a model saved by a training job")
+
     job = command("job", _job, "run one job on a folder of tables", tuned)
     job.add_argument("name")
     job.add_argument("data")

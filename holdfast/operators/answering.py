@@ -12,10 +12,13 @@ from holdfast.functions.risk import risk_level
 from holdfast.models.scorer import Scorer
 from holdfast.operators.attribution import factor_names, with_descriptions, with_factors
 from holdfast.operators.report import graded
-from holdfast.operators.retention import with_rule_plan
+from holdfast.operators.retention import prefer_service_plan, with_prompt, with_rule_plan
 from holdfast.settings import RiskLimits
 from holdfast.wording import Policies
 
+# What prompts and plans call a customer whom the request doesn't name.
+ANONYMOUS = "DEMO"
+
 
 def rejected(requests: DataFrame, model: Scorer) -> DataFrame:
     """The requests that lack a feature, with the names in `missing_features`."""
@@ -33,13 +36,8 @@ def scored(requests: DataFrame, model: Scorer, limits: RiskLimits = RiskLimits()
 def answers(requests: DataFrame, model: Scorer, policies: Policies, limits: RiskLimits = RiskLimits()) -> DataFrame:
     """The full answer to each complete request: level, main factors, strategies and a rule plan."""
     explained = with_factors(scored(requests, model, limits), model.contributions())
-    described = graded(with_descriptions(explained, model.encoder, model.display_names), limits)
-    # A request has neither contact details nor staff notes; the analysis stands in for the latter.
-    unknown = F.lit(None).cast("string")
-    detailed = described.withColumns(
-        {"churn_reason": F.col("analysis_text"), "customer_name": unknown, "phone": unknown}
-    )
-    return with_rule_plan(detailed, policies).select(
+    described = with_descriptions(explained, model.encoder, model.display_names)
+    return _with_rule_plan(described, policies, limits).select(
         "request_id",
         "customer_id",
         "churn_proba",
@@ -53,5 +51,40 @@ def answers(requests: DataFrame, model: Scorer, policies: Policies, limits: Risk
     )
 
 
+def prompts(requests: DataFrame, model: Scorer, policies: Policies, limits: RiskLimits = RiskLimits()) -> DataFrame:
+    """Each complete request with its `analysis_text`, which quotes the values of all factors, and its `prompt`."""
+    names = model.encoder.names
+    explained = with_factors(scored(requests, model, limits), model.contributions())
+    described = with_descriptions(explained, model.encoder, model.display_names, names)
+    named = described.withColumns(
+        {"asked_id": F.col("customer_id"), "customer_id": F.coalesce("customer_id", F.lit(ANONYMOUS))}
+    )
+    shown = ["request_id", "asked_id", "customer_id", "churn_proba", "analysis_text", "prompt"]
+    return with_prompt(named, model.display_names, policies).select(*shown, *map(sql_name, names))
+
+
+def service_plans(answered: DataFrame, policies: Policies, limits: RiskLimits = RiskLimits()) -> DataFrame:
+    """For `prompts` with the service's answers: each request's plan, by rule where the call has a `failure`."""
+    return prefer_service_plan(_with_rule_plan(answered, policies, limits)).select(
+        "request_id",
+        F.col("asked_id").alias("customer_id"),
+        "churn_proba",
+        "risk_level",
+        "analysis_text",
+        "prompt",
+        "plan_source",
+        "service_plan",
+        "plan_text",
+        "failure",
+    )
+
+
+def _with_rule_plan(described: DataFrame, policies: Policies, limits: RiskLimits) -> DataFrame:
+    # A request has neither contact details nor staff notes; the analysis stands in for the latter.
+    unknown = F.lit(None).cast("string")
+    details = {"churn_reason": F.col("analysis_text"), "customer_name": unknown, "phone": unknown}
+    return with_rule_plan(graded(described, limits).withColumns(details), policies)
+
+
 def _is_complete(names: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{sql_name(name)} IS NOT NULL" for name in names))

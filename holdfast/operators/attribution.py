@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.barrier import computed_once
-from holdfast.functions.literals import constant, sql_double, sql_text, sql_texts
+from holdfast.functions.literals import constant, sql_double, sql_name, sql_text, sql_texts
 from holdfast.functions.numbers import percent_text, plain_text
 from holdfast.functions.text import joined
 from holdfast.operators.encoding import FeatureEncoder
-from holdfast.schema import SCALED_FEATURES, SEGMENT_FEATURES
+from holdfast.schema import NUMBER_FEATURES, SCALED_FEATURES, SEGMENT_FEATURES
 
 MAIN_FACTORS = 5
 
@@ -63,14 +63,26 @@ def factor_rows(explained: DataFrame, encoder: FeatureEncoder) -> DataFrame:
     )
 
 
+def gathered_factors(rows: DataFrame, encoder: FeatureEncoder, by: Sequence[str]) -> DataFrame:
+    """Undo `factor_rows`: one row with `factors` for each value of the columns `by`, which identify a customer."""
+    feature_no = (F.array_position(constant(encoder.names, "array<string>"), F.col("feature")) - 1).cast("int")
+    factor = F.struct("reason_no", "contribution", feature_no.alias("feature_no"))
+    return rows.groupBy(*by).agg(F.sort_array(F.collect_list(factor)).alias("factors"))
+
+
 def factor_names(encoder: FeatureEncoder) -> Column:
     """The features of a row's `factors`."""
     return _per_factor(encoder, lambda number: f"{sql_texts(encoder.names)}[{number}]")
 
 
-def with_descriptions(explained: DataFrame, encoder: FeatureEncoder, display_names: dict[str, str]) -> DataFrame:
+def with_descriptions(
+    explained: DataFrame,
+    encoder: FeatureEncoder,
+    display_names: dict[str, str],
+    quoted_features: Sequence[str] = QUOTED_FEATURES,
+) -> DataFrame:
     """Add `descriptions`, one for each of the row's `factors`, and the summary `analysis_text`."""
-    quoted = F.array(*(shown_value(name) if name in QUOTED_FEATURES else F.lit(None) for name in encoder.names))
+    quoted = F.array(*(shown_value(name) if name in quoted_features else F.lit(None) for name in encoder.names))
 
     def description(number: str) -> str:
         return f"""{sql_texts(display_names[name] for name in encoder.names)}[{number}] || CASE
@@ -89,9 +101,9 @@ def with_descriptions(explained: DataFrame, encoder: FeatureEncoder, display_nam
 
 def shown_value(name: str) -> Column:
     """A feature's stored value as text. Charges have at least one decimal."""
-    if name in SCALED_FEATURES:
-        return plain_text(name, min_places=0 if name == "tenure" else 1)
-    return F.col(name)
+    if name in NUMBER_FEATURES:
+        return plain_text(name, min_places=1 if name.endswith("_charges") else 0)
+    return F.col(sql_name(name)).cast("string")
 
 
 def drivers_by_level(graded: DataFrame, encoder: FeatureEncoder, contributions: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from holdfast.functions.reasons import warning_reason
 from holdfast.functions.risk import reason_weight, risk_level, spend_weight
 from holdfast.operators.ranking import with_rank
 from holdfast.schema import OPTIONAL_HEADINGS, SCALED_FEATURES, SEGMENT_FEATURES
-from holdfast.settings import RiskLimits, checked_count, checked_level
+from holdfast.settings import RiskLimits, checked_count, checked_grading, checked_level
 from holdfast.wording import Policies
 
 DETAILS = (*SCALED_FEATURES, *SEGMENT_FEATURES, *OPTIONAL_HEADINGS)
@@ -37,7 +37,21 @@ def graded(scores: DataFrame, limits: RiskLimits = RiskLimits()) -> DataFrame:
 
 def ranked(scores: DataFrame, limits: RiskLimits = RiskLimits()) -> DataFrame:
     """All scores `graded`, with `rank_no` from the riskiest customer down."""
-    return with_rank(graded(scores, limits), _riskiest_first())
+    return with_risk_rank(graded(scores, limits))
+
+
+def with_risk_rank(graded_rows: DataFrame) -> DataFrame:
+    """Add `rank_no` from the riskiest customer down. The rows come back in that order."""
+    return with_rank(graded_rows, _riskiest_first())
+
+
+def regraded(graded_scores: DataFrame, customers: DataFrame, grading: str, limits: RiskLimits) -> DataFrame:
+    """The scores with `risk_level` by the chosen grading. Grading by composite adds `composite_score`; ranks stay."""
+    if checked_grading(grading) == "probability":
+        return graded_scores
+    weighted = with_composite_score(with_details(graded_scores, customers), "exact_proba")
+    levelled = weighted.withColumn("risk_level", risk_level("composite_score", limits))
+    return levelled.select(*graded_scores.columns, "composite_score")
 
 
 def riskiest(scores: DataFrame, count: int, limits: RiskLimits = RiskLimits()) -> DataFrame:
@@ -46,16 +60,13 @@ def riskiest(scores: DataFrame, count: int, limits: RiskLimits = RiskLimits()) -
     return top.withColumn("rank_no", F.row_number().over(Window.orderBy(*_riskiest_first())).cast("long"))
 
 
-def riskiest_of_levels(
-    scores: DataFrame, levels: Sequence[str], count: int, limits: RiskLimits = RiskLimits()
-) -> DataFrame:
-    """The first `count` rows of `ranked` in each of `levels`, with their overall ranks.
+def riskiest_of_levels(rows: DataFrame, levels: Sequence[str], count: int) -> DataFrame:
+    """The `count` riskiest of the graded `rows` in each of `levels`, with their overall ranks.
 
     Only customers who share a shown probability with one of these are sorted; the others are just
     counted. Four decimals allow 10,001 probabilities, which bounds the window and the broadcast.
     """
     levels, count = [checked_level(level) for level in levels], checked_count(count)
-    rows = graded(scores, limits)
     downward = Window.orderBy(F.desc("churn_proba"))
     n_ahead_in_level = F.sum("count").over(downward.partitionBy("risk_level")) - F.col("count")
     needed = (
@@ -87,13 +98,13 @@ def with_reason(detailed: DataFrame) -> DataFrame:
 
 
 def warning_report(
-    ranked_scores: DataFrame, customers: DataFrame, policies: Policies, report_time: datetime
+    graded_scores: DataFrame, customers: DataFrame, policies: Policies, report_time: datetime
 ) -> DataFrame:
-    """The report's rows for scores that have their `rank_no`."""
-    return with_details(ranked_scores, customers).select(
+    """The report's rows. They have a `rank_no` and a `composite_score` if the scores do."""
+    figures = [name for name in ("rank_no", "churn_proba", "composite_score") if name in graded_scores.columns]
+    return with_details(graded_scores, customers).select(
         "customer_id",
-        "rank_no",
-        "churn_proba",
+        *figures,
         "risk_level",
         policies.label().alias("risk_label"),
         policies.strategy().alias("strategy"),

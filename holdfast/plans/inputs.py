@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.candidates import TrainedModel
 from holdfast.models.scorer import Scorer, TableModel
-from holdfast.operators.report import graded
+from holdfast.operators.report import graded, regraded
 from holdfast.settings import RiskLimits
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import read_table, spread
 from holdfast.storage import Folder
 from holdfast.wording import Policies
 
@@ -28,6 +28,9 @@ def stored_policies(spark: SparkSession, data_dir: str) -> Policies:
     return Policies.from_table(read_table(spark, data_dir, "risk_policies"))
 
 
-def graded_scores(spark: SparkSession, data_dir: str, limits: RiskLimits) -> DataFrame:
-    """The table `risk_scores`, graded."""
-    return graded(read_table(spark, data_dir, "risk_scores"), limits)
+def graded_scores(spark: SparkSession, data_dir: str, limits: RiskLimits, grading: str = "probability") -> DataFrame:
+    """The table `risk_scores`, graded. Only grading by composite needs the table `subscribers`."""
+    scores = graded(read_table(spark, data_dir, "risk_scores"), limits)
+    if grading == "probability":
+        return scores
+    return regraded(spread(scores, "customer_id"), read_table(spark, data_dir, "subscribers"), grading, limits)

@@ -14,18 +14,28 @@ from holdfast.sources.tables import read_table, spread
 from holdfast.storage import Folder
 
 
-def full_report(spark: SparkSession, data_dir: str, limits: RiskLimits, report_time: datetime) -> DataFrame:
-    """The warning report with all its columns."""
-    ranked = spread(report.ranked(read_table(spark, data_dir, "risk_scores"), limits), "customer_id")
-    return report.warning_report(ranked, _customers(spark, data_dir), stored_policies(spark, data_dir), report_time)
+def full_report(
+    spark: SparkSession, data_dir: str, limits: RiskLimits, report_time: datetime, grading: str = "probability"
+) -> DataFrame:
+    """The warning report with all its columns, in rank order. Details are joined first, so it is sorted once."""
+    customers, scores = _customers(spark, data_dir), spread(graded_scores(spark, data_dir, limits), "customer_id")
+    graded = report.regraded(scores, customers, grading, limits)
+    rows = report.warning_report(graded, customers, stored_policies(spark, data_dir), report_time)
+    return report.with_risk_rank(rows).select("customer_id", "rank_no", *rows.columns[1:])
 
 
 def warning_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: RiskLimits = RiskLimits()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limits: RiskLimits = RiskLimits(),
+    grading: str = "probability",
 ) -> DataFrame:
     """Rank every scored customer, with level, strategy and a reason. Writes `report`, with contact details."""
-    target = Folder.output(spark, out_dir, "report") / "report"
-    return target.write_table(full_report(spark, data_dir, limits, datetime.now())).select(
+    # A table needs no order, so only the narrow scores are sorted.
+    ranked = spread(report.with_risk_rank(graded_scores(spark, data_dir, limits, grading)), "customer_id")
+    rows = report.warning_report(ranked, _customers(spark, data_dir), stored_policies(spark, data_dir), datetime.now())
+    return (Folder.output(spark, out_dir, "report") / "report").write_table(rows).select(
         "customer_id",
         "rank_no",
         "churn_proba",

@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.cleanup import clean_reply, dashboard_line
+from holdfast.functions.literals import small_table, sql_name
 from holdfast.functions.risk import risk_level
-from holdfast.operators import report, retention
-from holdfast.plans.inputs import graded_scores, stored_policies, table_model
+from holdfast.operators import answering, report, retention
+from holdfast.plans.inputs import graded_scores, saved_model, stored_policies, table_model
 from holdfast.session import checkpoint
 from holdfast.settings import RiskLimits
 from holdfast.sinks.spreadsheets import export_plans
 from holdfast.sources.tables import read_table, spread
-from holdfast.sources.text_service import TextService, with_service_answer
+from holdfast.sources.text_service import TextService, service_name, stored_answers, with_service_answer
 from holdfast.storage import Folder
 from holdfast.wording import DEFAULT_POLICIES, Policies
 
 
-def rule_retention_plans(spark: SparkSession, data_dir: str, limits: RiskLimits = RiskLimits()) -> DataFrame:
+def rule_retention_plans(
+    spark: SparkSession, data_dir: str, limits: RiskLimits = RiskLimits(), grading: str = "probability"
+) -> DataFrame:
     """Write a personal retention plan by rule for every scored customer."""
-    graded = spread(graded_scores(spark, data_dir, limits), "customer_id")
-    detailed = report.with_details(graded, read_table(spark, data_dir, "subscribers"))
+    customers = read_table(spark, data_dir, "subscribers")
+    graded = report.regraded(spread(graded_scores(spark, data_dir, limits), "customer_id"), customers, grading, limits)
+    detailed = report.with_details(graded, customers)
     plans = retention.with_rule_plan(detailed, stored_policies(spark, data_dir))
     return plans.select("customer_id", "risk_level", "reasons", "masked_phone", "measures", "strategies", "plan_text")
 
@@ -46,22 +51,71 @@ def generate_plans_by_service(
     same `out_dir` after a stop doesn't pay for them again.
     """
     policies, out = stored_policies(spark, data_dir), Folder.output(spark, out_dir, "service-plans")
-    out.start_or_resume(limits)
+    inputs = _tables(spark, data_dir, "risk_scores", "subscribers", "model_features", "risk_policies")
+    out.start_or_resume(limits, service=service_name(service), **inputs)
 
-    def ask() -> DataFrame:
-        prompted = _prompted(spark, data_dir, policies, limits)
-        prompts = prompted.select("customer_id", "churn_proba", *report.DETAILS, "prompt")
-        # Calls take far longer than their bytes suggest, so every core gets its share.
-        return with_service_answer(prompts.repartition(spark.sparkContext.defaultParallelism, "customer_id"), service)
+    def prompts() -> DataFrame:
+        return (
+            _prompted(spark, data_dir, policies, limits).select("customer_id", "churn_proba", *report.DETAILS, "prompt")
+        )
 
     def plans() -> DataFrame:
-        answered = report.with_reason(report.graded((out / "answers").ensure_table(ask), limits))
+        answered = report.with_reason(report.graded(stored_answers(prompts, "customer_id", service, out), limits))
         chosen = retention.prefer_service_plan(retention.with_rule_plan(answered, policies))
         return chosen.select("customer_id", "churn_proba", "plan_source", "failure", "plan_text")
 
     return (out / "plans").ensure_table(plans)
 
 
+def request_plans_by_service(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    service: TextService | None = None,
+    model_dir: str | None = None,
+    limits: RiskLimits = RiskLimits(),
+) -> DataFrame:
+    """Give each request an analysis and a plan by `service`; where it fails or isn't set, the rule plan stands.
+
+    Writes `plans`, which adds the report time and each failed call's cause, and `rejected_requests`, which
+    are never sent. As in `generate_plans_by_service`, a repeated run doesn't pay for stored `answers` again.
+    """
+    model, policies = saved_model(spark, data_dir, model_dir), stored_policies(spark, data_dir)
+    out = Folder.output(spark, out_dir, "request-plans")
+    inputs = _tables(spark, data_dir, "score_requests", "risk_policies")
+    model_source = model_dir or read_table(spark, data_dir, "model_features")
+    started_at = out.start_or_resume(limits, service=service_name(service), model=model_source, **inputs)
+    asked = inputs["score_requests"].distinct()
+    (out / "rejected_requests").ensure_table(lambda: answering.rejected(asked, model))
+
+    def plans() -> DataFrame:
+        answered = stored_answers(lambda: answering.prompts(asked, model, policies, limits), "request_id", service, out)
+        return answering.service_plans(answered, policies, limits).select("*", report.report_time_column(started_at))
+
+    return (out / "plans").ensure_table(plans).drop("churn_proba", "failure", "report_time")
+
+
+def plan_for_request(
+    spark: SparkSession,
+    data_dir: str,
+    request: Mapping[str, object],
+    service: TextService | None = None,
+    model_dir: str | None = None,
+    limits: RiskLimits = RiskLimits(),
+) -> Row:
+    """The answer of `request_plans_by_service` for one customer's features and, optionally, `customer_id`."""
+    model, policies = saved_model(spark, data_dir, model_dir), stored_policies(spark, data_dir)
+    if missing := [name for name in model.encoder.names if request.get(name) is None]:
+        raise ValueError(f"the request lacks {', '.join(missing)}")
+    names = ["customer_id", *model.encoder.names]
+    values = [None if request.get(name) is None else str(request[name]) for name in names]
+    schema = ", ".join(["request_id long", *(f"{sql_name(name)} string" for name in names)])
+    asked = small_table(spark, [[request.get("request_id"), *values]], schema)
+    prompts = answering.prompts(asked, model, policies, limits)
+    (answer,) = answering.service_plans(with_service_answer(prompts, service), policies, limits).collect()
+    return answer
+
+
 def retention_plan_batch(
     spark: SparkSession,
     data_dir: str,
@@ -69,10 +123,11 @@ def retention_plan_batch(
     level: str = "HIGH",
     count: int = 10,
     limits: RiskLimits = RiskLimits(),
+    grading: str = "probability",
 ) -> DataFrame:
     """Export a plan for the riskiest customers of a level: the service's newest answer, or else the rule plan."""
     policies, now = stored_policies(spark, data_dir), datetime.now()
-    targets = checkpoint(report.riskiest_of_levels(read_table(spark, data_dir, "risk_scores"), [level], count, limits))
+    targets = checkpoint(report.riskiest_of_levels(graded_scores(spark, data_dir, limits, grading), [level], count))
 
     def of_targets(name: str) -> DataFrame:
         """Narrowing a large table first lets Spark broadcast the few targets, which an outer join can't."""
@@ -114,3 +169,7 @@ def _prompted(spark: SparkSession, data_dir: str, policies: Policies, limits: Ri
     customers = spread(read_table(spark, data_dir, "subscribers"), "customer_id").join(scores, "customer_id")
     described = model.describe(customers.withColumn("risk_level", risk_level(limits=limits)))
     return retention.with_prompt(described, model.display_names, policies)
+
+
+def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in names}

@@ -52,6 +52,9 @@ def test_the_run_writes_all_its_outputs(finished):
     plans, full, high = map(read_sheets, sorted(folder.glob("exports/*.csv")))
     assert len(full) == len(rows) and full[0]["主要风险因素"].count(" | ") == 4
     assert [plan["customer_id"] for plan in plans] == [row["客户ID"] for row in high[:10]]
+    factors = pq.read_table(folder / "factors", columns=["customer_id", "reason_no", "churn_proba"]).to_pylist()
+    expected = [(row.customer_id, reason_no, row.churn_proba) for row in rows for reason_no in range(1, 6)]
+    assert_same_rows([factor.values() for factor in factors], expected)
 
 
 def test_a_resumed_run_redoes_nothing_and_ends_like_an_unbroken_one(spark, medium_data, finished, out, monkeypatch):
@@ -86,6 +89,34 @@ def test_a_run_cannot_be_resumed_with_other_settings(spark, medium_data, finishe
         main_run.churn_run_end_to_end(spark, medium_data, str(finished[0]), replace(SMALL, plan_customers=3))
 
 
+def test_a_run_cannot_be_resumed_on_other_files(spark, small_data, finished):
+    with pytest.raises(ValueError, match=r"other inputs \(customers"):
+        main_run.churn_run_end_to_end(spark, small_data, str(finished[0]), SMALL)
+
+
+def test_a_run_that_discovers_its_extra_features_and_grades_by_composite(tmp_path, out):
+    lines = [f"c{number},110,{number},d{number % 3},{'Yes' if number < 60 else 'No'}" for number in range(200)]
+    inbox = write_files(
+        tmp_path / "inbox", {"a.csv": "\n".join(["customerID,MonthlyCharges,calls,desk,Churn", *lines]).encode()}
+    )
+    settings = RunSettings(TrainingSettings(models=("logistic",), folds=2), discover_extras=True, grading="composite")
+    run = main_run.ChurnRun(out, settings)
+    assert pairwise_auc(run.on_paths(inbox).collect()) == 1
+    features = TrainedModel.load(out / "training" / "models" / "logistic").encoder.features
+    assert [(feature.name, feature.kind) for feature in features[19:]] == [
+        ("extra_calls", "number"),
+        ("extra_desk", "category"),
+    ]
+    for row in (out / "report").read_table().collect():
+        assert (
+            row.risk_level
+            == level_of(row.composite_score) and row.composite_score >= min(1.3 * row.churn_proba - 1e-3, 1)
+        )
+    write_files(tmp_path / "inbox", {"b.csv": b"customerID,Churn\nnew,No"})
+    with pytest.raises(ValueError, match="other inputs"):
+        run.on_paths(inbox)
+
+
 def test_a_run_with_extra_features_and_a_text_service(medium_data, tmp_path, out):
     settings = RunSettings(
         TrainingSettings(models=("logistic",), folds=2),
@@ -128,7 +159,10 @@ def test_the_commands(spark, small_data, tmp_path, capsys):
     stored, settings = tmp_path / "without_contacts.parquet", tmp_path / "settings.json"
     pq.write_table(pq.read_table(f"{small_data}/subscribers.parquet", columns=list(STANDARD_HEADINGS)), stored)
     settings.write_text(json.dumps({"training": {"models": ["logistic"], "folds": 2}, "limits": {"high": 0.9}}))
+    request = tmp_path / "request.json"
+    request.write_text(json.dumps(pq.read_table(stored).drop_null().to_pylist()[0]))
     commands = {
+        '"plan_source": "rule"': ["ask", request, small_data],
         "logistic": ["run", inbox, "--output", run, "--settings", settings],
         "rank_no": ["run", stored, "--source", "parquet", "--output", tmp_path / "rerun", "--settings", settings],
         "": ["feeds", run / "exports", "--output", tmp_path / "feeds"],

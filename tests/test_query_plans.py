@@ -5,6 +5,7 @@ import re
 import pytest
 
 from holdfast.plans import evaluation, exploration, exports, loading, preparation, reporting, scoring
+from holdfast.sinks import spreadsheets
 
 
 @pytest.fixture
@@ -37,8 +38,23 @@ def test_work_per_customer_needs_neither_a_shuffle_nor_python(plan_of, job):
 
 
 def test_records_are_reduced_before_they_are_shuffled_by_customer(plan_of):
-    below_shuffles = re.findall(r"Exchange hashpartitioning\(customer_id.*\n(.*)", plan_of(loading.dedup_keep_first))
-    assert below_shuffles and all("partial_min_by" in step for step in below_shuffles)
+    plan = plan_of(loading.dedup_keep_first)
+    below_shuffles = re.findall(r"Exchange hashpartitioning\(customer_key#\d+, \d.*\n(.*)", plan)
+    assert len(below_shuffles) == 2 and all(re.search("partial_(min_by|count)", step) for step in below_shuffles)
+    assert plan.count("Exchange") == 3
+
+
+def test_a_curve_is_not_shuffled_or_sorted_again(plan_of):
+    assert not re.search(r"Exchange \w+partitioning|Sort|Window", plan_of(evaluation.roc_points))
+    assert len(re.findall(r"Exchange \w+partitioning|Sort|Window", plan_of(evaluation.model_metrics))) == 1
+
+
+def test_both_lists_are_written_from_one_sort(spark, small_data, monkeypatch, capsys):
+    write_csv = spreadsheets.write_csv
+    monkeypatch.setattr(spreadsheets, "write_csv", lambda rows, target: rows.explain() or write_csv(rows, target))
+    exports.export_warning_lists(spark, small_data)
+    plans = capsys.readouterr().out
+    assert plans.count("Scan ExistingRDD") == 2 and not re.search("Exchange|Sort|Join", plans)
 
 
 def test_a_large_city_is_cut_to_its_top_before_the_shuffle(plan_of):

@@ -2,13 +2,16 @@
 
 import io
 import json
+from contextlib import nullcontext
 from pathlib import Path
+from types import SimpleNamespace
+from urllib.error import HTTPError
 
 import pytest
 
-from holdfast.plans import retention, sql, streams
+from holdfast.plans import exports, retention, sql, streams
 from holdfast.sources import text_service
-from tests.brute_force import answer_of, cleaned_reply, newest_answers
+from tests.brute_force import answer_of, cleaned_reply, half_even, newest_answers
 from tests.support import assert_matches_sql, assert_same_rows, read_sheets, run_sql, stored_rows
 
 HEADINGS = ["【风险概览】", "【流失原因分析】", "【针对性挽留措施】", "【通用挽留措施】", "【执行建议】"]
@@ -74,8 +77,106 @@ def test_a_failed_call_falls_back_to_the_rule_plan(spark, awkward_data, out):
         else:
             assert (plan.plan_source, plan.plan_text) == ("rule", by_rule[plan.customer_id]) and plan.failure
 
-    # Had the repeated job asked again, it would have found no service.
-    assert_same_rows(retention.generate_plans_by_service(spark, awkward_data, out.path).collect(), plans)
+    assert_same_rows(retention.generate_plans_by_service(spark, awkward_data, out.path, service).collect(), plans)
+
+
+def test_a_used_folder_is_refused_for_other_tables_or_another_service(spark, small_data, medium_data, out):
+    retention.generate_plans_by_service(spark, small_data, out.path)
+    with pytest.raises(ValueError, match="other inputs .*risk_scores, subscribers"):
+        retention.generate_plans_by_service(spark, medium_data, out.path)
+    with pytest.raises(ValueError, match=r"other inputs \(service\)"):
+        retention.generate_plans_by_service(spark, small_data, out.path, str.upper)
+    first, again, other = (text_service.chat_service("https://plans.example", model) for model in "aab")
+    assert text_service.service_name(first) == text_service.service_name(again) != text_service.service_name(other)
+
+
+def test_a_stopped_job_keeps_the_answers_that_it_has(spark, small_data, out, monkeypatch):
+    n_calls, ask = spark.sparkContext.accumulator(0), text_service.with_service_answer
+
+    def service(prompt):
+        n_calls.add(1)
+        return "a plan"
+
+    def ask_one_bucket(*arguments):
+        if n_calls.value:
+            raise InterruptedError
+        return ask(*arguments)
+
+    monkeypatch.setattr(text_service, "PROMPTS_PER_BUCKET", 40)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(text_service, "with_service_answer", ask_one_bucket)
+        retention.generate_plans_by_service(spark, small_data, out.path, service)
+    before_stop = n_calls.value
+    assert (
+        0 < before_stop < retention.generate_plans_by_service(spark, small_data, out.path, service).count()
+        == n_calls.value
+    )
+
+
+@pytest.mark.parametrize(
+    ("codes", "n_waits", "succeeds"), [([503, 429], 2, True), ([401], 0, False), ([500] * 4, 3, False)]
+)
+def test_passing_failures_are_retried_with_growing_waits(monkeypatch, codes, n_waits, succeeds):
+    waits, errors = [], [HTTPError("https://plans.example", code, "", None, None) for code in codes]
+
+    def service(prompt):
+        if errors:
+            raise errors.pop(0)
+        return prompt
+
+    monkeypatch.setattr(text_service, "time", SimpleNamespace(sleep=waits.append))
+    with nullcontext() if succeeds else pytest.raises(HTTPError):
+        assert text_service.with_retries(service)("a plan") == "a plan"
+    assert len(waits) == n_waits and waits == sorted(waits)
+
+
+def test_each_request_gets_its_own_prompt_and_plan(spark, awkward_data, out):
+    def service(prompt):
+        if len(prompt) % 2:
+            raise TimeoutError
+        return f"assistant\n{prompt.splitlines()[0]}。"
+
+    requests = {row["request_id"]: row for row in stored_rows(awkward_data, "score_requests")}
+    names = {row["feature"]: row["display_name"] for row in stored_rows(awkward_data, "model_features")}
+    labels = {row["risk_level"]: row["risk_label"] for row in stored_rows(awkward_data, "risk_policies")}
+    scored = {row["request_id"]: row for row in run_sql(awkward_data, sql.statement("scored_requests")).to_pylist()}
+    plans = retention.request_plans_by_service(spark, awkward_data, out.path, service).collect()
+    assert sorted(plan.request_id for plan in plans) == sorted(scored)
+    assert (out / "rejected_requests").read_table().count() == len(requests) - len(scored)
+    for plan in plans:
+        request, score = requests[plan.request_id], scored[plan.request_id]
+        shown_id = "DEMO" if request["customer_id"] is None else request["customer_id"]
+        percent, factors = f"{100 * half_even(score['churn_proba'], 3):.1f}%", score["top_features"]
+        described = [f"{names[feature]}：{request[feature]}" for feature in factors]
+        assert (plan.customer_id, plan.risk_level) == (request["customer_id"], score["risk_level"])
+        assert plan.analysis_text == f"该客户流失概率为 {percent}，主要风险因素为：{'、'.join(described[:3])}。"
+        assert plan.prompt.startswith(f"客户ID: {shown_id}\n流失概率: {percent}  风险等级: {labels[plan.risk_level]}\n\n")
+        assert all(f"\n  {number}. {text}（贡献度: 0." in plan.prompt for number, text in enumerate(described, 1))
+        if len(plan.prompt) % 2:
+            assert (plan.plan_source, plan.service_plan) == ("rule", None)
+            assert all(part in plan.plan_text for part in (shown_id, plan.analysis_text, *HEADINGS))
+        else:
+            assert plan[-3:] == ("service", f"客户ID: {shown_id}。", f"客户ID: {shown_id}。")
+    assert (out / "plans").read_table().where("(failure IS NULL) != (plan_source = 'service')").isEmpty()
+
+    request = requests[plans[0].request_id]
+    assert (
+        retention.plan_for_request(spark, awkward_data, request, service).asDict().items() >= plans[0].asDict().items()
+    )
+    with pytest.raises(ValueError, match="lacks tenure"):
+        retention.plan_for_request(spark, awkward_data, request | {"tenure": None}, service)
+
+
+def test_grading_by_composite_reaches_report_lists_and_plans(spark, data_dir, out):
+    result = exports.composite_warning_run(spark, data_dir, out.path)
+    assert_matches_sql(result.drop("plan_text"), data_dir, "composite_report")
+    assert result.where("(plan_text IS NULL) = (risk_level = 'HIGH')").isEmpty()
+    high = result.dropna(subset="plan_text").orderBy("rank_no").collect()
+    assert all(part in row.plan_text for row in high for part in (row.risk_label, *row.strategy.split("\n"), *HEADINGS))
+    (export,) = Path(out.path).glob("exports/warning_list_high_*")
+    assert [int(row["排名"]) for row in read_sheets(export)] == [row.rank_no for row in high]
+    batch = retention.retention_plan_batch(spark, data_dir, count=len(high) + 1, grading="composite")
+    assert sorted(row.rank_no for row in batch.collect()) == [row.rank_no for row in high]
 
 
 def test_without_a_service_all_plans_are_by_rule(spark, small_data):
@@ -99,5 +200,11 @@ def test_the_chat_service_sends_instructions_prompt_and_key(monkeypatch):
 
 
 def test_no_scores_give_no_plans(spark, empty_data):
-    for job in (retention.retention_plan_batch, retention.generate_plans_by_service, streams.stream_retention_plans):
+    by_service = (retention.generate_plans_by_service, retention.request_plans_by_service)
+    for job in (
+        *by_service,
+        retention.retention_plan_batch,
+        exports.composite_warning_run,
+        streams.stream_retention_plans,
+    ):
         assert job(spark, empty_data).collect() == []
