@@ -68,6 +68,10 @@ class _Level:
             for (_, positions, common), _ in self._induce(self._sorted_valleys(), naming=False):
                 yield positions, common
 
+    def table(self, size: int) -> np.ndarray:
+        """Zeros of a type that holds any position or rank."""
+        return spill.zeros(size, np.int32 if len(self.text) < 1 << 31 else np.int64, self.capacity)
+
     def queue(self) -> spill.DiskQueue:
         return spill.DiskQueue(self.bounds, self.capacity, self.block)
 
@@ -97,7 +101,7 @@ class _Level:
 
     def _valleys(self) -> np.ndarray:
         """The valleys in text order: each lies after a fall whose next change is a rise."""
-        valleys, count = spill.zeros(len(self.text) // 2, np.int64, self.capacity), 0
+        valleys, count = self.table(len(self.text) // 2), 0
         changes, rises = np.zeros(0, np.int64), np.zeros(0, bool)
         for start in range(0, len(self.text), self.block):
             steps = np.diff(self.text[start : start + self.block + 1].astype(np.int64))
@@ -115,7 +119,7 @@ class _Level:
             positions = valleys[start : start + self.block]
             seeds.push(self.tuples(positions[np.argsort(self.text[positions], kind="stable")], 1))
         # Valleys are never adjacent, so half a position identifies one.
-        from_top = spill.zeros(len(self.text) // 2 + 1, np.int64, self.capacity)
+        from_top = self.table(len(self.text) // 2 + 1)
         block, splitters = _block_size(len(valleys), self.capacity), []
         n_classes = n_names = n_seen = last_class = 0
         for (symbols, positions, tied), smaller in self._induce(seeds, naming=True):
@@ -160,7 +164,7 @@ class _Scan:
         self.n_scanned = 0
         self.last = (-1, 0, False)
         # Per symbol, the rank after that of the suffix which last induced one starting with it.
-        self.since = spill.zeros(int(level.bounds[-1]), np.int64, level.capacity)
+        self.since = level.table(int(level.bounds[-1]))
         # Per value, the last rank whose common prefix was no longer than that.
         self.last_at_most = np.full(level.cap + 1, -1)
 

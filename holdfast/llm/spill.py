@@ -38,7 +38,7 @@ def mapped(file: BinaryIO, dtype: type) -> np.ndarray:
 
 
 class DiskQueue:
-    """A priority queue of integer triples, which holds about `capacity` of them in memory and the rest on disk.
+    """A priority queue of triples of natural numbers, with about `capacity` of them in memory and the rest on disk.
 
     Triples are the columns of 3 x n arrays, and their first field is the priority. Bucket b takes the
     priorities from `bounds[b]` up to `bounds[b + 1]` and keeps its triples in order of arrival.
@@ -47,7 +47,7 @@ class DiskQueue:
     def __init__(self, bounds: np.ndarray, capacity: int, block: int):
         self._bounds, self._capacity, self._block = bounds, capacity, block
         self._held: dict[int, deque[np.ndarray]] = defaultdict(deque)
-        self._extents: dict[int, deque[tuple[int, int]]] = defaultdict(deque)
+        self._extents: dict[int, deque[tuple[int, np.dtype]]] = defaultdict(deque)
         self._n_held = 0
         self._file: BinaryIO | None = None
 
@@ -86,8 +86,15 @@ class DiskQueue:
         self._n_held -= triples.shape[1]
         return triples
 
-    def _read(self, offset: int, n_bytes: int) -> np.ndarray:
-        return np.frombuffer(os.pread(self._file.fileno(), n_bytes, offset), np.int64).reshape(3, -1)
+    def _read(self, offset: int, layout: np.dtype) -> np.ndarray:
+        extent = np.frombuffer(os.pread(self._file.fileno(), layout.itemsize, offset), layout)
+        return np.concatenate([extent[field] for field in layout.names], dtype=np.int64)
+
+    def _write(self, triples: np.ndarray) -> tuple[int, np.dtype]:
+        """Append triples to the file, each field in the narrowest type that holds it."""
+        offset, fields = self._file.tell(), [field.astype(np.min_scalar_type(field.max())) for field in triples]
+        self._file.writelines(fields)
+        return offset, np.dtype([("", field.dtype, field.shape) for field in fields])
 
     def _spill(self) -> None:
         self._file = self._file or spill_file()
@@ -96,8 +103,6 @@ class DiskQueue:
                 triples = np.concatenate(held, axis=1)
                 held.clear()
                 for start in range(0, triples.shape[1], self._block):
-                    offset = self._file.tell()
-                    n_bytes = self._file.write(triples[:, start : start + self._block].tobytes())
-                    self._extents[bucket].append((offset, n_bytes))
+                    self._extents[bucket].append(self._write(triples[:, start : start + self._block]))
         self._file.flush()
         self._n_held = 0
