@@ -298,6 +298,8 @@ class _Job:
         for positions, common in sorted_suffixes(text, self.width, self.sort_capacity):
             groups = np.append(np.zeros_like(leaders), np.cumsum(common < self.width))
             positions, last_group = np.append(leaders, positions), groups[-1]
+            may_repeat = (np.bincount(groups)[groups] > 1) | (groups == last_group)
+            positions, groups = positions[may_repeat], groups[may_repeat]
             piece = np.searchsorted(piece_starts, positions, side="right") - 1
             whole = positions - piece_starts[piece] < n_windows[piece]
             positions, groups, holders = positions[whole], groups[whole], doc_ids[piece[whole]]
