@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -48,6 +48,16 @@ def across_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * CHUNK_BYTES < size < cores * (8 << 20) else rows
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of them. Stating it keeps Spark from merging small partitions that stand for much work."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_turns(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a column of consecutive numbers, dealt to the tasks in turn. Hashing so few would be uneven."""
+    return rows.repartitionById(shuffle_partitions(rows), number).groupBy(number)
+
+
 def set_aside(rows: DataFrame, used: Sequence[str] = ("doc_id", "text")) -> DataFrame:
     """Give all columns but the `used` ones neutral names, so that none clashes with a working column."""
     return rows.toDF(*_neutral_names(rows, used))

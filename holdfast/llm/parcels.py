@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
 from holdfast.llm.arrays import run_starts
+from holdfast.llm.frames import in_turns
 
-SCHEMA = "group long, lane long, n_records long, parcel binary"
+SCHEMA = "group int, lane long, n_records long, parcel binary"
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class Parcels:
         """Packed rows, grouped by the `to` of their records."""
         for span in self._spans()[1:]:
             parcels = self._split(parcels, span)
-        return parcels.groupBy("group")
+        return in_turns(parcels, "group")
 
     def _split(self, parcels: DataFrame, span: int) -> DataFrame:
         def repack(key: tuple, table: pa.Table) -> pa.Table:
@@ -69,7 +70,7 @@ class Parcels:
         parcels = [codec.compress(table[start:end].T.tobytes(), asbytes=True) for start, end in pairwise(cuts)]
         return pa.table(
             {
-                "group": groups[cuts[:-1]],
+                "group": groups[cuts[:-1]].astype(np.int32),
                 "lane": np.full(len(parcels), sender // self.fan_out),
                 "n_records": np.diff(cuts),
                 "parcel": pa.array(parcels, pa.binary()),

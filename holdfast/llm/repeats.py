@@ -17,6 +17,7 @@ that very many documents have are routed one by one, by their own hashes, which
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,17 +29,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.llm import arrays, parcels, spill
-from holdfast.llm.frames import restore, set_aside, ship_code
+from holdfast.llm.frames import in_turns, restore, set_aside, ship_code
 from holdfast.llm.induced_sort import sorted_suffixes
 from holdfast.llm.texts import SPANS_TYPE, Texts
 
 _SIGHTING = np.dtype([("to", "<u4"), ("check", "<u4"), ("block", "<u4"), ("n_docs", "<u4"), ("place", "<i8")])
 _ROUTE = np.dtype([("to", "<u4"), ("anchor", "<i8"), ("route", "<i8")])
-_PIECES = "block long, start long, n_windows long, doc_id long, route long, piece binary"
-_REPEATS = "block long, start long, n_windows long"
+_PIECES = "block int, start long, n_windows long, doc_id long, route long, piece binary"
+_REPEATS = "block int, start long, n_windows long"
 _ADDED = f"kept_bytes binary, kept_text string, removed_spans {SPANS_TYPE}"
 
 _HOT = -1
+_ROW_BYTES = 64
 _PIECE_WINDOWS = 1 << 12
 _STEP = 1 << 16
 
@@ -66,21 +68,21 @@ def mark_repeats(
         raise ValueError("min_bytes must be from 1 to 65535")
     ship_code(docs.sparkSession)
     rows = set_aside(docs)
-    n_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
-    n_blocks = max(-(-n_bytes // block_bytes), 2 * docs.sparkSession.sparkContext.defaultParallelism)
+    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    n_blocks = math.ceil(((n_bytes or 0) + _ROW_BYTES * n_rows) / block_bytes)
+    n_blocks = max(n_blocks, 2 * docs.sparkSession.sparkContext.defaultParallelism)
     job = _Job(min_bytes, n_blocks, hot_documents, sort_capacity)
     rows = rows.withColumn("row_hash", F.xxhash64("doc_id", "text"))
-    rows = rows.withColumn("block", F.pmod("row_hash", F.lit(n_blocks)))
-    # All three passes over the blocks read the same shuffle.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = rows.repartition(partitions, "block").groupBy("block")
+    rows = rows.withColumn("block", F.pmod("row_hash", F.lit(n_blocks)).cast("int"))
 
+    # All three passes over the blocks read the same shuffle.
+    blocks = in_turns(rows, "block")
     sightings = blocks.applyInArrow(lambda block: job.report_anchors(block), parcels.SCHEMA)
     routes = job.sightings.deliver(sightings).applyInArrow(lambda bucket: job.choose_routes(bucket), parcels.SCHEMA)
     pieces = blocks.cogroup(job.routes.deliver(routes)).applyInArrow(lambda block, sent: job.cut(block, sent), _PIECES)
     repeats = _into_shards(pieces, min_bytes).mapInArrow(job.search_shard, _REPEATS)
     added = StructType.fromDDL(_ADDED)
-    result = blocks.cogroup(repeats.groupBy("block")).applyInArrow(
+    result = blocks.cogroup(in_turns(repeats, "block")).applyInArrow(
         lambda block, found: job.remove(block, found), StructType(rows.schema.fields + added.fields)
     )
     return restore(result, docs, added.names)
@@ -255,7 +257,7 @@ class _Job:
         known = route is None
         return pa.table(
             {
-                "block": np.full(len(starts), block.number),
+                "block": np.full(len(starts), block.number, np.int32),
                 "start": starts,
                 "n_windows": ends - starts,
                 "doc_id": block.doc_id_at(starts),
@@ -285,8 +287,8 @@ class _Job:
                 for low in range(0, len(repeated), self.sort_capacity):
                     firsts, ends = arrays.true_runs(repeated[low : low + self.sort_capacity])
                     piece = np.searchsorted(piece_starts, low + firsts, side="right") - 1
-                    found = [blocks[piece], starts[piece] + low + firsts - piece_starts[piece], ends - firsts]
-                    yield pa.record_batch(found, names=fields[:3])
+                    in_block = starts[piece] + low + firsts - piece_starts[piece]
+                    yield pa.record_batch([blocks[piece].astype(np.int32), in_block, ends - firsts], names=fields[:3])
 
     def _repeated_windows(
         self, text: np.ndarray, piece_starts: np.ndarray, n_windows: np.ndarray, doc_ids: np.ndarray

@@ -116,6 +116,7 @@ def test_the_texts_are_shuffled_once(spark, small_data):
     result.collect()
     final_plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert final_plan.count("FileScan") == 1 and final_plan.count("ReusedExchange") == 2
+    assert "hashpartitioning(block" not in final_plan
 
 
 def test_the_job(spark, medium_data):
