@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.llm import arrays, parcels, spill
-from holdfast.llm.frames import in_turns, restore, set_aside, ship_code
+from holdfast.llm.frames import in_turns, restore, set_aside, ship_code, shuffle_partitions
 from holdfast.llm.induced_sort import sorted_suffixes
 from holdfast.llm.texts import SPANS_TYPE, Texts
 
@@ -40,6 +40,7 @@ _REPEATS = "block int, start long, n_windows long"
 _ADDED = f"kept_bytes binary, kept_text string, removed_spans {SPANS_TYPE}"
 
 _HOT = -1
+_FEWEST_HOT = 256
 _ROW_BYTES = 64
 _PIECE_WINDOWS = 1 << 12
 _STEP = 1 << 16
@@ -71,7 +72,9 @@ def mark_repeats(
     n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     n_blocks = math.ceil(((n_bytes or 0) + _ROW_BYTES * n_rows) / block_bytes)
     n_blocks = max(n_blocks, 2 * docs.sparkSession.sparkContext.defaultParallelism)
-    job = _Job(min_bytes, n_blocks, hot_documents, sort_capacity)
+    # An anchor is also hot if it has more documents than fall to one task.
+    fair_share = max(_FEWEST_HOT, n_rows // shuffle_partitions(docs))
+    job = _Job(min_bytes, n_blocks, min(hot_documents, fair_share), sort_capacity)
     rows = rows.withColumn("row_hash", F.xxhash64("doc_id", "text"))
     rows = rows.withColumn("block", F.pmod("row_hash", F.lit(n_blocks)).cast("int"))
 
