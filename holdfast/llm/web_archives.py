@@ -17,19 +17,18 @@ from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby, islice
 from pathlib import PurePosixPath
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.llm import warc, zip_directory
-from holdfast.llm.frames import join_group_totals, ship_code
+from holdfast.llm.frames import join_group_totals, ship_code, shuffle_partitions
 from holdfast.llm.zip_directory import ArchiveError
+from holdfast.sources.files import locate, open_file
 from holdfast.storage import Folder
 
 _PACKAGES = "package string, n_records long"
@@ -90,7 +89,9 @@ def write_packages(
 
 def list_packages(spark: SparkSession, path: str) -> DataFrame:
     """The `.wacz` files in and below a folder, as a column `package`. For archives that came without a manifest."""
-    files = spark.read.load(Folder(spark, path).pattern, "binaryFile", pathGlobFilter="*.wacz", recursiveFileLookup=True)
+    files = spark.read.load(
+        Folder(spark, path).pattern, "binaryFile", pathGlobFilter="*.wacz", recursiveFileLookup=True
+    )
     return files.select(F.col("path").alias("package"))
 
 
@@ -107,7 +108,7 @@ def read_index(packages: DataFrame) -> DataFrame:
         while batch := list(islice(entries, _BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(batch, schema)
 
-    names = packages.select("package").dropna().repartition(_n_tasks(packages), "package").distinct()
+    names = packages.select("package").dropna().repartition(shuffle_partitions(packages), "package").distinct()
     return names.mapInArrow(read, _INDEX)
 
 
@@ -126,39 +127,24 @@ def read_records(index: DataFrame, task_bytes: int = 8 << 20) -> DataFrame:
             if error:
                 yield pa.RecordBatch.from_pylist(list(entries), schema)
                 continue
-            with _open(package) as file:
+            with open_file(package) as file:
                 for request in _requests(entries):
                     yield pa.RecordBatch.from_pylist(list(_fetch(file, request)), schema)
 
     entries = index.select("package", "offset", "length", "error")
-    entries = entries.repartition(_n_tasks(index), "package", F.floor(F.col("offset") / task_bytes))
+    entries = entries.repartition(shuffle_partitions(index), "package", F.floor(F.col("offset") / task_bytes))
     return entries.sortWithinPartitions("package", "offset").mapInArrow(read, _RECORDS)
 
 
-def _n_tasks(rows: DataFrame) -> int:
-    """These rows are small but stand for much reading, so Spark must not merge their partitions by size."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), 256):
             yield from batch.slice(start, 256).to_pylist()
 
 
-def _locate(package: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a path as Hadoop spells it."""
-    return fs.FileSystem.from_uri(quote(package.replace("s3a://", "s3://", 1), safe="/:@") if ":/" in package else package)
-
-
-def _open(package: str) -> pa.NativeFile:
-    file_system, path = _locate(package)
-    return file_system.open_input_file(path)
-
-
 def _write_package(package: str, pages: Iterator[dict], package_bytes: int, captured_at: datetime) -> int:
     """Take pages until the package is full, and return their number."""
-    file_system, path = _locate(package)
+    file_system, path = locate(package)
     file_system.create_dir(str(PurePosixPath(path).parent))
     lines, offset, checksum = [], 0, hashlib.sha256()
     with file_system.open_output_stream(path, None, _REQUEST_BYTES) as stream, zipfile.ZipFile(stream, "w") as archive:
@@ -175,7 +161,10 @@ def _write_package(package: str, pages: Iterator[dict], package_bytes: int, capt
         archive.writestr(_INDEX_NAME, index)
         resources = [
             {"name": PurePosixPath(name).name, "path": name, "hash": f"sha256:{digest.hexdigest()}", "bytes": n_bytes}
-            for name, digest, n_bytes in ((_WARC_NAME, checksum, offset), (_INDEX_NAME, hashlib.sha256(index), len(index)))
+            for name, digest, n_bytes in (
+                (_WARC_NAME, checksum, offset),
+                (_INDEX_NAME, hashlib.sha256(index), len(index)),
+            )
         ]
         description = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
         archive.writestr("datapackage.json", json.dumps(description))
@@ -183,7 +172,7 @@ def _write_package(package: str, pages: Iterator[dict], package_bytes: int, capt
 
 
 def _index_entries(package: str) -> Iterator[dict]:
-    with _open(package) as file:
+    with open_file(package) as file:
         try:
             members = list(zip_directory.members(file))
             archives = {
