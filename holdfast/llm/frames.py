@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from holdfast.llm.arrays import run_starts
+from holdfast.session import checkpoint
 
 CHUNK_BYTES = 1 << 20
 
@@ -48,6 +49,19 @@ def across_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * CHUNK_BYTES < size < cores * (8 << 20) else rows
 
 
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """A checkpoint after which Spark frees the shuffle files behind it at once, not at some garbage collection."""
+    conf, setting = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        # A DataFrame reads the setting when it is made.
+        rows = rows.select("*")
+    finally:
+        conf.set(setting, before)
+    return checkpoint(rows)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's number of them. Stating it keeps Spark from merging small partitions that stand for much work."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 
 from holdfast.llm import arrays
 from holdfast.llm.components import connected_components
-from holdfast.llm.frames import annotate, chunks, join_group_totals, restore, set_aside
+from holdfast.llm.frames import annotate, checkpoint_and_release, chunks, join_group_totals, restore, set_aside
 from holdfast.llm.minhash import MinHash
 from holdfast.llm.texts import Texts
-from holdfast.session import checkpoint
 
 TILE_BYTES = 4 << 20
 
@@ -76,7 +75,7 @@ def _sketch(docs: DataFrame, minhash: MinHash) -> DataFrame:
         }
 
     schema = "n_shingles long, set_low long, set_high long, tokens array<long>"
-    return checkpoint(annotate(docs.select("doc_id", "text"), sketch, schema, _CHUNK_BYTES).drop("text"))
+    return checkpoint_and_release(annotate(docs.select("doc_id", "text"), sketch, schema, _CHUNK_BYTES).drop("text"))
 
 
 def _components(docs: DataFrame, sets: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
@@ -86,12 +85,12 @@ def _components(docs: DataFrame, sets: DataFrame, minhash: MinHash, tile_bytes:
     totals = {"root": F.min("node"), "last": F.max("node")}
     copies = sets.select(F.col("doc_id").cast("long").alias("node"), *same_set)
     copies = join_group_totals(copies, same_set, totals, ["node"], F.col("root") < F.col("last"))
-    copies = checkpoint(copies.where(F.col("node") != F.col("root")).select("node", "root", *same_set))
+    copies = checkpoint_and_release(copies.where(F.col("node") != F.col("root")).select("node", "root", *same_set))
     distinct = sets.join(copies.withColumnRenamed("node", "doc_id"), ["doc_id", *same_set], "left_anti")
 
     members = _members(docs, _meetings(distinct, minhash.min_matches), tile_bytes)
     roots = connected_components(copies.select("node", "root").union(_link(_overlapping_tiles(members), minhash)))
-    crossings = checkpoint(_crossed_tiles(members.where(F.col("n_tiles") > 1), roots, tile_bytes))
+    crossings = checkpoint_and_release(_crossed_tiles(members.where(F.col("n_tiles") > 1), roots, tile_bytes))
     if crossings.isEmpty():
         return roots
     late_links = _link(crossings.withColumn("tile", F.explode("tiles")), minhash)
@@ -107,7 +106,7 @@ def _meetings(sets: DataFrame, min_matches: int) -> DataFrame:
     by_document = shared.groupBy("doc_id").agg(rarest_first.alias("shared")).where(F.size("shared") >= min_matches)
     # The tokens that no other document has come first, and make up the rest of the prefix.
     prefix = F.slice("shared.head", 1, F.size("shared") - min_matches + 1)
-    return by_document.select("doc_id", F.array_distinct(prefix).alias("meetings"))
+    return checkpoint_and_release(by_document.select("doc_id", F.array_distinct(prefix).alias("meetings")))
 
 
 def _members(docs: DataFrame, meetings: DataFrame, tile_bytes: int) -> DataFrame:
@@ -115,7 +114,7 @@ def _members(docs: DataFrame, meetings: DataFrame, tile_bytes: int) -> DataFrame
     texts = docs.select("doc_id", "text").join(meetings.hint("shuffle_hash"), "doc_id")
     # Short texts weigh more than their size, which bounds the rows of a tile too.
     weight = F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT))
-    texts = checkpoint(texts.dropDuplicates(["doc_id", "text"]).withColumn("weight", weight))
+    texts = checkpoint_and_release(texts.dropDuplicates(["doc_id", "text"]).withColumn("weight", weight))
     members = texts.select(F.col("doc_id").cast("long"), "text", "weight", F.explode("meetings").alias("meeting"))
     return join_group_totals(members, ["meeting"], {"n_tiles": F.ceil(F.sum("weight") / tile_bytes)}, ["doc_id"])
 
@@ -167,7 +166,7 @@ def _link(tiles: DataFrame, minhash: MinHash) -> DataFrame:
     rows = tiles.select(F.col("meeting").cast("long"), "tile", "doc_id", "root", "text")
     partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.repartition(partitions, "meeting", "tile").sortWithinPartitions("meeting", "tile", "doc_id")
-    return checkpoint(rows.mapInArrow(link, "node long, root long"))
+    return checkpoint_and_release(rows.mapInArrow(link, "node long, root long"))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[tuple]:
