@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 
 from holdfast.llm import arrays
 from holdfast.llm.components import connected_components
-from holdfast.llm.frames import annotate, checkpoint_and_release, chunks, join_group_totals, restore, set_aside
+from holdfast.llm.frames import (
+    annotate,
+    checkpoint_and_release,
+    chunks,
+    join_group_totals,
+    restore,
+    set_aside,
+    shuffle_partitions,
+)
 from holdfast.llm.minhash import MinHash
 from holdfast.llm.texts import Texts
 
@@ -88,7 +96,11 @@ def _components(docs: DataFrame, sets: DataFrame, minhash: MinHash, tile_bytes:
     copies = checkpoint_and_release(copies.where(F.col("node") != F.col("root")).select("node", "root", *same_set))
     distinct = sets.join(copies.withColumnRenamed("node", "doc_id"), ["doc_id", *same_set], "left_anti")
 
-    members = _members(docs, _meetings(distinct, minhash.min_matches), tile_bytes)
+    members = _members(docs, _meetings(distinct, minhash.min_matches))
+    # A tile also stays within what falls to one task.
+    fair_share = (members.agg(F.sum("weight")).first()[0] or 0) // shuffle_partitions(docs)
+    tile_bytes = min(tile_bytes, max(fair_share, tile_bytes // 4))
+    members = join_group_totals(members, ["meeting"], {"n_tiles": F.ceil(F.sum("weight") / tile_bytes)}, ["doc_id"])
     roots = connected_components(copies.select("node", "root").union(_link(_overlapping_tiles(members), minhash)))
     crossings = checkpoint_and_release(_crossed_tiles(members.where(F.col("n_tiles") > 1), roots, tile_bytes))
     if crossings.isEmpty():
@@ -109,14 +121,13 @@ def _meetings(sets: DataFrame, min_matches: int) -> DataFrame:
     return checkpoint_and_release(by_document.select("doc_id", F.array_distinct(prefix).alias("meetings")))
 
 
-def _members(docs: DataFrame, meetings: DataFrame, tile_bytes: int) -> DataFrame:
-    """The texts in each meeting, with the number of tiles that it takes."""
+def _members(docs: DataFrame, meetings: DataFrame) -> DataFrame:
+    """The texts in each meeting, with their `weight` in a tile."""
     texts = docs.select("doc_id", "text").join(meetings.hint("shuffle_hash"), "doc_id")
     # Short texts weigh more than their size, which bounds the rows of a tile too.
     weight = F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT))
     texts = checkpoint_and_release(texts.dropDuplicates(["doc_id", "text"]).withColumn("weight", weight))
-    members = texts.select(F.col("doc_id").cast("long"), "text", "weight", F.explode("meetings").alias("meeting"))
-    return join_group_totals(members, ["meeting"], {"n_tiles": F.ceil(F.sum("weight") / tile_bytes)}, ["doc_id"])
+    return texts.select(F.col("doc_id").cast("long"), "text", "weight", F.explode("meetings").alias("meeting"))
 
 
 def _draw(n_choices: Column | str, seed: int = 0) -> Column:
@@ -164,8 +175,8 @@ def _link(tiles: DataFrame, minhash: MinHash) -> DataFrame:
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "root"])
 
     rows = tiles.select(F.col("meeting").cast("long"), "tile", "doc_id", "root", "text")
-    partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartition(partitions, "meeting", "tile").sortWithinPartitions("meeting", "tile", "doc_id")
+    rows = rows.repartition(shuffle_partitions(rows), "meeting", "tile")
+    rows = rows.sortWithinPartitions("meeting", "tile", "doc_id")
     return checkpoint_and_release(rows.mapInArrow(link, "node long, root long"))
 
 
