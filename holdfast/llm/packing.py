@@ -12,11 +12,11 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,7 +29,7 @@ from holdfast.session import checkpoint
 
 _ID = np.dtype("<u4")
 _PIECES = "start long, length long, doc_tokens long, ids binary"
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 512
 
 
@@ -159,13 +159,13 @@ def closest_fill(sizes: list[int], stock: Counter, room: int) -> Counter:
 
 
 class _WordEncoder:
-    """Encodes texts word by word, and remembers the ids of a bounded number of words."""
+    """Encodes texts word by word, and remembers the ids of the first words that it meets."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def drops_white_space(self) -> bool:
         text = " one  two,\n\tthree \r\n"
@@ -176,14 +176,15 @@ class _WordEncoder:
         """The ids of all texts end to end, and the offsets of the texts in them."""
         words = texts.words(NOT_SPACE)
         coded = words.to_arrow().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, distinct))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._encode_words([distinct[place] for place in missing])):
-            encoded[place] = ids
-        room = _REMEMBERED_WORDS - len(self._known)
-        self._known.update((distinct[place], encoded[place]) for place in islice(missing, room))
-        data, offsets = arrays.binary_parts(pa.array(encoded, pa.large_binary()).take(coded.indices))
+        distinct = coded.dictionary.cast(pa.binary())
+        found = self._known.filter(pc.is_in(self._known["word"], distinct))
+        missing = distinct.filter(pc.invert(pc.is_in(distinct, found["word"])))
+        new = pa.table([missing, list(self._encode_words(missing.to_pylist()))], schema=found.schema)
+        if len(new) and self._known.nbytes < _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, new])
+        encoded = pa.concat_tables([found, new])
+        ids = encoded["ids"].cast(pa.large_binary()).take(pc.index_in(distinct, encoded["word"])).combine_chunks()
+        data, offsets = arrays.binary_parts(ids.take(coded.indices))
         return data.view(_ID), offsets[words.offsets] // _ID.itemsize
 
     def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
