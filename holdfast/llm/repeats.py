@@ -11,7 +11,8 @@ A *window* is a stretch of `min_bytes` bytes. Shards are cut so that equal windo
 4. A shard's suffixes are sorted by external induced sorting. Neighbours that share `min_bytes` bytes
    hold the same window, which stays only in the document with the smallest id.
 
-Identical pieces are reduced to the earliest before and after the shuffle. The windows of an anchor
+Identical pieces are reduced to the earliest before and after the shuffle. One that its own document
+has already is an *echo*: it stays behind and shares the fate of the first. The windows of an anchor
 that very many documents have are routed one by one, by their own hashes, which spreads them evenly.
 """
 
@@ -35,8 +36,8 @@ from holdfast.llm.texts import SPANS_TYPE, Texts
 
 _SIGHTING = np.dtype([("to", "<u4"), ("check", "<u4"), ("block", "<u4"), ("n_docs", "<u4"), ("place", "<i8")])
 _ROUTE = np.dtype([("to", "<u4"), ("anchor", "<i8"), ("route", "<i8")])
-_PIECES = "block int, start long, n_windows long, doc_id long, route long, piece binary"
-_REPEATS = "block int, start long, n_windows long"
+_PIECES = "block int, start long, n_windows long, echo_of long, doc_id long, route long, piece binary"
+_REPEATS = "block int, start long, n_windows long, echo_of long"
 _ADDED = f"kept_bytes binary, kept_text string, removed_spans {SPANS_TYPE}"
 
 _HOT = -1
@@ -63,7 +64,8 @@ def mark_repeats(
     tuples that a queue of the sorter keeps in memory.
 
     Every row is returned. A null text has empty `kept_bytes` and null `kept_text`. Rows with the same
-    id take nothing from each other. A row without an id neither loses nor takes anything.
+    id take nothing from each other. A row without an id neither loses nor takes anything. Rows that are
+    alike in both id and text share a block, which a task holds in memory.
     """
     if not 0 < min_bytes < 1 << 16:
         raise ValueError("min_bytes must be from 1 to 65535")
@@ -99,7 +101,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
 
 def _into_shards(pieces: DataFrame, width: int) -> DataFrame:
-    """The pieces partitioned by route. `piece` is null where all windows are already known to be repeats."""
+    """The pieces partitioned by route. `piece` is null for echoes and where all windows are known to be repeats."""
     hot, piece = (F.col("route") == _HOT) & F.col("piece").isNotNull(), F.col("piece")
     pieces = pieces.withColumn(
         "skip", F.explode(F.sequence(F.lit(0), F.when(hot, F.col("n_windows") - 1).otherwise(0)))
@@ -118,7 +120,7 @@ def _into_shards(pieces: DataFrame, width: int) -> DataFrame:
     route, copies = Window.partitionBy("route"), Window.partitionBy("route", "piece")
     pieces = pieces.withColumn("has_rival", F.min(piece).over(route) != F.max(piece).over(route))
     pieces = pieces.withColumn("piece", F.when(F.col("doc_id") == F.min("doc_id").over(copies), piece))
-    return pieces.where(piece.isNull() | F.col("has_rival")).select("block", "start", "n_windows", "doc_id", "piece")
+    return pieces.where(piece.isNull() | F.col("has_rival")).drop("route", "skip", "has_rival")
 
 
 @dataclass(frozen=True)
@@ -139,11 +141,11 @@ class _Block:
     def doc_id_at(self, positions: np.ndarray) -> np.ndarray:
         return self.doc_ids[self.texts.row_at(positions)]
 
-    def has_earlier_copy(self, starts: np.ndarray, contents: pa.Array) -> np.ndarray:
-        """For contents at ascending `starts`: whether the same content is there under a smaller id."""
-        kinds, doc_ids = contents.dictionary_encode().indices.to_numpy(), self.doc_id_at(starts)
-        first_of_kind = arrays.run_starts(np.maximum.accumulate(kinds))
-        return doc_ids > doc_ids[first_of_kind][kinds]
+    @staticmethod
+    def first_copies(starts: np.ndarray, contents: pa.Array) -> np.ndarray:
+        """For contents at ascending `starts`: where the same content starts first."""
+        kinds = contents.dictionary_encode().indices.to_numpy()
+        return starts[arrays.run_starts(np.maximum.accumulate(kinds))][kinds]
 
 
 @dataclass(frozen=True)
@@ -234,47 +236,62 @@ class _Job:
         run = arrays.owners_of(n_parts)
         starts = starts[run] + arrays.ranges(0, n_parts) * _PIECE_WINDOWS
         ends, route = np.minimum(ends[run], starts + _PIECE_WINDOWS), route[run]
-        later = block.has_earlier_copy(starts, self._contents(block, starts, ends))
-        yield self._pieces(block, starts[~later], ends[~later], route[~later])
-        yield self._pieces(block, *arrays.merge_spans(starts[later], ends[later]), None)
+        firsts = block.first_copies(starts, self._contents(block, starts, ends))
+        new = firsts == starts
+        yield self._pieces(block, starts[new], ends[new], route[new])
+        yield from self._copies(block, starts[~new], ends[~new], firsts[~new])
 
     def _hot_pieces(self, block: _Block, starts: np.ndarray, ends: np.ndarray) -> Iterator[pa.Table]:
         positions = arrays.ranges(starts, ends - starts)
         for low in range(0, len(positions), 4 * _STEP):
             part = positions[low : low + 4 * _STEP]
             windows = pa.py_buffer(np.ascontiguousarray(sliding_window_view(block.texts.data, self.width)[part]))
-            later = block.has_earlier_copy(
-                part, pa.Array.from_buffers(pa.binary(self.width), len(part), [None, windows])
-            )
-            earliest = part[~later]
-            first = arrays.run_starts(earliest - np.arange(len(earliest)), earliest // self.width)
-            yield self._pieces(block, earliest[first], earliest[np.roll(first, -1)] + 1, np.full(first.sum(), _HOT))
-            yield self._pieces(block, *arrays.merge_spans(part[later], part[later] + 1), None)
+            firsts = block.first_copies(part, pa.Array.from_buffers(pa.binary(self.width), len(part), [None, windows]))
+            new, copied = part[firsts == part], firsts != part
+            heads = arrays.run_starts(new - np.arange(len(new)), new // self.width)
+            yield self._pieces(block, new[heads], new[np.roll(heads, -1)] + 1, np.full(heads.sum(), _HOT))
+            yield from self._copies(block, part[copied], part[copied] + 1, firsts[copied])
+
+    def _copies(self, block: _Block, starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray) -> Iterator[pa.Table]:
+        """Runs of windows that the block also has at `firsts`: repeats if that is under a smaller id, else echoes."""
+        later = block.doc_id_at(starts) > block.doc_id_at(firsts)
+        yield self._pieces(block, *arrays.merge_spans(starts[later], ends[later]))
+        starts, ends, firsts = starts[~later], ends[~later], firsts[~later]
+        heads = arrays.run_starts(starts - firsts) | (starts != np.roll(ends, 1))
+        yield self._pieces(block, starts[heads], ends[np.roll(heads, -1)], echo_of=firsts[heads])
 
     def _contents(self, block: _Block, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         raw, tail = block.texts.raw, self.width - 1
         return pa.array([raw[start : end + tail] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
-    def _pieces(self, block: _Block, starts: np.ndarray, ends: np.ndarray, route: np.ndarray | None) -> pa.Table:
-        """Rows for runs of windows. Those without a route are known repeats, and need not carry their bytes."""
-        known = route is None
+    def _pieces(
+        self,
+        block: _Block,
+        starts: np.ndarray,
+        ends: np.ndarray,
+        route: np.ndarray | None = None,
+        echo_of: np.ndarray | None = None,
+    ) -> pa.Table:
+        """Rows for runs of windows. Those without a route are known repeats or echoes, and carry no bytes."""
+        known, nulls = route is None, pa.nulls(len(starts), pa.int64())
         return pa.table(
             {
                 "block": np.full(len(starts), block.number, np.int32),
                 "start": starts,
                 "n_windows": ends - starts,
+                "echo_of": nulls if echo_of is None else echo_of,
                 "doc_id": block.doc_id_at(starts),
-                "route": pa.nulls(len(starts), pa.int64()) if known else route,
+                "route": nulls if known else route,
                 "piece": pa.nulls(len(starts), pa.binary()) if known else self._contents(block, starts, ends),
             }
         )
 
     def search_shard(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The runs of repeated windows in one shard, which is spooled to disk and may be of any size."""
-        fields = ("block", "start", "n_windows", "doc_id")
+        fields, found = ("block", "start", "n_windows", "doc_id"), ["block", "start", "n_windows", "echo_of"]
         with spill.spill_file() as text, spill.spill_file() as offsets, spill.spill_file() as facts:
             for batch in batches:
-                yield batch.filter(batch["piece"].is_null()).select(fields[:3])
+                yield batch.filter(batch["piece"].is_null()).select(found)
                 if len(batch := batch.filter(batch["piece"].is_valid())):
                     texts = Texts.of(batch["piece"])
                     data = texts.data.copy()
@@ -291,7 +308,8 @@ class _Job:
                     firsts, ends = arrays.true_runs(repeated[low : low + self.sort_capacity])
                     piece = np.searchsorted(piece_starts, low + firsts, side="right") - 1
                     in_block = starts[piece] + low + firsts - piece_starts[piece]
-                    yield pa.record_batch([blocks[piece].astype(np.int32), in_block, ends - firsts], names=fields[:3])
+                    no_echo = pa.nulls(len(piece), pa.int64())
+                    yield pa.record_batch([blocks[piece].astype(np.int32), in_block, ends - firsts, no_echo], found)
 
     def _repeated_windows(
         self, text: np.ndarray, piece_starts: np.ndarray, n_windows: np.ndarray, doc_ids: np.ndarray
@@ -317,8 +335,9 @@ class _Job:
     def remove(self, rows: pa.Table, repeats: pa.Table) -> pa.Table:
         """A block's rows with the added columns."""
         block = _Block.of(rows)
-        texts, starts = block.texts, repeats["start"].to_numpy()
-        starts, ends = arrays.merge_spans(starts, starts + repeats["n_windows"].to_numpy() + self.width - 1)
+        texts = block.texts
+        starts, ends = arrays.true_runs(_repeat_mask(repeats, len(texts.raw)))
+        starts, ends = arrays.merge_spans(starts, ends + self.width - 1)
         stays = ~arrays.covered(starts, ends, len(texts.raw))
         stays[texts.offsets[1:] - 1] = False
         left, cuts = texts.data[stays].tobytes(), arrays.offsets_of(arrays.sums(stays, texts.offsets)).tolist()
@@ -327,3 +346,12 @@ class _Job:
         kept_text = pa.array([part.decode(errors="ignore") for part in kept], pa.string(), mask=no_text)
         rows = block.rows.append_column("kept_bytes", pa.array(kept, pa.binary())).append_column("kept_text", kept_text)
         return rows.append_column("removed_spans", texts.span_column(starts, ends))
+
+
+def _repeat_mask(repeats: pa.Table, size: int) -> np.ndarray:
+    """True at each position of a block where a repeated window starts."""
+    starts, counts, sources = (repeats[name].fill_null(-1).to_numpy() for name in ("start", "n_windows", "echo_of"))
+    echo = sources >= 0
+    mask = arrays.covered(starts[~echo], starts[~echo] + counts[~echo], size)
+    mask[arrays.ranges(starts[echo], counts[echo])] = mask[arrays.ranges(sources[echo], counts[echo])]
+    return mask

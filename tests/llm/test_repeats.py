@@ -105,6 +105,13 @@ def test_the_edges_of_a_match(spark):
     assert removed == {1: [], 2: [], 3: [], 4: [], 5: [(1, 51), (52, 102)], 6: [], 7: [(1, 9001)]}
 
 
+@pytest.mark.parametrize("hot_documents", [2, 1000])
+def test_what_a_document_repeats_of_itself_goes_only_with_the_first_occurrence(spark, hot_documents):
+    chance = random.Random(3)
+    docs = [(doc_id, prose(chance, 5) + chance.choice(["ho hum. ", "tra la "]) * (40 * doc_id)) for doc_id in range(40)]
+    assert_like_brute_force(spark, docs * 2, 50, hot_documents=hot_documents)
+
+
 def test_cut_characters_and_emptied_documents_go(spark):
     passage = "0123456789" * 5
     docs = [(1, passage + "é"), (2, "kept " + passage + "è too"), (3, passage), (4, None), (5, "")]
