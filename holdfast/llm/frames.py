@@ -96,6 +96,8 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
         cuts = np.flatnonzero(run_starts((np.cumsum(lengths) - lengths) // size))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and Arrow would hold on to the most that each ever used.
+        pa.default_memory_pool().release_unused()
 
 
 def annotate(docs: DataFrame, compute: Callable[[pa.Array], dict], schema: str, size: int = CHUNK_BYTES) -> DataFrame:

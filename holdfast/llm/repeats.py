@@ -134,6 +134,7 @@ class _Block:
 
     @classmethod
     def of(cls, rows: pa.Table) -> _Block:
+        pa.default_memory_pool().release_unused()
         rows = rows.sort_by([("doc_id", "ascending"), ("row_hash", "ascending")])
         doc_ids = rows["doc_id"].cast(pa.int64()).drop_null().to_numpy()
         return cls(rows["block"][0].as_py(), rows, Texts.of(rows["text"]), doc_ids)
