@@ -174,9 +174,10 @@ def _link(tiles: DataFrame, minhash: MinHash) -> DataFrame:
             links += ((doc_ids[row], doc_ids[other]) for row, other in minhash.spanning_links(sets, signatures, roots))
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "root"])
 
-    rows = tiles.select(F.col("meeting").cast("long"), "tile", "doc_id", "root", "text")
-    rows = rows.repartition(shuffle_partitions(rows), "meeting", "tile")
-    rows = rows.sortWithinPartitions("meeting", "tile", "doc_id")
+    rows, n_tasks = tiles.select("meeting", "tile", "doc_id", "root", "text"), shuffle_partitions(tiles)
+    # The tiles of a meeting go to consecutive tasks. Hashing them would pile some up.
+    task = ((F.pmod(F.xxhash64("meeting"), F.lit(n_tasks)) + F.col("tile")) % n_tasks).cast("int")
+    rows = rows.repartitionById(n_tasks, task).sortWithinPartitions("meeting", "tile", "doc_id")
     return checkpoint_and_release(rows.mapInArrow(link, "node long, root long"))
 
 
