@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +29,20 @@ def connected_components(links: DataFrame) -> DataFrame:
             return hooked.select("node", "root")
         node = F.when(is_hook, F.col("node")).otherwise(F.col("parent"))
         links = steps.select(node.alias("node"), F.coalesce("beyond", "root").alias("root"))
+
+
+def as_stars(links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """The same for the links of one task, by union-find. Handing these on saves `connected_components` passes."""
+    parents: dict[int, int] = {}
+
+    def root_of(node: int) -> int:
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
+
+    for link in links:
+        low, high = sorted(map(root_of, link))
+        if low != high:
+            parents[high] = low
+    return {node: root_of(node) for node in parents}

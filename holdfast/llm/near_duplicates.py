@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm import arrays
-from holdfast.llm.components import connected_components
+from holdfast.llm.components import as_stars, connected_components
 from holdfast.llm.frames import (
     annotate,
     checkpoint_and_release,
@@ -166,13 +166,16 @@ def _crossed_tiles(members: DataFrame, roots: DataFrame, tile_bytes: int) -> Dat
 
 
 def _link(tiles: DataFrame, minhash: MinHash) -> DataFrame:
-    """Confirmed links (`node`, `root`) that span each tile."""
+    """Confirmed links (`node`, `root`) that connect what the links in each tile do."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = []
-        for doc_ids, roots, signatures, sets in _whole_tiles(batches, minhash):
-            links += ((doc_ids[row], doc_ids[other]) for row, other in minhash.spanning_links(sets, signatures, roots))
-        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "root"])
+        links = (
+            (doc_ids[row], doc_ids[other])
+            for doc_ids, roots, signatures, sets in _whole_tiles(batches, minhash)
+            for row, other in minhash.spanning_links(sets, signatures, roots)
+        )
+        stars = as_stars(links)
+        yield pa.record_batch({"node": pa.array(stars, pa.int64()), "root": pa.array(stars.values(), pa.int64())})
 
     rows, n_tasks = tiles.select("meeting", "tile", "doc_id", "root", "text"), shuffle_partitions(tiles)
     # The tiles of a meeting go to consecutive tasks. Hashing them would pile some up.
