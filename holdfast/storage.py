@@ -101,7 +101,7 @@ class Folder:
         A job that resumes keeps the time, and is refused if its settings or any of its inputs have changed.
         """
         marks = {name: fingerprint(value) if isinstance(value, DataFrame) else value for name, value in inputs.items()}
-        current = json.loads(json.dumps(asdict(settings)))
+        current = json.loads(json.dumps(settings, default=asdict))
         record = {"started_at": datetime.now().isoformat(timespec="seconds"), "settings": current, "inputs": marks}
         recorded = (self / "about").ensure(lambda draft: draft.write_json("run.json", record)).read_json("run.json")
         if recorded["settings"] != current:
@@ -128,9 +128,11 @@ class Folder:
             return json.loads(stream.readAllBytes())
 
     def write_json(self, name: str, value: object) -> None:
-        """Write a small JSON file into this folder. A reader meets the former file or the new one, both whole."""
+        self.write_file(name, json.dumps(value, ensure_ascii=False, indent=2).encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Write a small file into this folder. A reader meets the former file or the new one, both whole."""
         (file_system, path), (_, draft) = (self / name)._hadoop(), (self / f"_draft-{uuid4().hex}")._hadoop()
-        content = json.dumps(value, ensure_ascii=False, indent=2).encode()
         if path.toUri().getScheme() == "file":
             # Hadoop replaces a local file in two steps, between which there is none.
             aside = Path(draft.toUri().getPath())
