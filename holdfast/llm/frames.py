@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -11,7 +11,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -19,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.llm.arrays import run_starts
 from holdfast.session import checkpoint
+from holdfast.storage import Folder
 
 CHUNK_BYTES = 1 << 20
 
@@ -31,11 +31,13 @@ def ship_code(spark: SparkSession) -> None:
     context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
     if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
         return
-    path = Path(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory()), _ARCHIVE)
-    with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    context.addPyFile(str(path))
+    folder = Folder.fresh(spark, "code")
+    folder.write_file(_ARCHIVE, content.getvalue())
+    context.addPyFile((folder / _ARCHIVE).qualified())
 
 
 def across_cores(rows: DataFrame) -> DataFrame:
