@@ -33,6 +33,7 @@ from holdfast.llm import arrays, parcels, spill
 from holdfast.llm.frames import in_turns, restore, set_aside, ship_code, shuffle_partitions
 from holdfast.llm.induced_sort import sorted_suffixes
 from holdfast.llm.texts import SPANS_TYPE, Texts
+from holdfast.session import checkpoint
 
 _SIGHTING = np.dtype([("to", "<u4"), ("check", "<u4"), ("block", "<u4"), ("n_docs", "<u4"), ("place", "<i8")])
 _ROUTE = np.dtype([("to", "<u4"), ("anchor", "<i8"), ("route", "<i8")])
@@ -64,33 +65,25 @@ def mark_repeats(
     tuples that a queue of the sorter keeps in memory.
 
     Every row is returned. A null text has empty `kept_bytes` and null `kept_text`. Rows with the same
-    id take nothing from each other. A row without an id neither loses nor takes anything. Rows that are
-    alike in both id and text share a block, which a task holds in memory.
+    id take nothing from each other. A row without an id neither loses nor takes anything.
     """
     if not 0 < min_bytes < 1 << 16:
         raise ValueError("min_bytes must be from 1 to 65535")
     ship_code(docs.sparkSession)
-    rows = set_aside(docs)
-    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    n_blocks = math.ceil(((n_bytes or 0) + _ROW_BYTES * n_rows) / block_bytes)
-    n_blocks = max(n_blocks, 2 * docs.sparkSession.sparkContext.defaultParallelism)
+    rows, added = set_aside(docs).withColumn("row_hash", F.xxhash64("doc_id", "text")), StructType.fromDDL(_ADDED)
+    size = F.max(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES).alias("size")
+    distinct = rows.groupBy("doc_id", "row_hash").agg(size, (F.count("*") > 1).alias("is_repeated"))
+    n_rows, n_bytes, has_repeated_rows = distinct.selectExpr("count(*)", "sum(size)", "bool_or(is_repeated)").first()
+    n_blocks = max(math.ceil((n_bytes or 0) / block_bytes), 2 * docs.sparkSession.sparkContext.defaultParallelism)
     # An anchor is also hot if it has more documents than fall to one task.
     fair_share = max(_FEWEST_HOT, n_rows // shuffle_partitions(docs))
     job = _Job(min_bytes, n_blocks, min(hot_documents, fair_share), sort_capacity)
-    rows = rows.withColumn("row_hash", F.xxhash64("doc_id", "text"))
-    rows = rows.withColumn("block", F.pmod("row_hash", F.lit(n_blocks)).cast("int"))
-
-    # All three passes over the blocks read the same shuffle.
-    blocks = in_turns(rows, "block")
-    sightings = blocks.applyInArrow(lambda block: job.report_anchors(block), parcels.SCHEMA)
-    routes = job.sightings.deliver(sightings).applyInArrow(lambda bucket: job.choose_routes(bucket), parcels.SCHEMA)
-    pieces = blocks.cogroup(job.routes.deliver(routes)).applyInArrow(lambda block, sent: job.cut(block, sent), _PIECES)
-    repeats = _into_shards(pieces, min_bytes).mapInArrow(job.search_shard, _REPEATS)
-    added = StructType.fromDDL(_ADDED)
-    result = blocks.cogroup(in_turns(repeats, "block")).applyInArrow(
-        lambda block, found: job.remove(block, found), StructType(rows.schema.fields + added.fields)
-    )
-    return restore(result, docs, added.names)
+    if not has_repeated_rows:
+        return restore(_mark(rows, job, added), docs, added.names)
+    # Rows alike in id and text would all fall into one block, so just one of them is marked for all.
+    marked = checkpoint(_mark(rows.select("doc_id", "text", "row_hash").distinct(), job, added))
+    key = F.struct("doc_id", "row_hash").alias("row_key")
+    return restore(rows.select("*", key).join(marked.select(key, *added.names), "row_key"), docs, added.names)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -100,6 +93,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     return restore(marked.withColumn("text", F.col("kept_text")), docs, [])
 
 
+def _mark(rows: DataFrame, job: _Job, added: StructType) -> DataFrame:
+    """The four steps as one plan. Its three passes over the blocks read the same shuffle."""
+    rows = rows.withColumn("block", F.pmod("row_hash", F.lit(job.n_blocks)).cast("int"))
+    blocks = in_turns(rows, "block")
+    sightings = blocks.applyInArrow(lambda block: job.report_anchors(block), parcels.SCHEMA)
+    routes = job.sightings.deliver(sightings).applyInArrow(lambda bucket: job.choose_routes(bucket), parcels.SCHEMA)
+    pieces = blocks.cogroup(job.routes.deliver(routes)).applyInArrow(lambda block, sent: job.cut(block, sent), _PIECES)
+    repeats = _into_shards(pieces, job.width).mapInArrow(job.search_shard, _REPEATS)
+    return blocks.cogroup(in_turns(repeats, "block")).applyInArrow(
+        lambda block, found: job.remove(block, found), StructType(rows.schema.fields + added.fields)
+    )
+
+
 def _into_shards(pieces: DataFrame, width: int) -> DataFrame:
     """The pieces partitioned by route. `piece` is null for echoes and where all windows are known to be repeats."""
     hot, piece = (F.col("route") == _HOT) & F.col("piece").isNotNull(), F.col("piece")

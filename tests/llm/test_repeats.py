@@ -8,7 +8,7 @@ from os.path import commonprefix
 import numpy as np
 import pytest
 
-from holdfast.llm import jobs, spill
+from holdfast.llm import jobs, repeats, spill
 from holdfast.llm.induced_sort import sorted_suffixes
 from holdfast.llm.repeats import mark_repeats, remove_repeats
 from tests.llm import brute_force
@@ -112,6 +112,15 @@ def test_what_a_document_repeats_of_itself_goes_only_with_the_first_occurrence(s
     assert_like_brute_force(spark, docs * 2, 50, hot_documents=hot_documents)
 
 
+def test_a_row_that_is_repeated_very_often_fills_no_block(spark, monkeypatch):
+    marked_rows, mark, text = [], repeats._mark, prose(random.Random(4), 30)
+    monkeypatch.setattr(repeats, "_mark", lambda rows, *rest: marked_rows.append(rows.count()) or mark(rows, *rest))
+    marked = mark_repeats(as_documents(spark, [(1, text), *[(2, text + "!"), (None, None)] * 3000]))
+    counts = marked.groupBy("doc_id", "kept_text").count().collect()
+    assert_same_rows(counts, [(1, text, 1), (2, "!", 3000), (None, None, 3000)])
+    assert marked_rows == [3]
+
+
 def test_cut_characters_and_emptied_documents_go(spark):
     passage = "0123456789" * 5
     docs = [(1, passage + "é"), (2, "kept " + passage + "è too"), (3, passage), (4, None), (5, "")]
