@@ -50,6 +50,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), tile_by
     id are one node with the links of all their texts. A row without an id is linked with nothing, has no
     `component_id` and is kept. Other columns are ignored. `tile_bytes` bounds the text in one task.
     """
+    docs = set_aside(docs)
     sets = _sketch(docs, minhash)
     roots = _components(docs, sets, minhash, tile_bytes).withColumnRenamed("node", "doc_id")
     component, kept = F.coalesce("root", "doc_id").alias("component_id"), F.col("root").isNull().alias("kept")
@@ -62,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_byt
     Of rows with the same id, the one with the smallest text stays. Rows without an id all stay.
     """
     rows = set_aside(docs)
-    copies = _components(docs, _sketch(docs, minhash), minhash, tile_bytes).select(F.col("node").alias("doc_id"))
+    copies = _components(rows, _sketch(rows, minhash), minhash, tile_bytes).select(F.col("node").alias("doc_id"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
     named = rows.where(F.col("doc_id").isNotNull()).join(copies, "doc_id", "left_anti")
     firsts = named.withColumn("place", place).where(F.col("place") == 1).drop("place")

@@ -12,6 +12,7 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -40,19 +41,16 @@ def cut_documents(
 
     Returns `doc_id`, `start`, `length`, `doc_tokens` and `ids` (little-endian unsigned 32-bit integers);
     other columns are ignored. The tokenizer is a `tokenizers` file, by default `word_bpe_49k.json` in
-    `TOKENIZER_DIR`. It must drop white space, because each distinct word is encoded only once.
+    `TOKENIZER_DIR`. If it drops white space, each distinct word is encoded only once, which is far faster.
 
     Every row is a document, also if it repeats or has no id. A null or empty text gives just `end_id`.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    definition = path.read_text(encoding="utf-8")
-    if not _word_encoder(definition).drops_white_space():
-        raise ValueError(f"{path} encodes white space, so its words can't be encoded one by one")
     ship_code(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _word_encoder(shared.value)
+        encoder = _encoder(shared.value)
         for chunk in chunks(batches, 4 << 20):
             ids, offsets = encoder.encode(Texts.of(chunk["text"]))
             ids, doc_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
@@ -64,7 +62,7 @@ def cut_documents(
             yield pa.record_batch([chunk["doc_id"].take(rows), starts, lengths, doc_tokens[rows], packed], schema.names)
 
     schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(_PIECES)])
-    return across_cores(docs.select("doc_id", "text")).mapInArrow(cut, schema)
+    return across_cores(set_aside(docs).select("doc_id", "text")).mapInArrow(cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 4096, pool_pieces: int = 4096) -> DataFrame:
@@ -158,22 +156,27 @@ def closest_fill(sizes: list[int], stock: Counter, room: int) -> Counter:
     return chosen
 
 
-class _WordEncoder:
-    """Encodes texts word by word, and remembers the ids of the first words that it meets."""
+class _Encoder:
+    """Encodes texts word by word if the tokenizer allows that, and remembers the ids of the first words that it meets."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
+        self._by_word = self._drops_white_space()
 
-    def drops_white_space(self) -> bool:
+    def _drops_white_space(self) -> bool:
         text = " one  two,\n\tthree \r\n"
         whole = self._tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(whole, _ID).tobytes() == b"".join(self._encode_words(text.encode().split()))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them."""
+        if not self._by_word:
+            whole = (texts.raw[start : end - 1].decode(errors="replace") for start, end in pairwise(texts.offsets))
+            ids = [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID) for text in whole]
+            return np.concatenate(ids), arrays.offsets_of(list(map(len, ids)))
         words = texts.words(NOT_SPACE)
         coded = words.to_arrow().dictionary_encode()
         distinct = coded.dictionary.cast(pa.binary())
@@ -193,10 +196,10 @@ class _WordEncoder:
             encoding = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoding.ids, _ID).tobytes()
             cuts = (np.searchsorted(encoding.word_ids, np.arange(len(part) + 1)) * _ID.itemsize).tolist()
-            yield from (ids[start:end] for start, end in zip(cuts, cuts[1:]))
+            yield from (ids[start:end] for start, end in pairwise(cuts))
 
 
 @lru_cache(maxsize=1)
-def _word_encoder(definition: str) -> _WordEncoder:
+def _encoder(definition: str) -> _Encoder:
     """One encoder per Python worker, so that its memory of words serves all tasks there."""
-    return _WordEncoder(definition)
+    return _Encoder(definition)
