@@ -7,6 +7,8 @@ treats nulls, repeated rows and empty tables is said by the operator that it cal
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,8 +58,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`, each to the stored output of the one before, and return the last output."""
+    """Apply the stages to `documents`, each to the stored output of the one before, and return the last output.
+
+    Given the `out_dir` of a stopped run on the same tables, it skips the stages that are finished.
+    """
     folder, docs = Folder.output(spark, out_dir, "corpus"), read_table(spark, sf_dir, "documents")
+    if out_dir is not None:
+        tables = {name: read_table(spark, sf_dir, name) for name in ("documents", "labels", "benchmark")}
+        folder.start_or_resume([name for name, _ in STAGES], **tables)
     for name, stage in STAGES:
-        docs = (folder / name).write_table(stage(spark, docs, sf_dir))
+        docs = (folder / name).ensure_table(partial(stage, spark, docs, sf_dir))
     return docs
