@@ -44,6 +44,20 @@ def test_each_stage_does_its_work_on_its_own_input(spark, medium_data, out):
     assert {piece.doc_id for piece in pieces} == clean.keys()
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, small_data, medium_data, out, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    first, last = corpus_pipeline.STAGES[0], corpus_pipeline.STAGES[-1]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (last[0], stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, small_data, out.path)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], stop), last])
+    assert corpus_pipeline.run(spark, small_data, out.path).count() > 0
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.run(spark, medium_data, out.path)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_odd_rows_clashing_columns_and_no_rows(spark, small_data, name, stage):
     chance = random.Random(1)
