@@ -39,7 +39,7 @@ class AppendTable:
         self._batch_folder(self.n_batches() if batch_id is None else batch_id).write_table(rows)
 
     def read(self) -> DataFrame:
-        if not self.has_batch(0):
+        if not self.folder.exists():
             return small_table(self.folder.spark, [], self.schema)
         return self.folder.read_table(self.schema).drop("batch_id")
 
@@ -49,12 +49,12 @@ class AppendTable:
     def has_batch(self, batch_id: int) -> bool:
         return self._batch_folder(batch_id).exists()
 
-    def n_batches(self) -> int:
+    def n_batches(self, at_least: int = 0) -> int:
         """Found by doubling and bisection, which stays cheap where a listing would grow with the table's age."""
-        limit = 1
-        while self.has_batch(limit - 1):
-            limit *= 2
-        return bisect_left(range(limit - 1), True, limit // 2, key=lambda batch_id: not self.has_batch(batch_id))
+        reach = 1
+        while self.has_batch(at_least + reach - 1):
+            reach *= 2
+        return bisect_left(range(at_least + reach - 1), True, at_least, key=lambda number: not self.has_batch(number))
 
     def _batch_folder(self, batch_id: int) -> Folder:
         return self.folder / f"batch_id={batch_id}"
@@ -65,6 +65,7 @@ class KeyedTable:
 
     A batch writes only the rows that it changes, so its cost doesn't grow with the table. Every
     `compact_every` batches the whole table is written, which bounds what a reader has to merge.
+    Nothing older than the newest such snapshot is needed any more.
     """
 
     def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str], compact_every: int) -> None:
@@ -96,13 +97,17 @@ class KeyedTable:
         replaced = changed.select(F.struct(*self.keys).alias("_key"))
         return base.join(replaced, F.struct(*self.keys) == F.col("_key"), "left_anti").union(layers[0])
 
+    def n_batches(self) -> int:
+        return self.changes.n_batches(at_least=self._last_compacted() + 1)
+
+    def _last_compacted(self) -> int:
+        return max((int(name.removeprefix("batch_id=")) for name in self.snapshots.folder.names()), default=-1)
+
     def _layers(self) -> list[DataFrame]:
         """The newest snapshot, if there is one, and the changes after it."""
-        n_batches = self.changes.n_batches()
-        due = reversed(range(self.compact_every - 1, n_batches, self.compact_every))
-        compacted = next(filter(self.snapshots.has_batch, due), -1)
+        compacted = self._last_compacted()
         snapshot = [self.snapshots.read_batch(compacted)] if compacted >= 0 else []
-        return [*snapshot, *map(self.changes.read_batch, range(compacted + 1, n_batches))]
+        return [*snapshot, *map(self.changes.read_batch, range(compacted + 1, self.changes.n_batches(compacted + 1)))]
 
     def _compact(self, batch_id: int) -> None:
         if (batch_id + 1) % self.compact_every == 0 and not self.snapshots.has_batch(batch_id):
