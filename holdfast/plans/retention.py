@@ -55,9 +55,8 @@ def generate_plans_by_service(
     out.start_or_resume(limits, service=service_name(service), **inputs)
 
     def prompts() -> DataFrame:
-        return (
-            _prompted(spark, data_dir, policies, limits).select("customer_id", "churn_proba", *report.DETAILS, "prompt")
-        )
+        prompted = _prompted(spark, data_dir, policies, limits)
+        return prompted.select("customer_id", "churn_proba", *report.DETAILS, "prompt")
 
     def plans() -> DataFrame:
         answered = report.with_reason(report.graded(stored_answers(prompts, "customer_id", service, out), limits))
