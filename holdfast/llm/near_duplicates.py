@@ -39,6 +39,7 @@ TILE_BYTES = 4 << 20
 
 _CHUNK_BYTES = 1 << 19
 _LEAST_WEIGHT = 8192
+# One member in this many also goes to a second tile.
 _OVERLAP = 4
 
 

@@ -41,10 +41,12 @@ _PIECES = "block int, start long, n_windows long, echo_of long, doc_id long, rou
 _REPEATS = "block int, start long, n_windows long, echo_of long"
 _ADDED = f"kept_bytes binary, kept_text string, removed_spans {SPANS_TYPE}"
 
-_HOT = -1
-_FEWEST_HOT = 256
+# The route of a hot anchor, and the fewest documents that make one hot by their share alone.
+_HOT, _FEWEST_HOT = -1, 256
+# What a row adds to a block besides its text.
 _ROW_BYTES = 64
 _PIECE_WINDOWS = 1 << 12
+# So many windows are hashed at a time, which keeps the arrays in the processor's cache.
 _STEP = 1 << 16
 
 
@@ -193,10 +195,9 @@ class _Job:
         block = _Block.of(rows)
         starts, _, anchors = self._anchor_runs(block)
         holders = block.texts.row_at(starts)
+        stretches = (starts - block.texts.offsets[holders]) // _PIECE_WINDOWS
         # A place only labels a route, so it does no harm if two of them get the same number.
-        places = (
-            ((block.doc_ids[holders] << 16) + (starts - block.texts.offsets[holders]) // _PIECE_WINDOWS) % (1 << 62)
-        )
+        places = ((block.doc_ids[holders] << 16) + stretches) % (1 << 62)
         order = np.argsort(anchors, kind="stable")
         anchors = anchors[order]
         firsts = np.flatnonzero(arrays.run_starts(anchors))

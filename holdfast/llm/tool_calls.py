@@ -69,9 +69,8 @@ def link_tool_calls(turns: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
     needs = rows.select("conv_id", "place", F.explode("parsed.needs").alias("call_id")).join(links, key, "left")
     unmet = needs.where(F.col("first_call").isNull() | (F.col("first_call.place") > F.col("place")))
     unmet = unmet.select("conv_id", "place", _problem("unknown_reference").alias("problem"))
-    faults = (
-        faulty_calls.union(unmet).dropna().groupBy("conv_id", "place").agg(F.collect_set("problem").alias("faults"))
-    )
+    faults = faulty_calls.union(unmet).dropna()
+    faults = faults.groupBy("conv_id", "place").agg(F.collect_set("problem").alias("faults"))
 
     is_result = F.col("role").eqNullSafe("tool")
     answers = rows.where(is_result).withColumn("call_id", F.col("tool_call_id")).join(links, key, "left")
