@@ -21,8 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from holdfast.llm import json_values
-from holdfast.llm.frames import ship_code
-from holdfast.session import checkpoint
+from holdfast.llm.frames import checkpoint_and_release, ship_code
 
 ROLES = ("system", "user", "assistant", "tool")
 
@@ -49,7 +48,17 @@ def link_tool_calls(turns: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
 
     Null text is null content. Turns that share a number are ordered by a hash of their content.
     """
-    rows = checkpoint(_parse(turns, schemas))
+    rows = _placed(turns)
+    # Linking needs no text, so the texts are shuffled just once: to drop repeats and to meet the outcome.
+    tool_use = rows.where(F.col("tool_calls").isNotNull() | (F.col("role") == "tool")).drop("text").distinct()
+    outcomes = _link(checkpoint_and_release(_parse(tool_use, schemas)))
+    key = F.struct("conv_id", "place").alias("key")
+    outcomes = outcomes.select(key, "parsed", "faults", "call_id", "first_call", "first_result")
+    return _messages(rows.select("*", key).drop("tool_calls").dropDuplicates(["key"]).join(outcomes, "key", "left"))
+
+
+def _link(rows: DataFrame) -> DataFrame:
+    """Calling turns with their `faults`, and results with the `first_call` and `first_result` of their id."""
     calls = rows.select("conv_id", "place", F.posexplode("parsed.calls").alias("step", "call"))
     calls = calls.select("conv_id", "call.call_id", F.struct("place", "step", "call.name").alias("call"))
     results = rows.where(F.col("role") == "tool").select("conv_id", F.col("tool_call_id").alias("call_id"), "place")
@@ -58,7 +67,7 @@ def link_tool_calls(turns: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
     key = ["conv_id", "call_id"]
     first_calls = calls.dropna(subset=key).groupBy(*key).agg(F.min("call").alias("first_call"))
     first_results = results.dropna(subset=key).groupBy(*key).agg(F.min("place").alias("first_result"))
-    links = checkpoint(first_calls.join(first_results.hint("shuffle_hash"), key, "left"))
+    links = checkpoint_and_release(first_calls.join(first_results.hint("shuffle_hash"), key, "left"))
 
     call_problem = (
         F.when(F.col("call") != F.col("first_call"), _problem("duplicate_call"))
@@ -75,7 +84,7 @@ def link_tool_calls(turns: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
     is_result = F.col("role").eqNullSafe("tool")
     answers = rows.where(is_result).withColumn("call_id", F.col("tool_call_id")).join(links, key, "left")
     others = rows.where(~is_result).join(faults, ["conv_id", "place"], "left")
-    return _messages(others.unionByName(answers, allowMissingColumns=True))
+    return others.unionByName(answers, allowMissingColumns=True)
 
 
 def order_calls(ids: list[str | None], needs: list[set[str]]) -> tuple[list[int], list[int]]:
@@ -96,16 +105,20 @@ def order_calls(ids: list[str | None], needs: list[set[str]]) -> tuple[list[int]
     return order, [number for number, count in enumerate(n_awaited) if count]
 
 
-def _parse(turns: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
-    """The distinct turns with their `place` in the log and their calls, checked and ordered."""
-    ship_code(turns.sparkSession)
+def _placed(turns: DataFrame) -> DataFrame:
+    """The turns with their `place` in the log, which only exact repeats share."""
     optional = (
         (F.col(name) if name in turns.columns else F.lit(None)).cast("string").alias(name)
         for name in ("tool_calls", "tool_call_id")
     )
-    rows = turns.select("conv_id", F.col("turn").cast("long"), "role", "text", *optional).distinct()
+    rows = turns.select("conv_id", F.col("turn").cast("long"), "role", "text", *optional)
     content = F.xxhash64(F.to_json(F.struct("role", "text", "tool_calls", "tool_call_id")))
-    rows = rows.withColumn("place", F.struct(F.coalesce("turn", F.lit(2**63 - 1)).alias("turn"), content.alias("tie")))
+    return rows.withColumn("place", F.struct(F.coalesce("turn", F.lit(2**63 - 1)).alias("turn"), content.alias("tie")))
+
+
+def _parse(rows: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
+    """The turns with their calls checked and ordered."""
+    ship_code(rows.sparkSession)
     added, schemas = StructType.fromDDL(_PARSED), dict(schemas)
     kind = to_arrow_type(added["parsed"].dataType)
 
