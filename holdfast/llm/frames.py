@@ -21,6 +21,7 @@ from holdfast.session import checkpoint
 from holdfast.storage import Folder
 
 CHUNK_BYTES = 1 << 20
+SIEVE_BITS = 1 << 26
 
 _ARCHIVE = "holdfast-corpus-code.zip"
 _SALTS = 64
@@ -141,3 +142,19 @@ def join_group_totals(
         groups = groups.where(having)
     groups = groups.select(*keys, F.explode(present).alias("_salt"), *totals)
     return salted.join(groups, [*keys, "_salt"], how).drop("_salt")
+
+
+def split_by_sieve(
+    rows: DataFrame, listed: DataFrame, keys: Sequence[str], n_bits: int = SIEVE_BITS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `keys` may be among those of `listed`, and the rows whose keys certainly aren't.
+
+    Only the first part has to be shuffled for a join. The sieve is a bitmap of the listed keys' hashes, so its
+    broadcast has at most `n_bits` / 64 rows. The more keys there are, the more rows it lets through in vain.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(n_bits))
+    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")
+    sieve = F.broadcast(listed.groupBy(word.alias("_word")).agg(bits))
+    passes = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")

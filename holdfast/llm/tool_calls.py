@@ -5,14 +5,17 @@ hash-joined by conversation and call id. A call may use the result of another on
 `{"$result": id}` in its arguments, so the calls of a turn are put in topological order.
 
 No step gathers a conversation: the order is given by sort keys, and a task only ever holds one turn.
+Links and faults are worked out on an outline without texts. Of the texts, only those of results and of
+turns that may be faulty or repeated are shuffled; all others become messages where they are read.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import suppress
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,16 +24,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from holdfast.llm import json_values
-from holdfast.llm.frames import checkpoint_and_release, ship_code
+from holdfast.llm.frames import SIEVE_BITS, checkpoint_and_release, ship_code, split_by_sieve
 
 ROLES = ("system", "user", "assistant", "tool")
 
-_PARSED = """parsed struct<
-    json: string, problems: array<string>, calls: array<struct<call_id: string, name: string>>, needs: array<string>
->"""
+_OUTLINE = "parsed struct<calls: array<struct<call_id: string, name: string>>, needs: array<string>>"
+_CHECKED = "parsed struct<json: string, n_calls: long, problems: array<string>>"
+_CALL_KEY = ["conv_id", "call_id"]
 
 
-def link_tool_calls(turns: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
+def link_tool_calls(turns: DataFrame, schemas: Mapping[str, dict], sieve_bits: int = SIEVE_BITS) -> DataFrame:
     """A canonical JSON `message` for each distinct row of `turns`, with its place and its `problems`.
 
     `turns` has `conv_id`, `turn`, `role` and `text`, and may have `tool_calls` (a JSON array of objects
@@ -47,44 +50,52 @@ def link_tool_calls(turns: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
     - on a result: `orphan_result`, `early_result` (logged before its call), `duplicate_result` (all but the first)
 
     Null text is null content. Turns that share a number are ordered by a hash of their content.
+    `sieve_bits` only shapes the work: it should be well above the number of faulty and repeated turns.
     """
-    rows = _placed(turns)
-    # Linking needs no text, so the texts are shuffled just once: to drop repeats and to meet the outcome.
-    tool_use = rows.where(F.col("tool_calls").isNotNull() | (F.col("role") == "tool")).drop("text").distinct()
-    outcomes = _link(checkpoint_and_release(_parse(tool_use, schemas)))
-    key = F.struct("conv_id", "place").alias("key")
-    outcomes = outcomes.select(key, "parsed", "faults", "call_id", "first_call", "first_result")
-    return _messages(rows.select("*", key).drop("tool_calls").dropDuplicates(["key"]).join(outcomes, "key", "left"))
-
-
-def _link(rows: DataFrame) -> DataFrame:
-    """Calling turns with their `faults`, and results with the `first_call` and `first_result` of their id."""
-    calls = rows.select("conv_id", "place", F.posexplode("parsed.calls").alias("step", "call"))
+    rows, is_result = _placed(turns), F.col("role").eqNullSafe("tool")
+    outline = _with_parsed(rows.select("conv_id", "place", "call_id", "tool_calls"), _outline, _OUTLINE)
+    outline = checkpoint_and_release(outline)
+    links = checkpoint_and_release(_links(outline))
+    irregular = checkpoint_and_release(_irregular_turns(outline, links))
+
+    rows = rows.withColumn("key", F.struct("conv_id", "place"))
+    suspect, regular = split_by_sieve(rows, irregular, ["key"], sieve_bits)
+    suspect = suspect.dropDuplicates(["key"]).join(irregular, "key", "left")
+    linked = suspect.unionByName(regular.where(is_result), allowMissingColumns=True).drop("key")
+    linked = linked.join(links.hint("shuffle_hash"), _CALL_KEY, "left")
+    rows = linked.unionByName(regular.where(~is_result).drop("key"), allowMissingColumns=True)
+    return _messages(_with_parsed(rows, partial(_checked, schemas=dict(schemas)), _CHECKED))
+
+
+def _calls(outline: DataFrame) -> DataFrame:
+    calls = outline.select("conv_id", "place", F.posexplode("parsed.calls").alias("step", "call"))
     calls = calls.select("conv_id", "call.call_id", F.struct("place", "step", "call.name").alias("call"))
-    results = rows.where(F.col("role") == "tool").select("conv_id", F.col("tool_call_id").alias("call_id"), "place")
+    return calls.dropna(subset=_CALL_KEY)
 
+
+def _links(outline: DataFrame) -> DataFrame:
+    """For each id that a conversation calls: its `first_call` and its `first_result`."""
     # Both sides are reduced to a row per id first, so an id that is used very often can't multiply.
-    key = ["conv_id", "call_id"]
-    first_calls = calls.dropna(subset=key).groupBy(*key).agg(F.min("call").alias("first_call"))
-    first_results = results.dropna(subset=key).groupBy(*key).agg(F.min("place").alias("first_result"))
-    links = checkpoint_and_release(first_calls.join(first_results.hint("shuffle_hash"), key, "left"))
+    first_calls = _calls(outline).groupBy(*_CALL_KEY).agg(F.min("call").alias("first_call"))
+    first_results = outline.dropna(subset=_CALL_KEY).groupBy(*_CALL_KEY).agg(F.min("place").alias("first_result"))
+    return first_calls.join(first_results.hint("shuffle_hash"), _CALL_KEY, "left")
+
 
+def _irregular_turns(outline: DataFrame, links: DataFrame) -> DataFrame:
+    """The `key` and `faults` of each turn that is repeated, or has faults that only other turns reveal."""
     call_problem = (
         F.when(F.col("call") != F.col("first_call"), _problem("duplicate_call"))
         .when(F.col("first_result").isNull(), _problem("unanswered_call"))
         .alias("problem")
     )
-    faulty_calls = calls.dropna(subset=key).join(links, key).select("conv_id", "call.place", call_problem)
-    needs = rows.select("conv_id", "place", F.explode("parsed.needs").alias("call_id")).join(links, key, "left")
-    unmet = needs.where(F.col("first_call").isNull() | (F.col("first_call.place") > F.col("place")))
+    faulty_calls = _calls(outline).join(links, _CALL_KEY).select("conv_id", "call.place", call_problem).dropna()
+    needs = outline.select("conv_id", "place", F.explode("parsed.needs").alias("call_id")).dropna()
+    is_unmet = F.col("first_call").isNull() | (F.col("first_call.place") > F.col("place"))
+    unmet = needs.join(links, _CALL_KEY, "left").where(is_unmet)
     unmet = unmet.select("conv_id", "place", _problem("unknown_reference").alias("problem"))
-    faults = faulty_calls.union(unmet).dropna()
-    faults = faults.groupBy("conv_id", "place").agg(F.collect_set("problem").alias("faults"))
-
-    is_result = F.col("role").eqNullSafe("tool")
-    answers = rows.where(is_result).withColumn("call_id", F.col("tool_call_id")).join(links, key, "left")
-    others = rows.where(~is_result).join(faults, ["conv_id", "place"], "left")
-    return others.unionByName(answers, allowMissingColumns=True)
+    repeated = outline.groupBy("conv_id", "place").count().where(F.col("count") > 1).drop("count")
+    found = faulty_calls.union(unmet).unionByName(repeated, allowMissingColumns=True)
+    return found.groupBy(F.struct("conv_id", "place").alias("key")).agg(F.collect_set("problem").alias("faults"))
 
 
 def order_calls(ids: list[str | None], needs: list[set[str]]) -> tuple[list[int], list[int]]:
@@ -106,48 +117,66 @@ def order_calls(ids: list[str | None], needs: list[set[str]]) -> tuple[list[int]
 
 
 def _placed(turns: DataFrame) -> DataFrame:
-    """The turns with their `place` in the log, which only exact repeats share."""
+    """The turns with their `place` in the log, which only exact repeats share, and the `call_id` that they answer."""
     optional = (
         (F.col(name) if name in turns.columns else F.lit(None)).cast("string").alias(name)
         for name in ("tool_calls", "tool_call_id")
     )
     rows = turns.select("conv_id", F.col("turn").cast("long"), "role", "text", *optional)
     content = F.xxhash64(F.to_json(F.struct("role", "text", "tool_calls", "tool_call_id")))
-    return rows.withColumn("place", F.struct(F.coalesce("turn", F.lit(2**63 - 1)).alias("turn"), content.alias("tie")))
+    place = F.struct(F.coalesce("turn", F.lit(2**63 - 1)).alias("turn"), content.alias("tie"))
+    return rows.withColumns({"place": place, "call_id": F.when(F.col("role") == "tool", F.col("tool_call_id"))})
 
 
-def _parse(rows: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
-    """The turns with their calls checked and ordered."""
+def _with_parsed(rows: DataFrame, read: Callable[[str], dict], schema: str) -> DataFrame:
+    """The turns with `parsed`, which `read` makes of their `tool_calls`, in place of these."""
     ship_code(rows.sparkSession)
-    added, schemas = StructType.fromDDL(_PARSED), dict(schemas)
+    added = StructType.fromDDL(schema)
     kind = to_arrow_type(added["parsed"].dataType)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parsed = [None if text is None else _parse_calls(text, schemas) for text in batch["tool_calls"].to_pylist()]
+            parsed = [None if text is None else read(text) for text in batch["tool_calls"].to_pylist()]
             yield batch.append_column("parsed", pa.array(parsed, kind))
 
     return rows.mapInArrow(parse, StructType(rows.schema.fields + added.fields)).drop("tool_calls")
 
 
-def _parse_calls(text: str, schemas: Mapping[str, dict]) -> dict:
+def _outline(text: str) -> dict:
+    """A turn's calls in order, and the ids outside the turn whose results they need."""
+    calls, _, needs = _in_order(_logged_calls(text) or [])
+    return {"calls": [{"call_id": call["id"], "name": call["name"]} for call in calls], "needs": sorted(needs)}
+
+
+def _checked(text: str, schemas: Mapping[str, dict]) -> dict:
+    """A turn's calls in order as canonical JSON, and the problems that show in the turn itself."""
+    if (logged := _logged_calls(text)) is None:
+        return {"json": json_values.canonical(text), "n_calls": 0, "problems": ["malformed_calls"]}
+    calls, stuck, _ = _in_order(logged)
+    problems = [problem for call in calls for problem in _check(call, schemas)]
+    return {
+        "json": json_values.canonical(calls) if calls else None,
+        "n_calls": len(calls),
+        "problems": problems + [f"circular_reference {call_id}" for call_id in stuck],
+    }
+
+
+def _logged_calls(text: str) -> list[dict] | None:
+    """The calls in a JSON array; None if the text is anything else."""
     try:
         logged = json_values.parse(text)
     except ValueError:
-        logged = None
+        return None
     calls = [_flatten(call) for call in logged] if isinstance(logged, list) else [None]
-    if None in calls:
-        return {"json": json_values.canonical(text), "problems": ["malformed_calls"], "calls": [], "needs": []}
-    problems = [problem for call in calls for problem in _check(call, schemas)]
+    return None if None in calls else calls
+
+
+def _in_order(calls: list[dict]) -> tuple[list[dict], list[str], set[str]]:
+    """The calls in topological order, the ids of those that wait on a cycle, and the other ids that they need."""
     ids, needs = [call["id"] for call in calls], [set(json_values.references(call["arguments"])) for call in calls]
     runnable, stuck = order_calls(ids, needs)
-    calls = [calls[number] for number in runnable + stuck]
-    return {
-        "json": json_values.canonical(calls) if calls else None,
-        "problems": problems + [f"circular_reference {ids[number]}" for number in stuck],
-        "calls": [{"call_id": call["id"], "name": call["name"]} for call in calls],
-        "needs": sorted(set().union(*needs) - set(ids)),
-    }
+    outside = set().union(*needs) - set(ids)
+    return [calls[number] for number in runnable + stuck], [ids[number] for number in stuck], outside
 
 
 def _flatten(call: object) -> dict | None:
@@ -206,7 +235,7 @@ def _messages(rows: DataFrame) -> DataFrame:
         "turn",
         "role",
         F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}")).alias("message"),
-        F.coalesce(F.array_size("parsed.calls"), F.lit(0)).cast("long").alias("n_calls"),
+        F.coalesce("parsed.n_calls", F.lit(0)).alias("n_calls"),
         F.array_sort(F.array_distinct(problems)).alias("problems"),
     )
 

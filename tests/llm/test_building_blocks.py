@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.literals import small_table
 from holdfast.llm import arrays, parcels
 from holdfast.llm.components import connected_components
-from holdfast.llm.frames import chunks, join_group_totals, ship_code
+from holdfast.llm.frames import chunks, join_group_totals, ship_code, split_by_sieve
 from holdfast.llm.texts import NOT_SPACE, Texts
 from tests.llm.brute_force import spaced_words
 from tests.llm.samples import ODD_TEXTS
@@ -73,3 +73,12 @@ def test_components_of_a_shuffled_chain_a_star_and_a_ring(spark):
     found = connected_components(small_table(spark, links * 2, "node long, root long"))
     expected = [(node, 0) for node in range(1, 40)] + [(node, 100) for node in (*range(101, 400), 900)]
     assert_same_rows(found.collect(), [*expected, (-1, -3), (-2, -3)])
+
+
+@pytest.mark.parametrize(("n_bits", "at_most"), [(1, 1000), (256, 200), (1 << 26, 21)])
+def test_the_sieve_passes_every_listed_key_and_loses_no_row(spark, n_bits, at_most):
+    rows = spark.range(1000).selectExpr("id", "nullif(id, 0) AS key")
+    listed = rows.where("id % 50 = 0").select("key")
+    passed, held = ([row.id for row in part.collect()] for part in split_by_sieve(rows, listed, ["key"], n_bits))
+    assert sorted(passed + held) == list(range(1000))
+    assert set(range(0, 1000, 50)) <= set(passed) and len(passed) <= at_most

@@ -25,11 +25,11 @@ def result(turn, call_id, conv_id=1):
     return conv_id, turn, "tool", f"result {turn}", None, call_id
 
 
-def linked(spark, turns):
+def linked(spark, turns, **work):
     rows = (
         small_table(spark, turns, COLUMNS).repartition(3).selectExpr("*", "1 AS place", "2 AS message", "3 AS call_id")
     )
-    return link_tool_calls(rows, SCHEMAS).orderBy("conv_id", "position").collect()
+    return link_tool_calls(rows, SCHEMAS, **work).orderBy("conv_id", "position").collect()
 
 
 def test_results_follow_their_calls_in_order_of_dependency(spark):
@@ -54,7 +54,8 @@ def test_results_follow_their_calls_in_order_of_dependency(spark):
     ]
 
 
-def test_every_fault_is_named_and_no_turn_is_lost(spark):
+@pytest.mark.parametrize("work", [{}, {"sieve_bits": 1}])
+def test_every_fault_is_named_and_no_turn_is_lost(spark, work):
     faults = {
         result(0, "a"): ["early_result a"],
         calling(1, call("a", x="one")): ["invalid_arguments a $.x: type"],
@@ -73,7 +74,7 @@ def test_every_fault_is_named_and_no_turn_is_lost(spark):
         (1, 14, "narrator", None, None, None): ["unknown_role"],
         (None, None, None, None, None, None): ["no_conversation", "no_turn_number", "unknown_role"],
     }
-    rows = linked(spark, faults)
+    rows = linked(spark, [*faults, *list(faults)[::3]], **work)
     assert len(rows) == len(faults)
     assert {row.turn: row.problems for row in rows} == {turn[1]: problems for turn, problems in faults.items()}
     assert all(row.message == json_values.canonical(json.loads(row.message)) for row in rows)
