@@ -10,7 +10,10 @@ from typing import NamedTuple
 
 
 class Rule(NamedTuple):
-    """Every match of `pattern` must hold the word `keyword`. A rule without a label only silences others."""
+    """Every match of `pattern` must hold the word `keyword`. A rule without a label only silences others.
+
+    If the pattern has a group named `at`, the detection is just the words of that group and the rest is context.
+    """
 
     label: str | None
     priority: int
@@ -24,24 +27,27 @@ DENIAL, TAG, WORDING, NAME, LINK, SHORT, FAMILY, HINT = 100, 99, 95, 90, 85, 70,
 _LICENSE = "licen[cs]e"
 _V = "(?:version |ver |v ?)?"
 _GPL = f"general public {_LICENSE}"
-_BY_FSF = "(?:as published by the free software foundation )?(?:either )?"
-_SPDX = f"spdx {_LICENSE} identifier"
+_BY_FSF = "(?:[al]?gpl )?(?:as published by the free software foundation )?(?:either )?"
 _CC = "creative commons attribution"
 _CC_LINK = "creativecommons org licenses"
 _NC, _SA, _ND = "non ?commercial", "share ?alike", "no ?deriv(?:s|atives|ative works)"
 _OSI = "opensource org licenses?"
 _GNU_LINK = "gnu org licenses (?:old licenses )?"
 _GRANTED = "(?:licen[cs]ed|released|distributed|published|available|provided)"
+_NOT = "(?:not|never|no longer|(?:is|are|was|were)n(?: |’)t)"
+
+
+def _tag(identifier: str) -> tuple[int, str, str]:
+    """The signature of an SPDX identifier, alone or as a member of an expression such as "MIT OR Apache-2.0"."""
+    earlier_members = r"(?:(?:\S+ ){1,7}?(?:or|and) ){0,3}?"
+    return TAG, "spdx", f"spdx {_LICENSE} identifier {earlier_members}(?P<at>{identifier})"
+
 
 # Per label: priority, keyword, pattern.
 _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
     None: [
-        (
-            DENIAL,
-            "under",
-            f"(?:not|never|no longer) {_GRANTED} under (?:the |an? )?"
-            f"(?:gnu )?(?:[al]?gpl(?: ?v?[23])?|mit|bsd)(?: {_LICENSE})?",
-        ),
+        # It reaches into the first word of whatever license is named, and so beats it.
+        (DENIAL, "under", rf"{_NOT} {_GRANTED} under (?:the terms of )?(?:the |an? )?\S+"),
         (DENIAL, "domain", "not (?:yet )?in the public domain"),
         (DENIAL, "domain", "public domain name(?:s| system)?"),
         (DENIAL, "compatible", "[al]?gpl(?: ?v?[23])? compatible|compatible with the (?:gnu )?[al]?gpl"),
@@ -49,7 +55,7 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
     ],
     # Permissive software licenses
     "mit": [
-        (TAG, "spdx", f"{_SPDX} mit"),
+        _tag("mit"),
         (
             WORDING,
             "hereby",
@@ -65,26 +71,26 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
         (SHORT, "license", "mit license|license mit"),
         (SHORT, "licensed", "mit licensed|licensed under (?:the )?mit"),
     ],
-    "mit-0": [(TAG, "spdx", f"{_SPDX} mit 0"), (NAME, "attribution", f"mit no attribution(?: {_LICENSE})?")],
+    "mit-0": [_tag("mit 0"), (NAME, "attribution", f"mit no attribution(?: {_LICENSE})?")],
     "x11": [(WORDING, "consortium", "name of the x consortium shall not be used"), (NAME, "x11", f"x11 {_LICENSE}")],
     "apache-2": [
-        (TAG, "spdx", f"{_SPDX} apache 2 0"),
+        _tag("apache 2 0"),
         (NAME, "apache", f"apache (?:software )?{_LICENSE} {_V}2(?: 0)?"),
         (NAME, "apache", f"apache {_V}2(?: 0)? (?:{_LICENSE}d?|lizenz)"),
-        (NAME, "apache", f"(?:licence|licencia|lizenz) apache {_V}2(?: 0)?"),
+        (NAME, "apache", f"(?:{_LICENSE}|licencia|lizenz) apache {_V}2(?: 0)?"),
         (WORDING, "asf", "licensed to the apache software foundation asf under one or more"),
         (LINK, "apache", "apache org licenses license 2 0"),
         (SHORT, "apache", "under (?:the )?apache v?2(?: 0)?"),
     ],
-    "apache-1.1": [(NAME, "apache", f"apache (?:software )?{_LICENSE} {_V}1 1")],
+    "apache-1.1": [_tag("apache 1 1"), (NAME, "apache", f"apache (?:software )?{_LICENSE} {_V}1 1")],
     "apache": [(FAMILY, "apache", f"apache (?:software )?{_LICENSE}")],
     "bsd-2-clause": [
-        (TAG, "spdx", f"{_SPDX} bsd 2 clause"),
+        _tag("bsd 2 clause"),
         (NAME, "bsd", f"(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd)(?: {_LICENSE})?"),
         (NAME, "freebsd", f"freebsd {_LICENSE}"),
     ],
     "bsd-3-clause": [
-        (TAG, "spdx", f"{_SPDX} bsd 3 clause"),
+        _tag("bsd 3 clause"),
         (
             WORDING,
             "endorse",
@@ -99,45 +105,59 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
         (NAME, "bsd", f"(?:bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd)(?: {_LICENSE})?"),
     ],
     "bsd-3-clause-clear": [(NAME, "bsd", f"clear bsd {_LICENSE}|bsd 3 clause clear")],
-    "0bsd": [(NAME, "bsd", f"(?:bsd zero clause|zero clause bsd)(?: {_LICENSE})?"), (SHORT, "0bsd", "0bsd")],
+    "0bsd": [
+        _tag("0bsd"),
+        (NAME, "bsd", f"(?:bsd zero clause|zero clause bsd)(?: {_LICENSE})?"),
+        (SHORT, "0bsd", "0bsd"),
+    ],
     "bsd": [
         (SHORT, "redistribution", "redistribution and use in source and binary forms"),
-        (FAMILY, "bsd", f"bsd (?:style |like )?{_LICENSE}d?"),
+        (FAMILY, "bsd", f"bsd (?:style |like )?{_LICENSE}d?|{_LICENSE} bsd"),
     ],
     "isc": [
-        (TAG, "spdx", f"{_SPDX} isc"),
+        _tag("isc"),
         (
             WORDING,
             "fee",
             "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
         ),
         (NAME, "isc", f"isc {_LICENSE}"),
+        (SHORT, "isc", f"{_LICENSE} isc"),
     ],
     "zlib": [
+        _tag("zlib"),
         (WORDING, "misrepresented", "the origin of this software must not be misrepresented"),
         (NAME, "zlib", f"zlib (?:libpng )?{_LICENSE}"),
     ],
-    "bsl-1": [(NAME, "boost", f"boost software {_LICENSE}"), (LINK, "boost", "boost org license 1 0")],
-    "psf-2": [(NAME, "python", f"python software foundation {_LICENSE}"), (SHORT, "psf", f"psf {_LICENSE}")],
-    "php-3": [(NAME, "php", f"php {_LICENSE} {_V}3|version 3 01? of the php {_LICENSE}")],
+    "bsl-1": [_tag("bsl 1 0"), (NAME, "boost", f"boost software {_LICENSE}"), (LINK, "boost", "boost org license 1 0")],
+    "psf-2": [
+        _tag("psf 2 0"),
+        (NAME, "python", f"python software foundation {_LICENSE}"),
+        (SHORT, "psf", f"psf {_LICENSE}"),
+    ],
+    "php-3": [_tag("php 3 01?"), (NAME, "php", f"php {_LICENSE} {_V}3|version 3 01? of the php {_LICENSE}")],
     "ruby": [(NAME, "ruby", f"ruby (?:s )?{_LICENSE}|under the same terms as ruby")],
-    "postgresql": [(NAME, "postgresql", f"postgresql {_LICENSE}")],
+    "postgresql": [_tag("postgresql"), (NAME, "postgresql", f"postgresql {_LICENSE}")],
     "openssl": [
         (NAME, "openssl", f"openssl {_LICENSE}"),
         (WORDING, "openssl", "software developed by the openssl project"),
     ],
     "curl": [(NAME, "curl", f"curl {_LICENSE}")],
-    "ncsa": [(NAME, "ncsa", f"ncsa open source {_LICENSE}")],
-    "upl-1": [(NAME, "permissive", f"universal permissive {_LICENSE}")],
+    "ncsa": [_tag("ncsa"), (NAME, "ncsa", f"ncsa open source {_LICENSE}")],
+    "upl-1": [_tag("upl 1 0"), (NAME, "permissive", f"universal permissive {_LICENSE}")],
     "afl-3": [(NAME, "academic", f"academic free {_LICENSE}"), (SHORT, "afl", f"afl {_V}3 0")],
-    "ecl-2": [(NAME, "educational", f"educational community {_LICENSE}")],
-    "blueoak-1": [(NAME, "oak", f"blue oak model {_LICENSE}"), (LINK, "blueoakcouncil", "blueoakcouncil org license")],
-    "mulanpsl-2": [(NAME, "mulan", f"mulan (?:psl|permissive software {_LICENSE})")],
+    "ecl-2": [_tag("ecl 2 0"), (NAME, "educational", f"educational community {_LICENSE}")],
+    "blueoak-1": [
+        _tag("blueoak 1 0 0"),
+        (NAME, "oak", f"blue oak model {_LICENSE}"),
+        (LINK, "blueoakcouncil", "blueoakcouncil org license"),
+    ],
+    "mulanpsl-2": [_tag("mulanpsl 2 0"), (NAME, "mulan", f"mulan (?:psl|permissive software {_LICENSE})")],
     "unicode": [(NAME, "unicode", f"unicode (?:inc )?{_LICENSE}(?: agreement| v3)")],
     "w3c": [(NAME, "w3c", f"w3c (?:software|document)(?: and document)?(?: notice and)? {_LICENSE}")],
-    "zpl-2.1": [(NAME, "zope", f"zope public {_LICENSE}")],
-    "ms-pl": [(NAME, "microsoft", f"microsoft public {_LICENSE}")],
-    "artistic-2": [(NAME, "artistic", f"artistic {_LICENSE} {_V}2(?: 0)?")],
+    "zpl-2.1": [_tag("zpl 2 1"), (NAME, "zope", f"zope public {_LICENSE}")],
+    "ms-pl": [_tag("ms pl"), (NAME, "microsoft", f"microsoft public {_LICENSE}")],
+    "artistic-2": [_tag("artistic 2 0"), (NAME, "artistic", f"artistic {_LICENSE} {_V}2(?: 0)?")],
     "artistic": [
         (FAMILY, "artistic", f"(?:under the|perl) artistic {_LICENSE}"),
         (SHORT, "perl", "under the same terms as perl"),
@@ -147,7 +167,7 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
     "json": [(WORDING, "evil", "the software shall be used for good not evil")],
     # Copyleft software licenses
     "gpl-3": [
-        (TAG, "spdx", f"{_SPDX} gpl 3 0"),
+        _tag("gpl 3 0"),
         (NAME, "general", f"(?:gnu )?{_GPL} {_BY_FSF}{_V}3(?: 0)?"),
         (NAME, "gnu", f"version 3 of the gnu {_GPL}"),
         (LINK, "gnu", f"{_GNU_LINK}gpl 3 0"),
@@ -155,7 +175,7 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
         (SHORT, "gplv3", "(?:gnu )?gplv3"),
     ],
     "gpl-2": [
-        (TAG, "spdx", f"{_SPDX} gpl 2 0"),
+        _tag("gpl 2 0"),
         (NAME, "general", f"(?:gnu )?{_GPL} {_BY_FSF}{_V}2(?: 0)?"),
         (NAME, "gnu", f"version 2 of the gnu {_GPL}"),
         (LINK, "gnu", f"{_GNU_LINK}gpl 2 0"),
@@ -165,18 +185,18 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
     "gpl-1": [(NAME, "general", f"(?:gnu )?{_GPL} {_BY_FSF}version 1")],
     "gpl": [
         (FAMILY, "general", f"(?:gnu )?{_GPL}"),
-        (FAMILY, "gpl", f"gnu gpl|gpl {_LICENSE}d?|under the gpl"),
+        (FAMILY, "gpl", f"gnu gpl|gpl {_LICENSE}d?|{_LICENSE} gpl|under the gpl"),
         (FAMILY, "gnu", "licence publique générale gnu|licencia pública general (?:de )?gnu"),
     ],
     "lgpl-3": [
-        (TAG, "spdx", f"{_SPDX} lgpl 3 0"),
+        _tag("lgpl 3 0"),
         (NAME, "lesser", f"(?:gnu )?lesser {_GPL} {_BY_FSF}{_V}3(?: 0)?"),
         (LINK, "gnu", f"{_GNU_LINK}lgpl 3 0"),
         (SHORT, "lgpl", f"(?:gnu )?lgpl {_V}3(?: 0)?"),
         (SHORT, "lgplv3", "lgplv3"),
     ],
     "lgpl-2.1": [
-        (TAG, "spdx", f"{_SPDX} lgpl 2 1"),
+        _tag("lgpl 2 1"),
         (NAME, "lesser", f"(?:gnu )?lesser {_GPL} {_BY_FSF}{_V}2 1"),
         (LINK, "gnu", f"{_GNU_LINK}lgpl 2 1"),
         (SHORT, "lgpl", f"(?:gnu )?lgpl {_V}2 1"),
@@ -185,7 +205,7 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
     "lgpl-2": [(NAME, "library", f"(?:gnu )?library {_GPL}(?: {_BY_FSF}{_V}2(?: 0)?)?")],
     "lgpl": [(FAMILY, "lesser", f"(?:gnu )?lesser {_GPL}"), (FAMILY, "lgpl", "(?:gnu )?lgpl")],
     "agpl-3": [
-        (TAG, "spdx", f"{_SPDX} agpl 3 0"),
+        _tag("agpl 3 0"),
         (NAME, "affero", f"(?:gnu )?affero {_GPL} {_BY_FSF}{_V}3(?: 0)?"),
         (LINK, "gnu", f"{_GNU_LINK}agpl(?: 3 0)?"),
         (SHORT, "agpl", f"(?:gnu )?agpl {_V}3(?: 0)?"),
@@ -193,21 +213,26 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
     ],
     "agpl": [(FAMILY, "affero", f"(?:gnu )?affero (?:{_GPL}|gpl)"), (FAMILY, "agpl", "(?:gnu )?agpl")],
     "mpl-2": [
-        (TAG, "spdx", f"{_SPDX} mpl 2 0"),
-        (NAME, "mozilla", f"mozilla public {_LICENSE} {_V}2(?: 0)?"),
+        _tag("mpl 2 0"),
+        (NAME, "mozilla", f"mozilla public {_LICENSE} (?:mpl )?{_V}2(?: 0)?"),
         (LINK, "mozilla", "mozilla org mpl 2 0"),
         (SHORT, "mpl", f"mpl {_V}2 0"),
     ],
-    "mpl-1.1": [(NAME, "mozilla", f"mozilla public {_LICENSE} {_V}1 1"), (SHORT, "mpl", f"mpl {_V}1 1")],
+    "mpl-1.1": [(NAME, "mozilla", f"mozilla public {_LICENSE} (?:mpl )?{_V}1 1"), (SHORT, "mpl", f"mpl {_V}1 1")],
     "mpl": [(FAMILY, "mozilla", f"mozilla public {_LICENSE}")],
-    "epl-2": [(NAME, "eclipse", f"eclipse public {_LICENSE} {_V}2(?: 0)?"), (SHORT, "epl", f"epl {_V}2 0")],
+    "epl-2": [
+        _tag("epl 2 0"),
+        (NAME, "eclipse", f"eclipse public {_LICENSE} {_V}2(?: 0)?"),
+        (SHORT, "epl", f"epl {_V}2 0"),
+    ],
     "epl-1": [
+        _tag("epl 1 0"),
         (NAME, "eclipse", f"eclipse public {_LICENSE} {_V}1(?: 0)?"),
         (LINK, "eclipse", "eclipse org legal epl v10"),
     ],
     "epl": [(FAMILY, "eclipse", f"eclipse public {_LICENSE}")],
-    "cpl-1": [(NAME, "common", f"common public {_LICENSE}")],
-    "cpal-1": [(NAME, "attribution", f"common public attribution {_LICENSE}")],
+    "cpl-1": [_tag("cpl 1 0"), (NAME, "common", f"common public {_LICENSE}")],
+    "cpal-1": [_tag("cpal 1 0"), (NAME, "attribution", f"common public attribution {_LICENSE}")],
     "cddl": [
         (NAME, "distribution", f"common development and distribution {_LICENSE}"),
         (SHORT, "cddl", f"cddl {_V}1 [01]"),
@@ -215,15 +240,15 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
     "eupl": [(NAME, "european", f"european union public {_LICENSE}"), (SHORT, "eupl", f"eupl(?: {_V}1 [012])?")],
     "cecill": [(SHORT, "cecill", f"(?:licence )?cecill(?: [bc]| {_V}2(?: 1)?)?")],
     "osl-3": [(NAME, "software", f"open software {_LICENSE}"), (SHORT, "osl", f"osl {_V}3 0")],
-    "ms-rl": [(NAME, "reciprocal", f"microsoft reciprocal {_LICENSE}")],
-    "apsl-2": [(NAME, "apple", f"apple public source {_LICENSE}")],
-    "ipl-1": [(NAME, "ibm", f"ibm public {_LICENSE}")],
+    "ms-rl": [_tag("ms rl"), (NAME, "reciprocal", f"microsoft reciprocal {_LICENSE}")],
+    "apsl-2": [_tag("apsl 2 0"), (NAME, "apple", f"apple public source {_LICENSE}")],
+    "ipl-1": [_tag("ipl 1 0"), (NAME, "ibm", f"ibm public {_LICENSE}")],
     "lppl": [(NAME, "latex", f"latex project public {_LICENSE}"), (SHORT, "lppl", "lppl")],
     "sleepycat": [(NAME, "sleepycat", f"sleepycat (?:public )?{_LICENSE}")],
     # Source that may be read but not freely used
     "sspl-1": [(NAME, "server", f"server side public {_LICENSE}"), (SHORT, "sspl", "sspl")],
     "busl-1.1": [(NAME, "business", f"business source {_LICENSE}"), (SHORT, "busl", "busl 1 1")],
-    "elastic-2": [(NAME, "elastic", f"elastic {_LICENSE}(?: {_V}2(?: 0)?)?")],
+    "elastic-2": [_tag("elastic 2 0"), (NAME, "elastic", f"elastic {_LICENSE}(?: {_V}2(?: 0)?)?")],
     "fsl-1.1": [(NAME, "functional", f"functional source {_LICENSE}")],
     "commons-clause": [(NAME, "commons", f"commons clause(?: {_LICENSE} condition)?")],
     "polyform": [(NAME, "polyform", "polyform (?:noncommercial|small business|shield|strict|perimeter|free trial)")],
@@ -290,6 +315,7 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
     "odbl-1": [(NAME, "database", f"open database {_LICENSE}"), (SHORT, "odbl", "odbl")],
     "odc-by-1": [(NAME, "commons", f"open data commons attribution {_LICENSE}"), (SHORT, "odc", "odc by")],
     "pddl-1": [
+        _tag("pddl 1 0"),
         (NAME, "dedication", f"public domain dedication (?:and )?{_LICENSE}"),
         (LINK, "pddl", "opendatacommons org licenses pddl"),
     ],
@@ -299,9 +325,14 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
     "etalab-2": [(NAME, "ouverte", "licence ouverte"), (SHORT, "etalab", "etalab 2 0")],
     "dl-de": [(NAME, "datenlizenz", "datenlizenz deutschland")],
     "nlod": [(NAME, "norwegian", f"norwegian {_LICENSE} for open government data")],
-    "ofl-1.1": [(NAME, "font", f"(?:sil )?open font {_LICENSE}"), (LINK, "ofl", "scripts sil org ofl")],
+    "ofl-1.1": [
+        _tag("ofl 1 1"),
+        (NAME, "font", f"(?:sil )?open font {_LICENSE}"),
+        (LINK, "ofl", "scripts sil org ofl"),
+    ],
     # No rights kept, or all of them
     "unlicense": [
+        _tag("unlicense"),
         (WORDING, "unencumbered", "this is free and unencumbered software released into the public domain"),
         (SHORT, "unlicense", "the unlicense|unlicense org"),
     ],
@@ -351,7 +382,7 @@ _SIGNATURES: dict[str | None, list[tuple[int, str, str]]] = {
         (WORDING, "mining", r"text and data mining (?:\S+ ){0,6}?(?:reserved|prohibited)"),
     ],
     "copyright": [
-        (HINT, "copyright", r"copyright (?:c |© )?(?:19|20)\d\d"),
+        (HINT, "copyright", r"copyright (?:c |© ?)?(?:19|20)\d\d"),
         (HINT, "©", r"© (?:19|20)\d\d"),
     ],
 }

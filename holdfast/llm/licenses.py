@@ -87,7 +87,7 @@ def suppress(detections: Iterable[Detection]) -> list[Detection]:
 
 class _Scanner:
     def __init__(self, rules: Sequence[Rule]):
-        self._rules = [(rule, re.compile(f" (?:{rule.pattern})(?= )".encode())) for rule in (*BASE_RULES, *rules)]
+        self._rules = [(rule, re.compile(f" ({rule.pattern})(?= )".encode())) for rule in (*BASE_RULES, *rules)]
         keywords = Texts.of(pa.array([rule.keyword for rule, _ in self._rules])).words(ALPHANUMERIC)
         if (keywords.counts != 1).any():
             raise ValueError("a rule's keyword must be one word")
@@ -115,8 +115,8 @@ class _Scanner:
         base, found = [], []
         for number in rule_numbers:
             rule, pattern = self._rules[number]
-            if spans := [match.span() for match in pattern.finditer(joined)]:
-                places = np.searchsorted(blanks, spans).tolist()
+            if spans := [match.span(pattern.groupindex.get("at", 1)) for match in pattern.finditer(joined)]:
+                places = (np.searchsorted(blanks, spans, side="right") - 1).tolist()
                 (base if number < len(BASE_RULES) else found).extend(
                     Detection(first, end, rule.label, rule.priority) for first, end in places
                 )

@@ -1,6 +1,8 @@
 """The license scanner. The statements here are made up for the tests."""
 
+import random
 import re
+from re import _parser
 
 import pytest
 
@@ -15,6 +17,15 @@ BASE = {"under the mit license": "mit", "apache license version 2": "apache-2",
 STATEMENTS = {
     "Released under the MIT License.": "mit",
     "SPDX-License-Identifier: MIT-0": "mit-0",
+    "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2,mit",
+    "SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-3-Clause) AND Zlib": "bsd-3-clause,gpl-2,zlib",
+    "SPDX-License-Identifier: BSD-3-Clause-Clear": "bsd-3-clause-clear",
+    "License: Apache-2.0": "apache-2",
+    "License: GPL-3.0": "gpl-3",
+    "GNU Lesser General Public License (LGPL) v2.1": "lgpl-2.1",
+    "Copyright ©2020 Nobody": "copyright",
+    "It isn't released under the GNU General Public License version 3, but under the ISC license.": "isc",
+    "No longer distributed under the terms of the Apache License, and not licensed under CC BY-SA.": "",
     "Licensed under the Apache License,\n * Version 2.0": "apache-2",
     "This work is licensed under the GNU General Public License, version 3.": "gpl-3",
     "GNU Lesser General Public License version 3": "lgpl-3",
@@ -54,6 +65,52 @@ def base_findings(doc_id, text):
     }
 
 
+def example(chance, parsed):
+    """A random text that a parsed regular expression matches."""
+    parts = []
+    for kind, value in parsed:
+        if kind is _parser.LITERAL:
+            parts.append(chr(value))
+        elif kind is _parser.CATEGORY:
+            parts.append("7")
+        elif kind is _parser.IN:
+            parts.append(example(chance, [chance.choice(value)]))
+        elif kind is _parser.BRANCH:
+            parts.append(example(chance, chance.choice(value[1])))
+        elif kind is _parser.SUBPATTERN:
+            parts.append(example(chance, value[-1]))
+        else:
+            least, most, body = value
+            parts += [example(chance, body) for _ in range(chance.randint(least, min(most, least + 2)))]
+    return "".join(parts)
+
+
+def examples_of_all_rules():
+    chance = random.Random(1)
+    return sorted({(example(chance, _parser.parse(rule.pattern)), rule.label or "") for rule in RULES * 20})
+
+
+def test_every_rule_gives_its_label_and_no_other_rule_hides_it(spark):
+    examples = examples_of_all_rules()
+    rows = scan_licenses(as_documents(spark, enumerate(text for text, _ in examples))).collect()
+    found = [(row.text, ",".join(sorted({found.label for found in row.detections}))) for row in rows]
+    assert set(found) - set(examples) == set()
+
+
+def test_the_keyword_filter_finds_what_running_every_rule_does(spark):
+    chance, examples = random.Random(2), [text for text, _ in examples_of_all_rules()]
+    texts = [chance.choice([" ", ",\n", " - "]).join(chance.sample(examples, 6)) for _ in range(300)]
+    patterns = [(rule, re.compile(f"(?<= )({rule.pattern})(?= )".encode())) for rule in RULES]
+    for row in scan_licenses(as_documents(spark, enumerate(texts))).collect():
+        words = f" {' '.join(brute_force.plain_words(row.text))} ".encode()
+        everything = [
+            Detection(words[:start].count(b" ") - 1, words[:end].count(b" "), rule.label, rule.priority)
+            for rule, pattern in patterns
+            for start, end in (match.span(pattern.groups) for match in pattern.finditer(words))
+        ]
+        assert list(map(tuple, row.detections)) == suppress(everything)
+
+
 def test_statements_get_the_most_specific_label(spark):
     rows = scan_licenses(as_documents(spark, enumerate(STATEMENTS))).collect()
     assert {row.text: row.labels for row in rows} == STATEMENTS
@@ -91,7 +148,7 @@ def test_every_alternative_of_a_rule_holds_its_keyword():
             return f" {keyword} " if not group[2] and always_has(keyword, group[1]) else " "
 
         while "(" in pattern:
-            pattern = re.sub(r"\(\?:([^()]*)\)([?{]?)", resolved, pattern)
+            pattern = re.sub(r"\(\?(?::|P<at>)([^()]*)\)([?{]?)", resolved, pattern)
         return all(keyword in alternative.split() for alternative in pattern.split("|"))
 
     assert not always_has("b", "a (?:b )?c") and not always_has("b", "(?:a|b) c")
