@@ -101,9 +101,10 @@ def parse_index_line(line: bytes) -> dict:
     try:
         _, timestamp, body = line.split(b" ", 2)
         entry = json.loads(body)
-        place = {"filename": str(entry["filename"]), "offset": int(entry["offset"]), "length": int(entry["length"])}
-        return place | {"url": entry.get("url"), "timestamp": timestamp.decode(), "mime": entry.get("mime")}
-    except (ValueError, KeyError, TypeError) as error:
+        texts = {"filename": _text(str(entry["filename"])), "url": _text(entry.get("url"))}
+        place = {"offset": int(entry["offset"]), "length": int(entry["length"])}
+        return texts | place | {"timestamp": timestamp.decode(), "mime": _text(entry.get("mime"))}
+    except (ValueError, KeyError, TypeError, OverflowError, RecursionError) as error:
         raise ArchiveError(f"not a CDXJ line: {line[:100]!r}") from error
 
 
@@ -117,5 +118,11 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
+def _text(value: object) -> str | None:
+    """A JSON value if it is a string, without the lone surrogates that JSON allows and UTF-8 doesn't."""
+    return value.encode(errors="replace").decode() if isinstance(value, str) else None
+
+
 def _number(text: str | None) -> int | None:
-    return int(text) if text and re.fullmatch(r"-?[0-9]{1,19}", text) else None
+    """The number in a header, if it fits 64 bits."""
+    return int(text) if text and re.fullmatch(r"-?[0-9]{1,19}", text) and -(1 << 63) <= int(text) < 1 << 63 else None

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.llm import warc, zip_directory
-from holdfast.llm.frames import join_group_totals, ship_code, shuffle_partitions
+from holdfast.llm.frames import join_group_totals, restore, set_aside, ship_code, shuffle_partitions
 from holdfast.llm.zip_directory import ArchiveError
 from holdfast.sources.files import locate, open_file
 from holdfast.storage import Folder
@@ -136,6 +136,23 @@ def read_records(index: DataFrame, task_bytes: int = 8 << 20) -> DataFrame:
     return entries.sortWithinPartitions("package", "offset").mapInArrow(read, _RECORDS)
 
 
+def fill_revisits(records: DataFrame) -> DataFrame:
+    """The rows of `read_records`, where each revisit has the payload of a record with its digest.
+
+    The payload stays null if `records` has no such record. Other columns pass through. The plan reads
+    `records` several times, so store them first where reading the packages is dear.
+    """
+    used = ("package", "offset", "record_type", "payload_digest", "payload")
+    rows, is_revisit = set_aside(records, used), F.col("record_type").eqNullSafe("revisit")
+    revisits = rows.where(is_revisit).drop("payload")
+    # A payload that very many pages share is sent once per salt, so its revisits fill no single task.
+    revisits = revisits.withColumn("salt", F.pmod(F.xxhash64("package", "offset"), F.lit(shuffle_partitions(records))))
+    payloads = rows.select("payload_digest", "payload").dropna().dropDuplicates(["payload_digest"])
+    wanted = revisits.select("payload_digest", "salt").distinct().join(payloads, "payload_digest")
+    filled = revisits.join(wanted, ["payload_digest", "salt"], "left").drop("salt")
+    return restore(rows.where(~is_revisit).unionByName(filled), records, [], used)
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), 256):
@@ -202,14 +219,15 @@ def _place_in_package(entry: dict, archives: dict[str, tuple[int, int]]) -> dict
 
 
 def _gunzip(blocks: Iterable[bytes]) -> Iterator[bytes]:
-    """The content of any number of gzip members."""
-    inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+    """The content of any number of gzip members, a bounded block at a time."""
+    inflater = None
     for block in blocks:
         while block:
-            yield inflater.decompress(block)
-            block = inflater.unused_data
-            if inflater.eof:
-                inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+            inflater = inflater or zlib.decompressobj(16 + zlib.MAX_WBITS)
+            yield inflater.decompress(block, _REQUEST_BYTES)
+            block, inflater = (inflater.unused_data, None) if inflater.eof else (inflater.unconsumed_tail, inflater)
+    if inflater:
+        raise ArchiveError("a gzipped index is cut off")
 
 
 def _lines(blocks: Iterable[bytes]) -> Iterator[bytes]:
