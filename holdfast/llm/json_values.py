@@ -1,21 +1,11 @@
-"""Strict parsing, canonical writing and schema checks of the JSON in tool calls."""
+"""Strict parsing and canonical writing of the JSON in tool calls."""
 
 from __future__ import annotations
 
 import json
 import math
-import operator
-import re
 from collections.abc import Iterator
 
-_TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None), "integer": int}
-_BOUNDS = {
-    "minimum": operator.ge,
-    "maximum": operator.le,
-    "exclusiveMinimum": operator.gt,
-    "exclusiveMaximum": operator.lt,
-}
-_SIZES = {str: ("minLength", "maxLength"), list: ("minItems", "maxItems"), dict: ("minProperties", "maxProperties")}
 _MAX_DEPTH = 64
 
 
@@ -44,55 +34,15 @@ def canonical(value: object) -> str:
 
 def references(value: object) -> Iterator[str]:
     """The ids in all `{"$result": id}`, which stand for the result of another call."""
-    if _is_reference(value):
+    if is_reference(value):
         yield value["$result"]
     else:
         for child in _children(value):
             yield from references(child)
 
 
-def violations(value: object, schema: dict | bool, path: str = "$") -> Iterator[str]:
-    """Where and how `value` breaks a JSON Schema, as "path: keyword". A reference fits any schema.
-
-    Knows type, enum, const, anyOf, allOf, the bounds of numbers and sizes, pattern, items, required,
-    properties and additionalProperties. Other keywords are ignored.
-    """
-    if schema is False:
-        yield f"{path}: not allowed"
-    if isinstance(schema, bool) or _is_reference(value):
-        return
-    yield from (f"{path}: {keyword}" for keyword in _broken_keywords(value, schema))
-    for part in schema.get("allOf", []):
-        yield from violations(value, part, path)
-    if isinstance(value, list):
-        for number, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{number}]")
-    if isinstance(value, dict):
-        yield from (f"{path}.{name}: required" for name in schema.get("required", []) if name not in value)
-        for name in sorted(value):
-            rule = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(value[name], rule, f"{path}.{name}")
-
-
-def _broken_keywords(value: object, schema: dict) -> Iterator[str]:
-    kind, is_number = type(value), type(value) in (int, float)
-    names = [schema["type"]] if isinstance(schema.get("type"), str) else schema.get("type")
-    if names and not any(is_number if name == "number" else kind is _TYPES.get(name) for name in names):
-        yield "type"
-    for keyword, choices in (("enum", schema.get("enum")), ("const", [schema.get("const")])):
-        if keyword in schema and not any(value == one and (kind is bool) == isinstance(one, bool) for one in choices):
-            yield keyword
-    if "anyOf" in schema and all(any(violations(value, option)) for option in schema["anyOf"]):
-        yield "anyOf"
-    if is_number:
-        yield from (
-            keyword for keyword, holds in _BOUNDS.items() if keyword in schema and not holds(value, schema[keyword])
-        )
-    for keyword, holds in zip(_SIZES.get(kind, ()), (operator.ge, operator.le)):
-        if keyword in schema and not holds(len(value), schema[keyword]):
-            yield keyword
-    if kind is str and "pattern" in schema and not re.search(schema["pattern"], value):
-        yield "pattern"
+def is_reference(value: object) -> bool:
+    return isinstance(value, dict) and len(value) == 1 and isinstance(value.get("$result"), str)
 
 
 def _number(text: str) -> int | float:
@@ -104,7 +54,3 @@ def _number(text: str) -> int | float:
 
 def _children(value: object) -> list:
     return list(value.values()) if isinstance(value, dict) else value if isinstance(value, list) else []
-
-
-def _is_reference(value: object) -> bool:
-    return isinstance(value, dict) and len(value) == 1 and isinstance(value.get("$result"), str)

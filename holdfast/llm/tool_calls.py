@@ -21,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from holdfast.llm import json_values
-from holdfast.llm.frames import SIEVE_BITS, checkpoint_and_release, ship_code, split_by_sieve
+from holdfast.llm.frames import SIEVE_BITS, checkpoint_and_release, set_aside, ship_code, split_by_sieve
+from holdfast.llm.json_schema import Schema
 
 ROLES = ("system", "user", "assistant", "tool")
 
@@ -36,9 +37,10 @@ _CALL_KEY = ["conv_id", "call_id"]
 def link_tool_calls(turns: DataFrame, schemas: Mapping[str, dict], sieve_bits: int = SIEVE_BITS) -> DataFrame:
     """A canonical JSON `message` for each distinct row of `turns`, with its place and its `problems`.
 
-    `turns` has `conv_id`, `turn`, `role` and `text`, and may have `tool_calls` (a JSON array of objects
-    with id, name and arguments, the last two also inside "function") and, on results, `tool_call_id`.
-    `schemas` has a JSON Schema for each tool's arguments. Other columns are ignored.
+    `turns` has `conv_id`, `turn`, `role` and `text`, and may have `tool_calls` (an array, or its JSON text, of
+    objects with id, name and arguments, the last two also inside "function") and, on results, `tool_call_id`.
+    Other columns are ignored. `schemas` has a JSON Schema for each tool's arguments; one that `Schema`
+    can't check raises ValueError before any turn is read.
 
     Returns `conv_id`, `position`, `turn`, `role`, `message`, `n_calls` and `problems`. Sorting a conversation by
     `position` gives its canonical order. Nothing but exact repeats is dropped; faults are listed instead:
@@ -52,6 +54,7 @@ def link_tool_calls(turns: DataFrame, schemas: Mapping[str, dict], sieve_bits: i
     Null text is null content. Turns that share a number are ordered by a hash of their content.
     `sieve_bits` only shapes the work: it should be well above the number of faulty and repeated turns.
     """
+    check = partial(_checked, schemas={name: Schema(schema) for name, schema in schemas.items()})
     rows, is_result = _placed(turns), F.col("role").eqNullSafe("tool")
     outline = _with_parsed(rows.select("conv_id", "place", "call_id", "tool_calls"), _outline, _OUTLINE)
     outline = checkpoint_and_release(outline)
@@ -64,7 +67,7 @@ def link_tool_calls(turns: DataFrame, schemas: Mapping[str, dict], sieve_bits: i
     linked = suspect.unionByName(regular.where(is_result), allowMissingColumns=True).drop("key")
     linked = linked.join(links.hint("shuffle_hash"), _CALL_KEY, "left")
     rows = linked.unionByName(regular.where(~is_result).drop("key"), allowMissingColumns=True)
-    return _messages(_with_parsed(rows, partial(_checked, schemas=dict(schemas)), _CHECKED))
+    return _messages(_with_parsed(rows, check, _CHECKED))
 
 
 def _calls(outline: DataFrame) -> DataFrame:
@@ -118,6 +121,9 @@ def order_calls(ids: list[str | None], needs: list[set[str]]) -> tuple[list[int]
 
 def _placed(turns: DataFrame) -> DataFrame:
     """The turns with their `place` in the log, which only exact repeats share, and the `call_id` that they answer."""
+    turns = set_aside(turns, ("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id"))
+    if "tool_calls" in turns.columns and isinstance(turns.schema["tool_calls"].dataType, ArrayType):
+        turns = turns.withColumn("tool_calls", F.to_json("tool_calls"))
     optional = (
         (F.col(name) if name in turns.columns else F.lit(None)).cast("string").alias(name)
         for name in ("tool_calls", "tool_call_id")
@@ -148,7 +154,7 @@ def _outline(text: str) -> dict:
     return {"calls": [{"call_id": call["id"], "name": call["name"]} for call in calls], "needs": sorted(needs)}
 
 
-def _checked(text: str, schemas: Mapping[str, dict]) -> dict:
+def _checked(text: str, schemas: Mapping[str, Schema]) -> dict:
     """A turn's calls in order as canonical JSON, and the problems that show in the turn itself."""
     if (logged := _logged_calls(text)) is None:
         return {"json": json_values.canonical(text), "n_calls": 0, "problems": ["malformed_calls"]}
@@ -193,12 +199,12 @@ def _flatten(call: object) -> dict | None:
     return {"id": call["id"], "name": function["name"], "arguments": arguments}
 
 
-def _check(call: dict, schemas: Mapping[str, dict]) -> list[str]:
+def _check(call: dict, schemas: Mapping[str, Schema]) -> list[str]:
     if not isinstance(call["arguments"], dict):
         return [f"malformed_arguments {call['id']}"]
     if call["name"] not in schemas:
         return [f"unknown_tool {call['id']}"]
-    broken = json_values.violations(call["arguments"], schemas[call["name"]])
+    broken = schemas[call["name"]].violations(call["arguments"])
     return [f"invalid_arguments {call['id']} {violation}" for violation in broken]
 
 

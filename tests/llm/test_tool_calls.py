@@ -4,9 +4,11 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.functions.literals import small_table
 from holdfast.llm import json_values
+from holdfast.llm.json_schema import Schema
 from holdfast.llm.tool_calls import link_tool_calls, order_calls
 
 SCHEMAS = {"add": {"type": "object", "properties": {"x": {"type": "integer"}}, "required": ["x"]}}
@@ -98,6 +100,14 @@ def test_logs_without_tool_columns_or_rows(spark):
     assert linked(spark, []) == []
 
 
+def test_calls_may_be_an_array_column(spark):
+    turns = small_table(spark, [calling(0, call("a", x=1)), result(1, "a")], COLUMNS)
+    kind = "array<struct<id: string, name: string, arguments: struct<x: int>>>"
+    typed = turns.withColumn("tool_calls", F.from_json("tool_calls", kind)).selectExpr("*", "1 AS ROLE")
+    expected, found = (link_tool_calls(rows, SCHEMAS).orderBy("position").drop("position") for rows in (turns, typed))
+    assert (rows := found.collect()) == expected.collect() and not any(row.problems for row in rows)
+
+
 def test_the_order_respects_every_dependency():
     chance = random.Random(1)
     for _ in range(50):
@@ -121,10 +131,37 @@ def test_the_order_respects_every_dependency():
         ({"pattern": "^a"}, "ab", "ba", "$: pattern"),
         ({"items": {"required": ["k"]}}, [{"k": 1}], [{"k": 1}, {}], "$[1].k: required"),
         ({"properties": {"k": True}, "additionalProperties": False}, {"k": 1}, {"j": 1}, "$.j: not allowed"),
+        ({"enum": [[1.0]]}, [1], [True], "$: enum"),
+        ({"multipleOf": 0.1}, 0.3, 0.35, "$: multipleOf"),
+        ({"uniqueItems": True}, [1, True], [{"a": 1, "b": 2}, {"b": 2, "a": 1}], "$: uniqueItems"),
+        ({"prefixItems": [{"type": "string"}], "items": False}, ["a"], ["a", 1], "$[1]: not allowed"),
+        ({"patternProperties": {"^x": True}, "additionalProperties": False}, {"xy": 1}, {"y": 1}, "$.y: not allowed"),
+        ({"oneOf": [{"minimum": 1}, {"maximum": 2}]}, 3, 2, "$: oneOf"),
+        ({"oneOf": [{"items": {"const": 1}}, {"items": {"const": 2}}]}, [{"$result": "a"}], [3], "$: oneOf"),
+        ({"not": {"items": {"const": 1}}}, [{"$result": "a"}], [1], "$: not"),
+        ({"items": {"$ref": "#/$defs/a~1b"}, "$defs": {"a/b": {"type": "string"}}}, ["a"], [1], "$[0]: type"),
+        ({"type": "array", "items": {"$ref": "#"}}, [[[]]], [[1]], "$[0][0]: type"),
     ],
 )
 def test_schema_keywords(schema, good, bad, violation):
-    assert [list(json_values.violations(value, schema)) for value in (good, bad)] == [[], [violation]]
+    assert [list(Schema(schema).violations(value)) for value in (good, bad)] == [[], [violation]]
+
+
+@pytest.mark.parametrize(
+    "schema",
+    [
+        {"properties": {"a": {"if": True}}},
+        {"items": [True]},
+        {"pattern": "("},
+        {"$ref": "#/$defs/absent"},
+        {"$ref": "other.json"},
+        {"anyOf": [{"$ref": "#/$defs/a"}], "$defs": {"a": {"$ref": "#"}}},
+        {"allOf": [{"items": {"$ref": "#/$defs/a"}}, {"$ref": "#/$defs/a"}], "$defs": {"a": {"$ref": "#"}}},
+    ],
+)
+def test_a_schema_that_cannot_be_checked_is_refused(schema):
+    with pytest.raises(ValueError, match="schema"):
+        Schema(schema)
 
 
 @pytest.mark.parametrize(
