@@ -41,6 +41,8 @@ _CHUNK_BYTES = 1 << 19
 _LEAST_WEIGHT = 8192
 # One member in this many also goes to a second tile.
 _OVERLAP = 4
+# The hash tells apart the texts of one id, so that each is posted and dealt out on its own.
+_TEXT_KEY = ["doc_id", "text_hash"]
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), tile_bytes: int = TILE_BYTES) -> DataFrame:
@@ -71,8 +73,12 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_byt
     return restore(firsts.unionByName(rows.where(F.col("doc_id").isNull())), docs, [])
 
 
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.hash("text").alias("text_hash"), "text")
+
+
 def _sketch(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each row's set size, signature, and a 128-bit fingerprint of its set."""
+    """Each row's `text_hash`, set size, signature, and a 128-bit fingerprint of its set."""
 
     def sketch(column: pa.Array) -> dict:
         shingles, offsets = minhash.shingle_sets(Texts.of(column))
@@ -85,7 +91,7 @@ def _sketch(docs: DataFrame, minhash: MinHash) -> DataFrame:
         }
 
     schema = "n_shingles long, set_low long, set_high long, tokens array<long>"
-    return checkpoint_and_release(annotate(docs.select("doc_id", "text"), sketch, schema, _CHUNK_BYTES).drop("text"))
+    return checkpoint_and_release(annotate(_keyed_texts(docs), sketch, schema, _CHUNK_BYTES).drop("text"))
 
 
 def _components(docs: DataFrame, sets: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
@@ -96,13 +102,16 @@ def _components(docs: DataFrame, sets: DataFrame, minhash: MinHash, tile_bytes:
     copies = sets.select(F.col("doc_id").cast("long").alias("node"), *same_set)
     copies = join_group_totals(copies, same_set, totals, ["node"], F.col("root") < F.col("last"))
     copies = checkpoint_and_release(copies.where(F.col("node") != F.col("root")).select("node", "root", *same_set))
+    # Repeated rows are reduced before the shuffle, and posted once.
+    one_row = F.min("text_hash").alias("text_hash"), F.first("tokens").alias("tokens")
+    sets = sets.groupBy("doc_id", *same_set).agg(*one_row)
     distinct = sets.join(copies.withColumnRenamed("node", "doc_id"), ["doc_id", *same_set], "left_anti")
 
     members = _members(docs, _meetings(distinct, minhash.min_matches))
     # A tile also stays within what falls to one task.
     fair_share = (members.agg(F.sum("weight")).first()[0] or 0) // shuffle_partitions(docs)
     tile_bytes = min(tile_bytes, max(fair_share, tile_bytes // 4))
-    members = join_group_totals(members, ["meeting"], {"n_tiles": F.ceil(F.sum("weight") / tile_bytes)}, ["doc_id"])
+    members = join_group_totals(members, ["meeting"], {"n_tiles": F.ceil(F.sum("weight") / tile_bytes)}, _TEXT_KEY)
     roots = connected_components(copies.select("node", "root").union(_link(_overlapping_tiles(members), minhash)))
     crossings = checkpoint_and_release(_crossed_tiles(members.where(F.col("n_tiles") > 1), roots, tile_bytes))
     if crossings.isEmpty():
@@ -112,28 +121,29 @@ def _components(docs: DataFrame, sets: DataFrame, minhash: MinHash, tile_bytes:
 
 
 def _meetings(sets: DataFrame, min_matches: int) -> DataFrame:
-    """(`doc_id`, `meetings`) for the documents that share a prefix token with another one."""
-    postings = sets.select("doc_id", F.explode("tokens").alias("token"))
+    """The key and the `meetings` of the texts that share a prefix token with another one."""
+    postings = sets.select(*_TEXT_KEY, F.explode("tokens").alias("token"))
     lists = {"length": F.count("*"), "head": F.min("doc_id")}
-    shared = join_group_totals(postings, ["token"], lists, ["doc_id"], F.col("length") > 1)
+    shared = join_group_totals(postings, ["token"], lists, _TEXT_KEY, F.col("length") > 1)
     rarest_first = F.array_sort(F.collect_set(F.struct("length", "token", "head")))
-    by_document = shared.groupBy("doc_id").agg(rarest_first.alias("shared")).where(F.size("shared") >= min_matches)
+    by_text = shared.groupBy(*_TEXT_KEY).agg(rarest_first.alias("shared")).where(F.size("shared") >= min_matches)
     # The tokens that no other document has come first, and make up the rest of the prefix.
     prefix = F.slice("shared.head", 1, F.size("shared") - min_matches + 1)
-    return checkpoint_and_release(by_document.select("doc_id", F.array_distinct(prefix).alias("meetings")))
+    return checkpoint_and_release(by_text.select(*_TEXT_KEY, F.array_distinct(prefix).alias("meetings")))
 
 
 def _members(docs: DataFrame, meetings: DataFrame) -> DataFrame:
     """The texts in each meeting, with their `weight` in a tile."""
-    texts = docs.select("doc_id", "text").join(meetings.hint("shuffle_hash"), "doc_id")
+    texts = _keyed_texts(docs).join(meetings.hint("shuffle_hash"), _TEXT_KEY)
     # Short texts weigh more than their size, which bounds the rows of a tile too.
     weight = F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT))
-    texts = checkpoint_and_release(texts.dropDuplicates(["doc_id", "text"]).withColumn("weight", weight))
-    return texts.select(F.col("doc_id").cast("long"), "text", "weight", F.explode("meetings").alias("meeting"))
+    texts = checkpoint_and_release(texts.dropDuplicates([*_TEXT_KEY, "text"]).withColumn("weight", weight))
+    meeting = F.explode("meetings").alias("meeting")
+    return texts.select(F.col("doc_id").cast("long"), "text_hash", "text", "weight", meeting)
 
 
 def _draw(n_choices: Column | str, seed: int = 0) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "meeting", F.lit(seed)), n_choices)
+    return F.pmod(F.xxhash64(*_TEXT_KEY, "meeting", F.lit(seed)), n_choices)
 
 
 def _overlapping_tiles(members: DataFrame) -> DataFrame:

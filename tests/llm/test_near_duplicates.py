@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from holdfast.llm import jobs
+from holdfast.llm import jobs, near_duplicates
 from holdfast.llm.minhash import InvertedIndex, MinHash
 from holdfast.llm.near_duplicates import TILE_BYTES, drop_near_duplicates, near_duplicate_groups
 from holdfast.llm.texts import Texts
@@ -98,3 +98,13 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
 def test_the_job(spark, medium_data):
     expected = brute_force.near_duplicate_groups(stored_documents(medium_data), 4)
     assert_same_rows(jobs.near_duplicate_groups(spark, medium_data).collect(), expected)
+
+
+def test_an_id_with_very_many_texts_or_repeats_multiplies_no_work(spark, monkeypatch):
+    sent, members, chance = [], near_duplicates._members, random.Random(5)
+    monkeypatch.setattr(near_duplicates, "_members", lambda *given: sent.append(members(*given)) or sent[-1])
+    texts = [prose(chance, 60) for _ in range(101)]
+    docs = [*((999, text) for text in texts[1:]), *enumerate((f"{text} more" for text in texts[1:]), 1)]
+    groups = near_duplicate_groups(as_documents(spark, docs + [(0, texts[0])] * 500)).groupBy("component_id").count()
+    assert dict(groups.collect()) == {0: 500, 1: 200}
+    assert sent[0].count() == len(docs)
