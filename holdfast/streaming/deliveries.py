@@ -16,7 +16,7 @@ from holdfast.sources.deliveries import Deliveries, list_folder
 from holdfast.sources.files import LISTING
 from holdfast.storage import Folder
 from holdfast.streaming.runner import RunningStream, keep_current, start
-from holdfast.streaming.tables import AppendTable
+from holdfast.streaming.tables import AppendTable, KeyedTable
 
 _RECORD = ", ".join(f"{name} string" for name in RECORD_COLUMNS)
 FEED_SCHEMA = f"source_name string, line_no bigint, received_at timestamp_ntz, {_RECORD}"
@@ -48,23 +48,28 @@ def watch_folder(inbox: Folder, folder: Folder, settings: StreamSettings = Strea
 
     Senders must move a file in when it is complete. Every file gets a status, whatever its name, size or
     age. Spark's file source can't promise that, so the stream is only a clock. On each tick the files that
-    the table `claims` lacks are entered there, in batches, and each batch is loaded under its number.
+    the table `claims` lacks are entered there, in batches, and each batch is loaded under its number. That
+    table is compacted, so a tick opens few of its folders however long the watcher has run.
     """
     if not inbox.exists():
         raise FileNotFoundError(f"there is no folder {inbox.path}")
-    raw, claims = _RawTables(folder), AppendTable(folder / "claims", StructType.fromDDL(LISTING))
+    raw = _RawTables(folder)
+    claims = KeyedTable(folder / "claims", StructType.fromDDL(LISTING), ["file_path"], settings.compact_every)
+    if raw.audit.n_batches() > claims.n_batches():
+        raise ValueError(f"{folder.path} holds batches that this watcher has no claims for; choose another folder")
 
     def load_claimed() -> None:
         for batch_id in range(raw.audit.n_batches(), claims.n_batches()):
-            raw.append(Deliveries.from_listing(claims.read_batch(batch_id)), batch_id)
+            raw.append(Deliveries.from_listing(claims.changes.read_batch(batch_id)), batch_id)
 
     def on_tick(*_: object) -> None:
         load_claimed()
-        arrived = list_folder(inbox).join(claims.read(), "file_path", "left_anti")
+        arrived = list_folder(inbox).join(claims.read(["file_path"]), "file_path", "left_anti")
         if n_batches := math.ceil(arrived.count() / settings.files_per_batch):
             arrived = checkpoint(arrived)
             for number in range(n_batches):
-                claims.append(arrived.where(F.pmod(F.xxhash64("file_path"), F.lit(n_batches)) == number))
+                batch = arrived.where(F.pmod(F.xxhash64("file_path"), F.lit(n_batches)) == number)
+                claims.append(batch, claims.n_batches())
                 load_claimed()
 
     clock = inbox.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)

@@ -85,7 +85,7 @@ def test_a_watched_folder_loads_each_file_once_whatever_its_name_size_or_age(spa
         inbox = write_files(tmp_path / "inbox [1]", files)
         for name in files:
             back_date(Path(inbox, name), days_old)
-        return watch_folder(Folder(spark, inbox), out, StreamSettings(files_per_batch=3)).result()
+        return watch_folder(Folder(spark, inbox), out, StreamSettings(files_per_batch=3, compact_every=2)).result()
 
     def write_then_crash(self, rows, batch_id, write=AppendTable.write):
         write(self, rows, batch_id)
@@ -103,6 +103,13 @@ def test_a_watched_folder_loads_each_file_once_whatever_its_name_size_or_age(spa
     assert_same_rows(records.select("source_name", "record_no", "customer_id").collect(), expected)
     skipped = (out / "files").read_table().where("status != 'loaded'").select("file_path", "status")
     assert_same_rows(skipped.collect(), [("bad.csv", "malformed"), ("old/c.csv", "ignored"), ("empty.csv", "empty")])
+    assert (out / "claims" / "snapshots").names() == ["batch_id=1"]
+
+
+def test_a_watcher_refuses_batches_that_it_did_not_claim(spark, tmp_path, out):
+    (out / "files" / "batch_id=0").write_file("part", b"")
+    with pytest.raises(ValueError, match="no claims"):
+        watch_folder(Folder(spark, write_files(tmp_path / "inbox", {})), out)
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, out):
