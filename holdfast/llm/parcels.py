@@ -7,7 +7,7 @@ all records from one sender to one group, with their bytes transposed and compre
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,8 @@ class Parcels:
     """Parcels of records of `dtype`, whose field `to` names one of `n_groups` groups.
 
     A sender makes at most `fan_out` parcels, so that they stay well filled. If there are more groups,
-    a parcel goes to a range of groups first, and is split there together with those of `fan_out` senders.
+    a parcel goes to a range of groups first, and is split there together with those of its *lane*. A lane
+    has as many senders as there are ranges, so a split holds about one sender's worth of records.
     """
 
     dtype: np.dtype
@@ -37,8 +38,8 @@ class Parcels:
     def unpack(self, parcels: pa.Table) -> np.ndarray:
         codec, width = pa.Codec("zstd"), self.dtype.itemsize
         planes = [
-            np.frombuffer(codec.decompress(parcel, count * width), np.uint8).reshape(width, count)
-            for count, parcel in zip(parcels["n_records"].to_pylist(), parcels["parcel"].to_pylist())
+            np.frombuffer(codec.decompress(parcel, size * width), np.uint8).reshape(width, size)
+            for size, parcel in zip(parcels["n_records"].to_pylist(), parcels["parcel"].to_pylist())
         ]
         return np.frombuffer(np.hstack(planes).T.tobytes() if planes else b"", self.dtype)
 
@@ -54,11 +55,16 @@ class Parcels:
 
         return parcels.groupBy("group", "lane").applyInArrow(repack, SCHEMA)
 
+    def _branches(self) -> int:
+        """The fewest parcels per sender that reach every group in as few shuffles as `fan_out` allows."""
+        n_shuffles = next(number for number in count(1) if self.fan_out**number >= self.n_groups)
+        return next(number for number in count(1) if number**n_shuffles >= self.n_groups)
+
     def _spans(self) -> list[int]:
         """How many groups share an address in each shuffle."""
-        spans = [1]
-        while spans[0] * self.fan_out < self.n_groups:
-            spans.insert(0, spans[0] * self.fan_out)
+        spans, branches = [1], self._branches()
+        while spans[0] * branches < self.n_groups:
+            spans.insert(0, spans[0] * branches)
         return spans
 
     def _pack(self, records: np.ndarray, sender: int, span: int) -> pa.Table:
@@ -71,7 +77,7 @@ class Parcels:
         return pa.table(
             {
                 "group": groups[cuts[:-1]].astype(np.int32),
-                "lane": np.full(len(parcels), sender // self.fan_out),
+                "lane": np.full(len(parcels), sender // self._branches()),
                 "n_records": np.diff(cuts),
                 "parcel": pa.array(parcels, pa.binary()),
             }

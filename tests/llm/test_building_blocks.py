@@ -67,6 +67,15 @@ def test_parcels_reach_their_groups_by_any_number_of_shuffles(spark, fan_out):
     assert_same_rows(received.collect(), [(value % 7, value) for value in range(200)])
 
 
+@pytest.mark.parametrize("n_groups", [2049, 2600, 5000])
+def test_a_split_holds_about_one_senders_records_however_many_senders_there_are(n_groups):
+    post = parcels.Parcels(np.dtype([("to", "<u4")]), n_groups)
+    records = np.arange(n_groups, dtype="<u4").view(post.dtype)
+    sent = pa.concat_tables(post.pack(records, sender) for sender in range(300))
+    held = sent.group_by(["group", "lane"]).aggregate([("n_records", "sum")])["n_records_sum"].to_numpy()
+    assert held.sum() == 300 * len(records) and held.max() < 1.1 * len(records)
+
+
 def test_components_of_a_shuffled_chain_a_star_and_a_ring(spark):
     chain = random.Random(5).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(100, 400)), (-1, -2), (-2, -3), (-3, -1), (77, 77)]
