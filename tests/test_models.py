@@ -1,6 +1,7 @@
 """Training, by held-out accuracy and by checks in NumPy. Most ensembles are small to keep the tests short."""
 
 import math
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,11 +12,13 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import small_table
-from holdfast.models.candidates import TrainedModel, candidate
+from holdfast.models import dataset, selection
+from holdfast.models.candidates import Candidate, TrainedModel, candidate
 from holdfast.models.dataset import Dataset, Folds
 from holdfast.models.forest import with_forest_proba
 from holdfast.plans import inputs, scoring, sql, streams, training
 from holdfast.schema import FEATURES
+from holdfast.session import cache_memory
 from holdfast.settings import TrainingSettings
 from holdfast.sources.tables import read_table
 from tests.brute_force import level_of, pairwise_auc
@@ -48,6 +51,24 @@ def data(spark, medium_data):
     return Dataset.build(read_table(spark, medium_data, "subscribers"), SMALL)
 
 
+@pytest.fixture
+def overlaps(monkeypatch):
+    """For each fit, the names of the fits that were running once it had started."""
+    running, seen, fit = [], [], Candidate.fit
+
+    def watched_fit(self, *arguments, **overrides):
+        running.append(self.name)
+        time.sleep(0.2)
+        seen.append(tuple(running))
+        try:
+            return fit(self, *arguments, **overrides)
+        finally:
+            running.remove(self.name)
+
+    monkeypatch.setattr(Candidate, "fit", watched_fit)
+    return seen
+
+
 def test_the_default_candidates_have_their_full_size(spark):
     forest = candidate("forest").estimator()
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getSeed()) == (200, 8, 42)
@@ -143,6 +164,19 @@ def test_each_training_customer_is_held_out_in_one_fold(spark, medium_data, data
         assert row.cv_auc_mean > 0.75
 
 
+def test_fits_run_side_by_side_only_as_far_as_memory_allows(spark, data, out, overlaps, monkeypatch):
+    one_forest = Folds(data, 3).cached_bytes(candidate("forest", SMALL))
+    assert cache_memory(spark) > dataset.FITS_AT_ONCE * one_forest
+    with_room = selection.cross_validate(data, out / "roomy").orderBy("model_name").collect()
+    assert max(map(len, overlaps)) > SMALL.folds
+
+    overlaps.clear()
+    monkeypatch.setattr(dataset, "cache_memory", lambda _: one_forest)
+    cramped = selection.cross_validate(data, out / "cramped").orderBy("model_name").collect()
+    assert len(overlaps) == 9 and [fits for fits in overlaps if "forest" in fits] == [("forest",)] * 3
+    assert [row.fold_aucs for row in cramped] == [pytest.approx(row.fold_aucs) for row in with_room]
+
+
 def test_the_grid_search_refits_its_best_setting(spark, small_data, out):
     rows = training.tune_forest(spark, small_data, out.path).collect()
     assert len({row[:3] for row in rows}) == 12
