@@ -12,7 +12,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import small_table
-from holdfast.models import dataset, selection
+from holdfast.models import dataset, selection, tuning
 from holdfast.models.candidates import Candidate, TrainedModel, candidate
 from holdfast.models.dataset import Dataset, Folds
 from holdfast.models.forest import with_forest_proba
@@ -193,6 +193,13 @@ def test_the_grid_search_refits_its_best_setting(spark, small_data, out):
     assert reported == pytest.approx(pairwise_auc(direct.predict(folds.held_out(1)).collect()))
 
 
+def test_the_grid_search_fits_one_forest_at_a_time_if_memory_is_short(data, out, overlaps, monkeypatch):
+    monkeypatch.setattr(dataset, "cache_memory", lambda _: 1)
+    grid = [tuning.ForestSetting(4, 2, 2), tuning.ForestSetting(8, 3, 5)]
+    assert sorted(row[:3] for row in tuning.tune_forest(data, out, grid).collect()) == grid
+    assert overlaps == [("forest",)] * 7
+
+
 def test_prepared_rows_give_the_same_forest_as_plain_ones(data):
     forest = candidate("forest", SMALL)
     assert Folds(data, 3).fit(forest).importances == forest.fit(data.part("train"), data.encoder).importances
