@@ -252,6 +252,18 @@ def test_a_node_table_scores_like_the_forest_it_came_from(data, out):
         assert_same_rows(scored.select("customer_id", "churn_proba").collect(), expected)
 
 
+@pytest.mark.parametrize("customers", ["true", "label = 0", "label = 1"])
+def test_a_forest_scores_in_batches_exactly_as_spark_ml_does_row_by_row(data, out, capsys, customers):
+    trained = candidate("forest", SMALL).fit(data.part("train").where(customers), data.encoder)
+    expected = trained.model.transform(data.examples).select("customer_id", vector_to_array("probability")[1]).collect()
+    for forest in (trained, TrainedModel.load(out.create(trained.save))):
+        scored = forest.predict(data.examples)
+        assert scored.columns == [*data.examples.columns, "churn_proba"]
+        assert dict(scored.select("customer_id", "churn_proba").collect()) == dict(expected)
+        scored.explain()
+        assert capsys.readouterr().out.count("walk(") == 1
+
+
 def test_a_value_at_the_threshold_goes_left(spark):
     schema = (
         "tree_no long, node_no long, is_leaf boolean, feature_no long, threshold double,"
