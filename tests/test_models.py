@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from holdfast import storage
 from holdfast.functions.literals import small_table
 from holdfast.models import dataset, selection, tuning
 from holdfast.models.candidates import Candidate, TrainedModel, candidate
@@ -243,6 +244,15 @@ def test_factors_under_the_chosen_model_equal_those_worked_out_in_numpy(spark, s
     assert_same_rows(named.collect(), found.collect())
 
 
+def test_a_saved_forest_is_explained_in_batches_without_a_shared_folder(data, out, capsys, monkeypatch):
+    out.create(candidate("forest", SMALL).fit(data.part("train"), data.encoder).save)
+    monkeypatch.setattr(storage, "shared_root", lambda _: pytest.fail("the forest was saved again"))
+    factors = TrainedModel.load(out).factor_table(data.source)
+    factors.explain()
+    assert capsys.readouterr().out.count("walk(") == 1
+    assert len(factors.collect()) == 5 * data.source.count()
+
+
 def test_a_node_table_scores_like_the_forest_it_came_from(data, out):
     forest = candidate("forest", SMALL).fit(data.part("train"), data.encoder)
     expected = forest.predict(data.part("test")).select("customer_id", "churn_proba").collect()
