@@ -1,10 +1,12 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from functools import partial
 
 import pytest
 
-from holdfast.plans import evaluation, exploration, exports, loading, preparation, reporting, scoring
+from holdfast.plans import evaluation, exploration, exports, loading, preparation, reporting, scoring, training
+from holdfast.settings import TrainingSettings
 from holdfast.sinks import spreadsheets
 
 
@@ -37,6 +39,11 @@ def test_work_per_customer_needs_neither_a_shuffle_nor_python(plan_of, job):
     assert not re.search("Exchange|Python|Arrow", plan_of(job))
 
 
+def test_customers_go_through_a_trained_forest_once_and_in_batches(plan_of):
+    plan = plan_of(partial(training.train_forest, training=TrainingSettings(forest_trees=5)))
+    assert plan.count("ArrowEvalPython") == plan.count("walk(") == 1
+
+
 def test_records_are_reduced_before_they_are_shuffled_by_customer(plan_of):
     plan = plan_of(loading.dedup_keep_first)
     below_shuffles = re.findall(r"Exchange hashpartitioning\(customer_key#\d+, \d.*\n(.*)", plan)
