@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from holdfast import cli
+from holdfast.models import selection
 from holdfast.models.candidates import Candidate, TrainedModel
 from holdfast.plans import main_run
 from holdfast.schema import STANDARD_HEADINGS
@@ -117,6 +118,23 @@ def test_a_run_that_discovers_its_extra_features_and_grades_by_composite(tmp_pat
         run.on_paths(inbox)
 
 
+def test_a_run_trains_from_the_feature_table_it_has_written(tmp_path, out, monkeypatch):
+    lines = [f"c{number},{number},{'Yes' if number < 6 else 'No'}" for number in range(20)]
+    inbox = write_files(tmp_path / "inbox", {"a.csv": "\n".join(["customerID,tenure,Churn", *lines]).encode()})
+    given = []
+
+    def stop(data, _):
+        given.append(data.examples)
+        raise InterruptedError
+
+    monkeypatch.setattr(selection, "select_model", stop)
+    with pytest.raises(InterruptedError):
+        main_run.ChurnRun(out).on_paths(inbox)
+    table = (out / "features" / "table").read_table()
+    assert sorted(given[0].inputFiles()) == sorted(table.inputFiles())
+    assert_same_rows([(*row[:3], *row.features.toArray().tolist()) for row in given[0].collect()], table.collect())
+
+
 def test_a_run_with_extra_features_and_a_text_service(medium_data, tmp_path, out):
     settings = RunSettings(
         TrainingSettings(models=("logistic",), folds=2),
