@@ -17,6 +17,7 @@ from holdfast.models import dataset, selection, tuning
 from holdfast.models.candidates import Candidate, TrainedModel, candidate
 from holdfast.models.dataset import Dataset, Folds
 from holdfast.models.forest import with_forest_proba
+from holdfast.operators import splits
 from holdfast.plans import inputs, scoring, sql, streams, training
 from holdfast.schema import FEATURES
 from holdfast.session import cache_memory
@@ -153,6 +154,14 @@ def test_the_choice_can_rest_on_the_validation_part(spark, small_data, out):
         training.train_and_select_model(spark, small_data, out.path, SMALL)
 
 
+def test_choosing_a_model_deals_no_folds_and_saves_each_model_once(data, out, monkeypatch):
+    monkeypatch.setattr(splits, "small_table", lambda *_: pytest.fail("folds were dealt"))
+    monkeypatch.setattr(storage, "shared_root", lambda _: pytest.fail("a model was saved again"))
+    chosen = selection.choose_model(replace(data, settings=replace(SMALL, models=("forest",))), out)
+    expected = chosen.best.predict(data.part("test")).select("customer_id", "churn_proba").collect()
+    assert dict(chosen.test_scores().select("customer_id", "churn_proba").collect()) == dict(expected)
+
+
 def test_each_training_customer_is_held_out_in_one_fold(spark, medium_data, data, out):
     results = training.cross_validate_models(spark, medium_data, out.path, SMALL).orderBy("rank_no").collect()
     assert [row.cv_auc_mean for row in results] == sorted((row.cv_auc_mean for row in results), reverse=True)
