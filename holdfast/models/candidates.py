@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import constant, small_table
-from holdfast.models.forest import saved_forest_proba
+from holdfast.models.forest import saved_boosting_proba, saved_forest_proba
 from holdfast.models.scorer import with_linear_proba
 from holdfast.operators import attribution
 from holdfast.operators.encoding import FeatureEncoder
@@ -162,8 +162,8 @@ class TrainedModel:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add `churn_proba` to rows that already have the vector `features`."""
-        if isinstance(self.model, RandomForestClassificationModel):
-            return examples.withColumn("churn_proba", self._forest_proba)
+        if not self.is_linear:
+            return examples.withColumn("churn_proba", self._tree_proba)
         predicted = self.model.transform(examples).withColumn("churn_proba", vector_to_array("probability")[1])
         return predicted.drop("rawPrediction", "probability", "prediction")
 
@@ -198,12 +198,14 @@ class TrainedModel:
         )
 
     @cached_property
-    def _forest_proba(self) -> Column:
-        """Spark ML gives out a forest's nodes only by saving them, so a fresh one goes to the shared folder."""
-        saved = (self.folder or Folder.fresh(SparkSession.active(), "forest")) / "model"
+    def _tree_proba(self) -> Column:
+        """Spark ML gives out a model's nodes only by saving them, so a fresh one goes to the shared folder."""
+        saved = (self.folder or Folder.fresh(SparkSession.active(), "trees")) / "model"
         if self.folder is None:
             self.model.save(saved.path)
-        return saved_forest_proba(saved, vector_to_array("features"))
+        if isinstance(self.model, RandomForestClassificationModel):
+            return saved_forest_proba(saved, vector_to_array("features"))
+        return saved_boosting_proba(saved, self.model.treeWeights, vector_to_array("features"))
 
 
 def importance_table(spark: SparkSession, models: Iterable[TrainedModel]) -> DataFrame:

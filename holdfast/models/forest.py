@@ -2,8 +2,8 @@
 
 The table has (tree_no, node_no, is_leaf, feature_no, threshold, left_no, right_no, churn_share).
 Its size depends on the trees' number and depth, not on the data, so it is broadcast and each
-task walks its customers down the trees, a batch at a time. A forest that Spark ML has saved is
-such a table too, under other column names.
+task walks its customers down the trees, a batch at a time. A forest or boosting model that Spark ML
+has saved is such a table too, under other column names.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.literals import constant
 from holdfast.session import checkpoint
 from holdfast.sources.tables import fetch_small
 from holdfast.storage import Folder
@@ -47,22 +48,37 @@ def saved_forest_proba(model: Folder, features: Column) -> Column:
     rows through one tree at a time is several times as fast.
     """
     total = "impurityStats[0] + impurityStats[1]"
-    nodes = (model / "data").read_table().select("treeID", "nodeData.*").selectExpr(
-        "bigint(treeID) AS tree_no",
-        "bigint(id) AS node_no",
-        "leftChild < 0 AS is_leaf",
-        "bigint(split.featureIndex) AS feature_no",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-        "bigint(leftChild) AS left_no",
-        "bigint(rightChild) AS right_no",
-        f"coalesce(try_divide(impurityStats[0], {total}), 0D) AS stay_share",
-        f"coalesce(try_divide(impurityStats[1], {total}), 0D) AS churn_share",
+    nodes = _saved_nodes(
+        model,
+        F.expr(f"coalesce(try_divide(impurityStats[0], {total}), 0D) AS stay_share"),
+        F.expr(f"coalesce(try_divide(impurityStats[1], {total}), 0D) AS churn_share"),
     )
     votes = _answer_sums(nodes, features, ["stay_share", "churn_share"])
     # Dividing by the number of trees instead would differ from Spark ML in the last digit.
     return votes["churn_share"] / (votes["stay_share"] + votes["churn_share"])
 
 
+def saved_boosting_proba(model: Folder, tree_weights: Sequence[float], features: Column) -> Column:
+    """Like `saved_forest_proba`, for boosted trees. Spark ML sums in another order, so the last digits can differ."""
+    weight = F.get(constant(tree_weights, "array<double>"), "treeID")
+    nodes = _saved_nodes(model, (F.col("prediction") * weight).alias("margin"))
+    return 1 - 1 / (1 + F.exp(2 * _answer_sums(nodes, features, ["margin"])["margin"]))
+
+
+def _saved_nodes(model: Folder, *answers: Column) -> DataFrame:
+    """The table of nodes of a saved Spark ML model, with `answers` worked out from its own columns."""
+    return (model / "data").read_table().select("treeID", "nodeData.*").select(
+        F.expr("bigint(treeID) AS tree_no"),
+        F.expr("bigint(id) AS node_no"),
+        F.expr("leftChild < 0 AS is_leaf"),
+        F.expr("bigint(split.featureIndex) AS feature_no"),
+        F.expr("coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold"),
+        F.expr("bigint(leftChild) AS left_no"),
+        F.expr("bigint(rightChild) AS right_no"),
+        *answers,
+    )
+
+
 def _tree_ranges(sizes: dict[int, int], most_nodes: int) -> Iterator[tuple[int, int]]:
     """The first and last tree of each pass."""
     trees, n_nodes = [], 0

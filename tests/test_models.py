@@ -283,6 +283,18 @@ def test_a_forest_scores_in_batches_exactly_as_spark_ml_does_row_by_row(data, ou
         assert capsys.readouterr().out.count("walk(") == 1
 
 
+@pytest.mark.parametrize(("name", "customers"), [("boosting_deep_balanced", "true"), ("boosting_deep", "label = 1")])
+def test_boosting_scores_in_batches_as_spark_ml_does_row_by_row(data, out, capsys, name, customers):
+    trained = candidate(name, SMALL).fit(data.part("train").where(customers), data.encoder)
+    expected = trained.model.transform(data.examples).select("customer_id", vector_to_array("probability")[1]).collect()
+    for boosting in (trained, TrainedModel.load(out.create(trained.save))):
+        scored = boosting.predict(data.examples)
+        assert scored.columns == [*data.examples.columns, "churn_proba"]
+        assert dict(scored.select("customer_id", "churn_proba").collect()) == pytest.approx(dict(expected), abs=1e-14)
+        scored.explain()
+        assert capsys.readouterr().out.count("walk(") == 1
+
+
 def test_a_value_at_the_threshold_goes_left(spark):
     schema = (
         "tree_no long, node_no long, is_leaf boolean, feature_no long, threshold double,"
