@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.util import MLWritable
 from pyspark.sql import functions as F
 
 from holdfast import storage
@@ -89,6 +90,18 @@ def test_a_model_predicts_held_out_churn_and_scores_alike_when_loaded(spark, med
     assert_same_rows(rescored.select("customer_id", "churn_proba").collect(), expected)
 
 
+def test_a_trained_forest_is_saved_once(spark, small_data, out, monkeypatch):
+    paths, save = [], MLWritable.save
+
+    def watched_save(self, path):
+        paths.append(path)
+        save(self, path)
+
+    monkeypatch.setattr(MLWritable, "save", watched_save)
+    rows = training.train_forest(spark, small_data, out.path, SMALL).collect()
+    assert len(paths) == 1 and len(rows) == len(stored_rows(small_data, "subscribers"))
+
+
 def test_balancing_makes_the_labels_weigh_the_same(spark, medium_data):
     train = training.train_logistic(spark, medium_data).where("split_name = 'train'")
     assert sum(mean for _, mean in train.groupBy("label").avg("churn_proba").collect()) == pytest.approx(1, abs=1e-3)
