@@ -20,6 +20,7 @@ from holdfast.schema import FEATURES
 from holdfast.session import cache_memory, checkpoint, in_parallel
 from holdfast.settings import TrainingSettings
 from holdfast.sources.tables import spread
+from holdfast.storage import Folder
 
 FITS_AT_ONCE = 8
 
@@ -51,8 +52,8 @@ def as_examples(feature_table: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def stored_examples(feature_table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Like `as_examples`, for a table that is still to be computed. It is stored once for many fits."""
-    return as_examples(checkpoint(feature_table), names)
+    """Like `as_examples`, for a table that is still to be computed. It is stored by column, for many fits."""
+    return as_examples(Folder.fresh(feature_table.sparkSession, "features").write_table(feature_table), names)
 
 
 @dataclass(frozen=True)

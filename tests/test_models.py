@@ -110,6 +110,12 @@ def test_balancing_makes_the_labels_weigh_the_same(spark, medium_data):
     assert means["boosting_deep_balanced"] > means["boosting_deep"]
 
 
+def test_counting_the_training_labels_reads_no_features(data, capsys):
+    data.part("train").groupBy("label").count().explain("formatted")
+    read = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
+    assert len(read) == 1 and "label" in read[0] and not any(name in read[0] for name in FEATURES)
+
+
 def test_the_file_layout_does_not_change_a_forest(spark, medium_data, data):
     other = Dataset.build(read_table(spark, medium_data, "subscribers").repartition(5, "city"), SMALL)
     first, second = (candidate("forest", SMALL).fit(rows.part("train"), rows.encoder) for rows in (data, other))
